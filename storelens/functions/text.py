@@ -23,7 +23,7 @@ def to_decimal(c: str | Column, precision: int = 12, scale: int = 2) -> Column:
 def to_date_multi(c: str | Column, formats: tuple[str, ...] = ("M/d/yyyy", "yyyy-MM-dd")) -> Column:
     """First format that parses wins; impossible dates give NULL."""
     col = _col(c)
-    return F.coalesce(*[F.try_to_date(col, F.lit(f)) for f in formats])
+    return F.coalesce(*[F.try_to_date(col, f) for f in formats])
 
 
 def to_timestamp_fmt(c: str | Column, fmt: str) -> Column:

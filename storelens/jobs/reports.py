@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storelens.plans import companies, retail, titles, tracks
+from storelens.plans import companies, retail, survey, titles, tracks
 from storelens.sources.catalog import TableSet
 
 
@@ -134,3 +134,27 @@ def artist_popularity(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def artist_hit_share(spark: SparkSession, base_dir: str) -> DataFrame:
     return tracks.artist_hit_share(_tracks(spark, base_dir))
+
+
+def _survey(spark: SparkSession, base_dir: str) -> DataFrame:
+    return TableSet(spark, base_dir)["survey_measures"]
+
+
+def survey_subgroups(spark: SparkSession, base_dir: str) -> DataFrame:
+    return survey.survey_subgroups(_survey(spark, base_dir))
+
+
+def survey_recode(spark: SparkSession, base_dir: str) -> DataFrame:
+    return survey.survey_recode(survey.survey_ingest(_survey(spark, base_dir)))
+
+
+def survey_wide_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    return survey.survey_wide(survey.survey_ingest(_survey(spark, base_dir)))
+
+
+def survey_slice(spark: SparkSession, base_dir: str) -> DataFrame:
+    return survey.survey_slice(survey_wide_table(spark, base_dir))
+
+
+def company_surrogate_key(spark: SparkSession, base_dir: str) -> DataFrame:
+    return companies.company_surrogate_key(TableSet(spark, base_dir)["companies"])

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storelens.plans.web import channels, pages, products, seasonality, traffic, visitors
+from storelens.plans.web import attribution, channels, kpis, pages, products, seasonality, traffic, visitors
 from storelens.sources.catalog import WebTables
 
 
@@ -157,3 +157,29 @@ def repeat_channel_mix(spark: SparkSession, base_dir: str) -> DataFrame:
 def new_vs_repeat_value(spark: SparkSession, base_dir: str) -> DataFrame:
     t = WebTables(spark, base_dir)
     return visitors.new_vs_repeat_value(t.sessions, t.orders)
+
+
+def daily_web_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = WebTables(spark, base_dir)
+    return kpis.daily_web_kpis(t.sessions, t.pageviews, t.orders)
+
+
+def weekly_landing_bounce(spark: SparkSession, base_dir: str) -> DataFrame:
+    return kpis.weekly_landing_bounce(WebTables(spark, base_dir).pageviews)
+
+
+def pages_per_session_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+    return kpis.pages_per_session_histogram(WebTables(spark, base_dir).pageviews)
+
+
+def approx_daily_visitors(spark: SparkSession, base_dir: str) -> DataFrame:
+    return kpis.approx_daily_visitors(WebTables(spark, base_dir).sessions)
+
+
+def approx_session_length_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return kpis.approx_session_length_quantiles(WebTables(spark, base_dir).pageviews)
+
+
+def visitor_journey_attribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = WebTables(spark, base_dir)
+    return attribution.visitor_journey_attribution(t.sessions, t.orders)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storelens.functions.metrics import round_half_up
+from storelens.operators.ranking import row_numbers
 
 
 def industry_headcount(companies: DataFrame) -> DataFrame:
@@ -86,3 +87,21 @@ SELECT industry, COUNT(*) AS company_count, ROUND(AVG(avg_employee_tenure), 1) A
 WHERE healthcare_benefits = 0 AND paid_time_off_days < 15 AND maternity_leave_weeks < 14
 GROUP BY industry
 """
+
+
+def company_surrogate_key(companies: DataFrame) -> DataFrame:
+    """Number companies 1..n by (name, id), as an insert that omits the key does.
+
+    Names compare as binary strings. The numbering is distributed: rows are
+    range-partitioned by the order and each partition adds the row count of
+    the partitions before it.
+    """
+    numbered = row_numbers(companies.select("company_id", "company_name"),
+                           [F.asc("company_name"), F.asc("company_id")], "row_key")
+    return numbered.select("row_key", "company_id", "company_name")
+
+
+COMPANY_SURROGATE_KEY_SQL = """
+SELECT row_number() OVER (ORDER BY company_name, company_id) AS row_key, company_id, company_name
+FROM companies
+"""

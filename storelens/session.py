@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import time
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -63,3 +65,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     root = checkpoint_root(spark)
     sc.setCheckpointDir(root)
     return sc.getCheckpointDir() or root
+
+
+def run_folder(spark: SparkSession, job: str) -> str:
+    """A new folder for one run of ``job`` below the shared checkpoint folder.
+
+    Each run writes below its own folder, so runs never overwrite each other's
+    outputs and nothing outside the folder is touched.
+    """
+    stamp = time.strftime("%Y%m%d-%H%M%S", time.gmtime())
+    return scratch_path(spark, "storelens", job, f"{stamp}-{uuid.uuid4().hex[:8]}")

@@ -48,14 +48,16 @@ def load_report(lines: DataFrame) -> DataFrame:
     )
 
 
-def write_monthly_table(lines: DataFrame, target: str) -> None:
+def write_monthly_table(lines: DataFrame, target: str, max_records_per_file: int = 5_000_000) -> None:
     """Write the clean typed lines as Parquet partitioned by ``sales_month``.
 
     Each month's file becomes one partition folder, so queries of one month
-    read only that folder (partition pruning).
+    read only that folder (partition pruning). No shuffle: the input files
+    are already one month each, so every task writes about one file, and
+    ``max_records_per_file`` bounds file size for large months.
     """
     (clean_lines(lines)
-     .repartition("sales_month")
-     .write.mode("overwrite")
+     .write.mode("errorifexists")
+     .option("maxRecordsPerFile", max_records_per_file)
      .partitionBy("sales_month")
      .parquet(target))
