@@ -5,6 +5,7 @@ from __future__ import annotations
 import glob
 import math
 import os
+from collections import Counter
 from decimal import Decimal
 
 import duckdb
@@ -53,6 +54,7 @@ def diff(spark_result: list[tuple], duck_result: list[tuple], limit: int = 5) ->
     a, b = normalized_rows(spark_result), normalized_rows(duck_result)
     if a == b:
         return ""
-    only_a = [r for r in a if r not in b][:limit]
-    only_b = [r for r in b if r not in a][:limit]
+    ca, cb = Counter(a), Counter(b)
+    only_a = sorted((ca - cb).elements(), key=_key)[:limit]
+    only_b = sorted((cb - ca).elements(), key=_key)[:limit]
     return f"spark {len(a)} rows, duckdb {len(b)} rows; only spark: {only_a}; only duckdb: {only_b}"
