@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from storelens.plans import companies, retail, survey, titles, tracks
+from storelens.session import run_folder
 from storelens.sources.catalog import TableSet
 
 
@@ -152,6 +153,16 @@ def survey_wide_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return survey.survey_wide(survey.survey_ingest(_survey(spark, base_dir)))
 
 
+def survey_published(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """The whole survey pipeline: load, recode, pivot and publish the wide table.
+
+    Returns the published table read back.
+    """
+    target = target or run_folder(spark, "survey_publish")
+    survey.survey_publish(survey_wide_table(spark, base_dir), target)
+    return spark.read.parquet(target)
+
+
 def survey_slice(spark: SparkSession, base_dir: str) -> DataFrame:
     return survey.survey_slice(survey_wide_table(spark, base_dir))
 

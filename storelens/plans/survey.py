@@ -107,6 +107,40 @@ def recode(column: str | Column, mapping: dict[str, str]) -> Column:
     return expr if expr is not None else F.lit(None).cast("string")
 
 
+NULL_MARKER = "\\N"
+
+SURVEY_TEXT_COLUMNS = [
+    "indicator", "group_name", "state", "subgroup", "phase", "time_period", "time_period_label",
+    "time_period_start", "time_period_end", "value", "low_ci", "high_ci", "confidence_interval",
+    "quartile_range", "quartile_number", "suppression_flag",
+]
+
+
+def read_survey_csv(spark, path: str) -> DataFrame:
+    """Read the survey file as delivered: CSV with one header line, every field text.
+
+    Fields may be double-quoted and contain commas or apostrophes; a doubled
+    quote inside a quoted field is a literal quote. Blank cells are empty
+    strings, as delivered; only the marker ``\\N`` reads as NULL, so NULLs
+    written by :func:`write_survey_csv` survive a round trip. Files are split
+    across tasks like any CSV input.
+    """
+    schema = ", ".join(f"`{c}` string" for c in SURVEY_TEXT_COLUMNS)
+    return (spark.read.schema(schema)
+            .option("header", True).option("quote", '"').option("escape", '"')
+            .option("nullValue", NULL_MARKER).option("emptyValue", "")
+            .option("mode", "PERMISSIVE")
+            .csv(path))
+
+
+def write_survey_csv(raw: DataFrame, path: str) -> None:
+    """Write text survey rows as CSV in the delivered layout (header, quoted fields)."""
+    (raw.select(*SURVEY_TEXT_COLUMNS).write.mode("errorifexists")
+     .option("header", True).option("quote", '"').option("escape", '"')
+     .option("nullValue", NULL_MARKER)
+     .csv(path))
+
+
 def survey_ingest(raw: DataFrame, value_scale: int = 0) -> DataFrame:
     """Typed survey rows from the all-text file.
 
@@ -192,8 +226,8 @@ def survey_slice(wide: DataFrame, start_date: str = "2022-06-01",
 
 
 def survey_publish(wide: DataFrame, target: str) -> None:
-    """Write the wide table as Parquet, partitioned by nothing (it is small per date)."""
-    wide.write.mode("overwrite").parquet(target)
+    """Write the wide table as Parquet; column names such as ``80+`` are kept as they are."""
+    wide.write.mode("errorifexists").parquet(target)
 
 
 SURVEY_SUBGROUPS_SQL = """
@@ -246,3 +280,14 @@ WHERE start_date = DATE '2022-06-01'
        OR starts_with(indicator, 'Currently has lasting symptoms'))
 GROUP BY 1, 2
 """
+
+_WIDE_CELLS_SQL = ",\n       ".join(
+    f"ROUND(MAX(CASE WHEN {dim} = '{value}' THEN percentage END), 2) AS \"{name}\""
+    for name, dim, value in WIDE_CELLS)
+
+SURVEY_WIDE_TABLE_SQL = SURVEY_SLICE_SQL[:SURVEY_SLICE_SQL.index("SELECT start_date AS survey_start_date")] + f"""
+SELECT start_date AS survey_start_date, indicator,
+       {_WIDE_CELLS_SQL}
+FROM l
+GROUP BY 1, 2
+"""

@@ -86,6 +86,8 @@ CASES = [
     (reports.survey_subgroups, survey.SURVEY_SUBGROUPS_SQL),
     (reports.survey_recode, survey.SURVEY_RECODE_SQL),
     (reports.survey_slice, survey.SURVEY_SLICE_SQL),
+    (reports.survey_wide_table, survey.SURVEY_WIDE_TABLE_SQL),
+    (reports.survey_published, survey.SURVEY_WIDE_TABLE_SQL),
     (loads.track_table_check, quality.TRACK_TABLE_CHECK_SQL),
     (loads.web_constraint_check, quality.WEB_CONSTRAINT_CHECK_SQL),
     (loads.web_integrity_report, quality.WEB_INTEGRITY_REPORT_SQL),

@@ -147,3 +147,11 @@ def test_survey_values_and_dates_parse_like_the_declared_table(spark):
     wide = survey.survey_wide(survey.survey_ingest(raw)).where(F.col("survey_start_date").isNotNull()).collect()
     assert len(wide) == 1
     assert wide[0]["male"] == 41.0 and wide[0]["female"] is None
+
+
+def test_survey_csv_round_trip(spark, odd, scratch):
+    raw = TableSet(spark, odd)["survey_measures"]
+    path = os.path.join(scratch, "survey_csv")
+    survey.write_survey_csv(raw, path)
+    back = survey.read_survey_csv(spark, path)
+    assert diff(spark_rows(back), spark_rows(raw.select(*survey.SURVEY_TEXT_COLUMNS))) == ""
