@@ -19,6 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from storelens.operators.joins import semi_join_checked
 from storelens.operators.web import PAGEVIEW, SESSION
 
 
@@ -73,10 +74,18 @@ def track_table_check(tracks: DataFrame, key: str = "id", recording: str = "trac
 
 
 def _orphans(child: DataFrame, child_id: str, parent: DataFrame, link: str) -> DataFrame:
-    """Distinct child ids whose ``link`` value is absent from the parent's ``link`` values."""
-    per_link = child.select(link, child_id).dropDuplicates([child_id])
-    parents = parent.select(link).distinct()
-    return per_link.join(parents, link, "left_anti")
+    """Child rows (one per child id) whose ``link`` value is absent from the parent.
+
+    The absent link values are found from one row per link on each side (the
+    child's links are reduced to distinct values map-side), so a link holding
+    a large share of the child rows never reaches a single task as raw rows.
+    The offending rows are then picked by a semi join with those link values,
+    broadcast only after their number is counted and checked.
+    """
+    links = child.select(link).distinct()
+    missing = links.join(parent.select(link).distinct(), link, "left_anti")
+    rows = child.select(link, child_id).dropDuplicates([child_id])
+    return semi_join_checked(rows, missing, [link])
 
 
 def integrity_findings(sessions: DataFrame, pageviews: DataFrame, orders: DataFrame,
@@ -84,8 +93,9 @@ def integrity_findings(sessions: DataFrame, pageviews: DataFrame, orders: DataFr
                        keys: dict[str, str]) -> dict[str, DataFrame]:
     """For each check, the offending rows (one DataFrame per check name).
 
-    The id sets are computed with aggregates and anti joins; every frame is
-    lazy until written.
+    The id sets are computed with aggregates and anti joins. Each orphan check
+    counts its missing link values up front (to choose the join); the rest
+    stays lazy until written.
     """
     raw = {"website_sessions": sessions, "website_pageviews": pageviews, "web_orders": orders,
            "order_items": items, "order_item_refunds": refunds}
