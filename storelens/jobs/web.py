@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storelens.plans.web import attribution, channels, kpis, pages, products, seasonality, traffic, visitors
+from storelens.plans.web import (attribution, channels, kpis, pages, products, refunds, seasonality, traffic,
+                                 visitors)
 from storelens.sources.catalog import WebTables
 
 
@@ -183,3 +184,18 @@ def approx_session_length_quantiles(spark: SparkSession, base_dir: str) -> DataF
 def visitor_journey_attribution(spark: SparkSession, base_dir: str) -> DataFrame:
     t = WebTables(spark, base_dir)
     return attribution.visitor_journey_attribution(t.sessions, t.orders)
+
+
+def channel_credit_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = WebTables(spark, base_dir)
+    return attribution.channel_credit_summary(
+        attribution.visitor_journey_attribution(t.sessions, t.orders))
+
+
+def weekly_visitor_sketches(spark: SparkSession, base_dir: str) -> DataFrame:
+    return kpis.weekly_visitors(kpis.daily_visitor_sketches(WebTables(spark, base_dir).sessions))
+
+
+def product_refund_lag(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = WebTables(spark, base_dir)
+    return refunds.product_refund_lag(t.items, t.refunds)

@@ -73,7 +73,11 @@ def visitor_journey_attribution(sessions: DataFrame, orders: DataFrame) -> DataF
 
 
 def channel_credit_summary(attribution: DataFrame) -> DataFrame:
-    """Per channel group: orders touched, credited orders and credited revenue."""
+    """Per channel group: orders touched, credited orders, credited revenue, last touches.
+
+    Summing the credits of all channel groups gives the number of attributed
+    orders, and summing credited revenue gives their known revenue.
+    """
     return attribution.groupBy("channel_group").agg(
         F.count("*").alias("orders_touched"),
         F.sum("credit").alias("credited_orders"),

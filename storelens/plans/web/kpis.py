@@ -121,6 +121,28 @@ def approx_daily_visitors(sessions: DataFrame, lg_config_k: int = 14) -> DataFra
     )
 
 
+def daily_visitor_sketches(sessions: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Per (visit date, device): a HyperLogLog sketch of the non-NULL visitor ids.
+
+    The sketches are small (at most 16 KiB each at ``lg_config_k`` = 14) and
+    mergeable, so they can be stored once and rolled up to any longer period.
+    """
+    return (sessions.groupBy(F.to_date("created_at").alias("visit_date"), "device_type")
+            .agg(F.hll_sketch_agg("user_id", lg_config_k).alias("visitor_sketch")))
+
+
+def weekly_visitors(daily_sketches: DataFrame) -> DataFrame:
+    """Approximate distinct visitors per (Sunday-first week, device), merging daily sketches.
+
+    A visitor seen on several days of the week counts once: the union of the
+    daily sketches is estimated, not the sum of daily counts.
+    """
+    return (daily_sketches.groupBy(week_sunday("visit_date").alias("week_start"), "device_type")
+            .agg(F.hll_union_agg("visitor_sketch").alias("_sketch"))
+            .select("week_start", "device_type",
+                    F.hll_sketch_estimate("_sketch").cast("bigint").alias("visitors")))
+
+
 def approx_session_length_quantiles(pageviews: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Per (landing page, month of landing): sessions and approximate p50 / p90 pages.
 

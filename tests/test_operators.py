@@ -15,6 +15,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from storelens.functions.dates import week_sunday
 from storelens.operators.ranking import row_numbers
 from storelens.operators.running import running_totals
 from storelens.plans.web import attribution, kpis
@@ -176,3 +177,34 @@ def test_weekly_landing_bounce_weeks_start_on_sunday(spark):
     assert got == {(dt.date(2013, 12, 29), "/home"): (1, 1),
                    (dt.date(2014, 1, 5), "/home"): (1, 0),
                    (dt.date(2013, 12, 29), None): (1, 1)}
+
+
+def test_channel_credit_summary_adds_up_to_the_attributed_orders(spark, odd):
+    t = WebTables(spark, odd)
+    rows = attribution.visitor_journey_attribution(t.sessions, t.orders)
+    summary = attribution.channel_credit_summary(rows).collect()
+    orders = rows.select("order_id").distinct().count()
+    assert math.isclose(sum(r.credited_orders for r in summary), orders)
+    assert sum(r.last_touch_orders for r in summary) == orders
+    priced = (rows.where(F.col("credited_revenue").isNotNull()).select("order_id").distinct()
+              .join(t.orders.dropDuplicates(["order_id"]), "order_id")
+              .agg(F.sum("price_usd")).first()[0])
+    assert math.isclose(sum(r.credited_revenue or 0.0 for r in summary), float(priced or 0), rel_tol=1e-9)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_weekly_visitors_count_each_visitor_once_per_week(spark, folder):
+    base = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    sessions = WebTables(spark, base).sessions
+    got = kpis.weekly_visitors(kpis.daily_visitor_sketches(sessions))
+    exact = (sessions.groupBy(week_sunday("created_at").alias("week_start"), "device_type")
+             .agg(F.count_distinct("user_id").alias("exact")))
+    cond = (got.week_start == exact.week_start) & got.device_type.eqNullSafe(exact.device_type)
+    rows = got.join(exact, cond, "full").select(got.visitors, exact.exact).collect()
+    assert rows
+    for r in rows:
+        assert r.visitors is not None and r.exact is not None
+        if r.exact < 100:
+            assert r.visitors == r.exact
+        else:
+            assert abs(r.visitors - r.exact) <= 0.06 * r.exact
