@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from storelens.functions.dates import before, between_days, strictly_between_days, week_sunday
 from storelens.functions.metrics import ratio
+from storelens.operators.joins import semi_join_checked
 from storelens.operators.web import (
     PAGEVIEW, SESSION, URL, first_view_id, order_totals, paid_search, session_landing, step_flags,
 )
@@ -122,7 +123,7 @@ def landing_page_test(sessions: DataFrame, pageviews: DataFrame, control: str =
     """
     start_id = first_view_id(pageviews, variant)
     paid = sessions.where(paid_search()).select(SESSION)
-    views = pageviews.join(paid, SESSION, "left_semi")
+    views = semi_join_checked(pageviews, paid, [SESSION])
     eligible = (F.col(PAGEVIEW) > start_id) & before("created_at", end)
     landing = session_landing(views, eligible=eligible)
     return (
@@ -168,10 +169,13 @@ def landing_page_trend(sessions: DataFrame, pageviews: DataFrame,
 
     The landing is the first view among ``pages``. A session counts in every
     Sunday-first week in which it has a view, labelled by the earliest view
-    date of the week.
+    date of the week. The in-scope session ids are broadcast when their
+    counted number allows, so pageviews are filtered where they lie and a
+    session with very many views is reduced by partial aggregation before any
+    shuffle.
     """
     scoped = sessions.where(paid_search() & strictly_between_days("created_at", after_day, before_day))
-    views = pageviews.join(scoped.select(SESSION), SESSION, "left_semi")
+    views = semi_join_checked(pageviews, scoped.select(SESSION), [SESSION])
     landing = session_landing(views, eligible=F.col(URL).isin(list(pages)))
     weeks = views.groupBy(SESSION, week_sunday("created_at").alias("week")).agg(
         F.min(F.to_date("created_at")).alias("first_date"))
@@ -248,7 +252,7 @@ def conversion_funnel(sessions: DataFrame, pageviews: DataFrame, first: str = "2
     """
     steps = steps or FUNNEL_STEPS
     scoped = sessions.where(paid_search() & between_days("created_at", first, last)).select(SESSION)
-    views = pageviews.where(between_days("created_at", first, last)).join(scoped, SESSION, "left_semi")
+    views = semi_join_checked(pageviews.where(between_days("created_at", first, last)), scoped, [SESSION])
     flags = step_flags(views, steps)
     names = list(steps)
     totals = flags.agg(*[F.sum(n).alias(n) for n in names])

@@ -144,15 +144,19 @@ def pages_after(pageviews: DataFrame, anchors: Sequence[str] = ANCHOR_PAGES,
     """Distinct URLs viewed after an anchor page in the same session (any date).
 
     One NULL row stands for anchors that are their session's last view.
+    Pageviews are first reduced to the last view id of each (session, URL),
+    map-side, so a session with very many views (a crawler) joins the anchor
+    sessions as a handful of rows rather than all its raw views.
     """
     anchor = pageviews.where(F.col(URL).isin(list(anchors)) & between_days("created_at", first, last))
     per_session = anchor.groupBy(SESSION).agg(F.min(PAGEVIEW).alias("min_anchor"),
                                               F.max(PAGEVIEW).alias("max_anchor"))
-    views = pageviews.select(SESSION, PAGEVIEW, URL).join(per_session, SESSION)
-    later = views.where(F.col(PAGEVIEW) > F.col("min_anchor")).select(URL)
+    per_url = pageviews.groupBy(SESSION, URL).agg(F.max(PAGEVIEW).alias("last_id"))
+    views = per_url.join(per_session, SESSION)
+    later = views.where(F.col("last_id") > F.col("min_anchor")).select(URL)
     dead_end = (
         views.groupBy(SESSION)
-        .agg(F.max(PAGEVIEW).alias("last_id"), F.max("max_anchor").alias("max_anchor"))
+        .agg(F.max("last_id").alias("last_id"), F.max("max_anchor").alias("max_anchor"))
         .where(F.col("max_anchor") >= F.col("last_id"))
         .select(F.lit(None).cast("string").alias(URL))
     )
