@@ -27,7 +27,12 @@ def to_date_multi(c: str | Column, formats: tuple[str, ...] = ("M/d/yyyy", "yyyy
 
 
 def to_timestamp_fmt(c: str | Column, fmt: str) -> Column:
-    return F.try_to_timestamp(_col(c), F.lit(fmt)).cast("timestamp_ntz")
+    """Zone-less timestamp parsed with ``fmt``; text that does not parse gives NULL.
+
+    The wall time is kept exactly, whatever the session time zone.
+    """
+    col = _col(c)
+    return F.when(F.try_to_timestamp(col, F.lit(fmt)).isNotNull(), F.to_timestamp_ntz(col, F.lit(fmt)))
 
 
 def contains_ignore_case(c: str | Column, needle: str) -> Column:

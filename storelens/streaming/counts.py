@@ -27,9 +27,15 @@ BATCH = "batch_id"
 
 
 def hour_start(ts: str | Column) -> Column:
-    """``ts`` truncated to the hour, keeping the zone-less timestamp type."""
+    """A zone-less ``ts`` truncated to the hour.
+
+    Built from its calendar fields, so the result does not depend on the
+    session time zone (truncating through a zoned timestamp would move wall
+    times that fall in a daylight-saving gap).
+    """
     col = F.col(ts) if isinstance(ts, str) else ts
-    return F.date_trunc("hour", col).cast("timestamp_ntz")
+    return F.make_timestamp_ntz(F.year(col), F.month(col), F.dayofmonth(col), F.hour(col),
+                                F.lit(0), F.lit(0))
 
 
 def hourly_channel_counts(sessions: DataFrame) -> DataFrame:
