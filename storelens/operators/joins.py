@@ -25,3 +25,22 @@ def semi_join_checked(rows: DataFrame, keys: DataFrame, on: Sequence[str],
     if distinct_keys.count() <= max_broadcast_keys:
         return rows.join(F.broadcast(distinct_keys), list(on), "left_semi")
     return rows.join(distinct_keys, list(on), "left_semi")
+
+
+def join_split_hot_keys(big: DataFrame, per_key: DataFrame, on: str, weight: str,
+                        how: str = "inner", hot_share: float = 0.001) -> DataFrame:
+    """``big.join(per_key, on, how)`` without sending a hot key's rows to one task.
+
+    ``per_key`` has one row per key and a column ``weight`` counting the rows
+    ``big`` holds for that key. Keys whose weight exceeds ``hot_share`` of the
+    total are hot: there are at most ``1 / hot_share`` of them, so their
+    ``per_key`` rows are broadcast and the hot rows of ``big`` are joined
+    where they lie. All other keys take the ordinary shuffled join.
+    ``how`` is ``inner`` or ``left``.
+    """
+    total = per_key.select(F.sum(weight)).scalar()
+    hot = per_key.where(F.col(weight) > total * F.lit(hot_share))
+    hot_keys = F.broadcast(hot.select(on))
+    cold = big.join(hot_keys, on, "left_anti").join(per_key, on, how)
+    warm = big.join(hot_keys, on, "left_semi").join(F.broadcast(hot), on, how)
+    return cold.unionByName(warm)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from storelens.functions.dates import between_days
 from storelens.functions.metrics import ratio
+from storelens.operators.joins import join_split_hot_keys
 from storelens.operators.web import SESSION, distinct_sessions, session_orders
 
 
@@ -19,23 +20,27 @@ def first_and_repeats(sessions: DataFrame, first: str, last: str) -> tuple[DataF
     first_id, first_at); ``repeats`` one row per (user, repeat session) with
     the first session's columns.
 
-    The repeats join the firsts on ``user_id``; a visitor with very many
-    sessions makes that join skewed, which adaptive execution splits.
+    The repeats join the firsts on ``user_id``. The per-user aggregate also
+    counts each visitor's repeat rows, so visitors holding a large share of
+    them are split off and joined by broadcast: no single task receives a hot
+    visitor's rows, and no extra pass over the sessions is needed to find them.
     """
     s = distinct_sessions(sessions.where(F.col("user_id").isNotNull()
                                          & between_days("created_at", first, last)))
-    firsts = (
-        s.where(F.col("is_repeat_session") == 0)
-        .groupBy("user_id")
-        .agg(F.min(SESSION).alias("first_id"), F.min_by("created_at", F.col(SESSION)).alias("first_at"))
+    new = F.col("is_repeat_session") == 0
+    per_user = (
+        s.groupBy("user_id")
+        .agg(F.min(F.when(new, F.col(SESSION))).alias("first_id"),
+             F.min_by("created_at", F.when(new, F.col(SESSION))).alias("first_at"),
+             F.count_if(F.col("is_repeat_session") == 1).alias("_repeat_rows"))
+        .where(F.col("first_id").isNotNull())
     )
-    repeats = (
-        s.where(F.col("is_repeat_session") == 1)
-        .select("user_id", F.col(SESSION).alias("repeat_id"), F.col("created_at").alias("repeat_at"))
-        .join(firsts, "user_id")
-        .where(F.col("repeat_id") > F.col("first_id"))
-    )
-    return firsts, repeats
+    later = (s.where(F.col("is_repeat_session") == 1)
+             .select("user_id", F.col(SESSION).alias("repeat_id"), F.col("created_at").alias("repeat_at")))
+    repeats = (join_split_hot_keys(later, per_user, "user_id", "_repeat_rows")
+               .where(F.col("repeat_id") > F.col("first_id"))
+               .drop("_repeat_rows"))
+    return per_user.drop("_repeat_rows"), repeats
 
 
 def repeat_visit_distribution(sessions: DataFrame, first: str = "2014-01-01",

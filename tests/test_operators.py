@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from storelens.functions.dates import week_sunday
 from storelens.operators.ranking import row_numbers
 from storelens.operators.running import running_totals
-from storelens.plans.web import attribution, kpis
+from storelens.plans.web import attribution, kpis, visitors
 from storelens.plans.web.visitors import channel_group
 from storelens.sources.catalog import WebTables
 
@@ -208,3 +208,27 @@ def test_weekly_visitors_count_each_visitor_once_per_week(spark, folder):
             assert r.visitors == r.exact
         else:
             assert abs(r.visitors - r.exact) <= 0.06 * r.exact
+
+
+def test_repeat_visits_with_a_hot_visitor(spark):
+    # made-up visits: user 7 holds a third of all sessions, the others a few each
+    n = 3000
+    sessions = (spark.range(n).select(
+        (F.col("id") + 1).alias("website_session_id"),
+        (F.lit(dt.datetime(2014, 2, 1)).cast("timestamp_ntz")
+         + F.make_dt_interval(F.lit(0), F.lit(0), F.col("id"))).alias("created_at"),
+        F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id") % 200 + 100).alias("user_id"),
+        F.when(F.col("id") < 300, 0).otherwise(1).alias("is_repeat_session"),
+        F.lit("gsearch").alias("utm_source"), F.lit("nonbrand").alias("utm_campaign"),
+        F.lit(None).cast("string").alias("utm_content"), F.lit("desktop").alias("device_type"),
+        F.lit(None).cast("string").alias("http_referer")))
+    got = visitors.repeat_visit_distribution(sessions)
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
+    pdf = sessions.toPandas()
+    firsts = pdf[pdf.is_repeat_session == 0].groupby("user_id").website_session_id.min()
+    counts = {u: int(((pdf.user_id == u) & (pdf.is_repeat_session == 1)
+                      & (pdf.website_session_id > f)).sum()) for u, f in firsts.items()}
+    expected = pd.Series(list(counts.values())).value_counts().to_dict()
+    assert {r.repeat_sessions: r.users for r in got.collect()} == expected
+    assert max(counts.values()) > n / 4
