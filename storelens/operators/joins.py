@@ -27,7 +27,7 @@ def semi_join_checked(rows: DataFrame, keys: DataFrame, on: Sequence[str],
     return rows.join(distinct_keys, list(on), "left_semi")
 
 
-def join_split_hot_keys(big: DataFrame, per_key: DataFrame, on: str, weight: str,
+def join_split_hot_keys(big: DataFrame, per_key: DataFrame, on: str | Sequence[str], weight: str,
                         how: str = "inner", hot_share: float = 0.001) -> DataFrame:
     """``big.join(per_key, on, how)`` without sending a hot key's rows to one task.
 
@@ -38,9 +38,10 @@ def join_split_hot_keys(big: DataFrame, per_key: DataFrame, on: str, weight: str
     where they lie. All other keys take the ordinary shuffled join.
     ``how`` is ``inner`` or ``left``.
     """
+    on = [on] if isinstance(on, str) else list(on)
     total = per_key.select(F.sum(weight)).scalar()
     hot = per_key.where(F.col(weight) > total * F.lit(hot_share))
-    hot_keys = F.broadcast(hot.select(on))
+    hot_keys = F.broadcast(hot.select(*on))
     cold = big.join(hot_keys, on, "left_anti").join(per_key, on, how)
     warm = big.join(hot_keys, on, "left_semi").join(F.broadcast(hot), on, how)
     return cold.unionByName(warm)

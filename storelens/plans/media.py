@@ -22,6 +22,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storelens.operators.ranking import top_per_group
+
 SUPPORT_AGENT = "Sales Support Agent"
 DB = Mapping[str, DataFrame]
 
@@ -107,15 +109,14 @@ def media_top_fans(db: DB) -> DataFrame:
     """Per artist, every customer with the most purchased lines of that artist (ties kept).
 
     Counts are aggregated per (customer, artist); the per-artist maximum is a
-    second, much smaller aggregate joined back on (artist, count), so no
-    window has to hold a whole artist's rows in one task.
+    second, much smaller aggregate joined back on the artist (hot artists by
+    broadcast), so no window has to hold a whole artist's rows in one task.
     """
     customers = db["customers"].select(F.col("customer_id"), "first_name", "last_name")
     counts = (_purchased_lines(db).join(customers, "customer_id")
               .groupBy("customer_id", "first_name", "last_name", "artist")
               .agg(F.count("*").alias("track_purchases")))
-    best = counts.groupBy("artist").agg(F.max("track_purchases").alias("track_purchases"))
-    return counts.join(best, ["artist", "track_purchases"]).select(
+    return top_per_group(counts, ["artist"], "track_purchases").select(
         F.col("customer_id").alias("cust_id"), "first_name", "last_name", "artist", "track_purchases")
 
 
