@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from storelens.operators.joins import join_split_hot_keys
 from storelens.session import ensure_checkpoint_dir
 
 _RECORD_BITS = 33  # monotonically_increasing_id keeps the record number in the low 33 bits
@@ -49,8 +50,15 @@ def top_k(df: DataFrame, order: Sequence[str | Column], k: int) -> DataFrame:
 def top_per_group(df: DataFrame, group: Sequence[str], score: str) -> DataFrame:
     """Rows whose ``score`` equals their group's maximum, ties kept.
 
-    A group maximum aggregate joined back on (group, score): a hot group is
-    reduced by partial aggregation instead of being sorted in one task.
+    ``df`` is checkpointed to the shared checkpoint folder first, so it is
+    computed once however often the plan below reads it. The group maximum
+    is a partial aggregate (a hot group is reduced map-side instead of being
+    sorted in one task); rows join it back on the group, and groups holding a
+    large share of the rows are split off and joined by broadcast, so no task
+    receives a hot group's rows.
     """
-    best = df.groupBy(*group).agg(F.max(score).alias(score))
-    return df.join(best, [*group, score])
+    ensure_checkpoint_dir(df.sparkSession)
+    rows = df.checkpoint(eager=True)
+    best = rows.groupBy(*group).agg(F.max(score).alias("_best"), F.count("*").alias("_rows"))
+    joined = join_split_hot_keys(rows, best, list(group), "_rows")
+    return joined.where(F.col(score) == F.col("_best")).drop("_best", "_rows")

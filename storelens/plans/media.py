@@ -22,6 +22,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storelens.operators.joins import join_split_hot_keys
+from storelens.operators.ranking import top_per_group
+from storelens.session import ensure_checkpoint_dir
+
 SUPPORT_AGENT = "Sales Support Agent"
 DB = Mapping[str, DataFrame]
 
@@ -106,36 +110,43 @@ def _purchased_lines(db: DB) -> DataFrame:
 def media_top_fans(db: DB) -> DataFrame:
     """Per artist, every customer with the most purchased lines of that artist (ties kept).
 
-    Counts are aggregated per (customer, artist); the per-artist maximum is a
-    second, much smaller aggregate joined back on (artist, count), so no
-    window has to hold a whole artist's rows in one task.
+    Counts are aggregated per (customer, artist), then the best rows per
+    artist are kept with :func:`top_per_group`: no window holds a whole
+    artist's rows in one task, and a hot artist is joined by broadcast.
     """
     customers = db["customers"].select(F.col("customer_id"), "first_name", "last_name")
     counts = (_purchased_lines(db).join(customers, "customer_id")
               .groupBy("customer_id", "first_name", "last_name", "artist")
               .agg(F.count("*").alias("track_purchases")))
-    best = counts.groupBy("artist").agg(F.max("track_purchases").alias("track_purchases"))
-    return counts.join(best, ["artist", "track_purchases"]).select(
+    return top_per_group(counts, ["artist"], "track_purchases").select(
         F.col("customer_id").alias("cust_id"), "first_name", "last_name", "artist", "track_purchases")
 
 
 def media_complete_albums(db: DB) -> DataFrame:
     """Customers who bought every track of an album, across all their invoices.
 
-    Relational division as two aggregates joined on (album, track count):
-    distinct tracks per album, and distinct tracks bought per (customer, album).
-    Repeat purchases of a track count once.
+    Relational division as two aggregates joined on the album: distinct
+    tracks per album, and distinct tracks bought per (customer, album).
+    Repeat purchases of a track count once. The per-customer counts are
+    checkpointed to the shared checkpoint folder, then joined to the album
+    sizes with albums bought by a large share of customers split off and
+    joined by broadcast.
     """
     tracks = db["tracks"].select("track_id", "album_id").distinct()
-    album_size = tracks.groupBy("album_id").agg(F.count("*").alias("track_count_per_order"))
+    album_size = tracks.groupBy("album_id").agg(F.count("*").alias("_size"))
     inv = db["invoices"].select("invoice_id", "customer_id")
+    ensure_checkpoint_dir(inv.sparkSession)
     bought = (db["invoice_items"].select("invoice_id", "track_id").join(inv, "invoice_id")
               .select("customer_id", "track_id").distinct()
               .join(tracks, "track_id")
-              .groupBy("customer_id", "album_id").agg(F.count("*").alias("track_count_per_order")))
+              .groupBy("customer_id", "album_id").agg(F.count("*").alias("track_count_per_order"))
+              .checkpoint(eager=True))
+    per_album = album_size.join(bought.groupBy("album_id").agg(F.count("*").alias("_rows")), "album_id")
+    complete = (join_split_hot_keys(bought, per_album, "album_id", "_rows")
+                .where(F.col("track_count_per_order") == F.col("_size")))
     customers = db["customers"].select("customer_id", "first_name", "last_name")
     albums = db["albums"].select("album_id", F.col("title").alias("album_title"))
-    return (bought.join(album_size, ["album_id", "track_count_per_order"])
+    return (complete
             .join(customers, "customer_id").join(albums, "album_id")
             .select("customer_id", "first_name", "last_name", "album_id", "album_title",
                     "track_count_per_order"))
