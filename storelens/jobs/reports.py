@@ -150,6 +150,7 @@ def survey_recode(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def survey_wide_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One wide row per (survey start date, indicator) with the recoded cells."""
     return survey.survey_wide(survey.survey_ingest(_survey(spark, base_dir)))
 
 

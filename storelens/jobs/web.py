@@ -116,6 +116,7 @@ def product_pathing(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def pages_after_product(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct URLs viewed after a product page in the same session."""
     return products.pages_after(WebTables(spark, base_dir).pageviews)
 
 
@@ -193,6 +194,7 @@ def channel_credit_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def weekly_visitor_sketches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate distinct visitors per Sunday-first week and device, from daily sketches."""
     return kpis.weekly_visitors(kpis.daily_visitor_sketches(WebTables(spark, base_dir).sessions))
 
 
