@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from oracle import diff, spark_rows
 from storelens.jobs import loads
-from storelens.plans import survey
-from storelens.sources import web_load
+from storelens.plans import quality, survey
+from storelens.sources import tables, web_load
 from storelens.sources.catalog import TableSet
 from storelens.streaming import counts
 
@@ -155,3 +155,22 @@ def test_survey_csv_round_trip(spark, odd, scratch):
     survey.write_survey_csv(raw, path)
     back = survey.read_survey_csv(spark, path)
     assert diff(spark_rows(back), spark_rows(raw.select(*survey.SURVEY_TEXT_COLUMNS))) == ""
+
+
+def test_declared_table_accepts_rows_by_name_and_checks_constraints(spark, scratch):
+    tables.create_typed_table(spark, "companies", os.path.join(scratch, "companies"), table="t_companies")
+    # made-up companies: one repeated id, one row without a name or industry
+    tables.insert_rows(spark, "t_companies", [
+        {"company_id": 1, "company_name": "Acme", "industry": "Retail", "revenue": 12.5},
+        {"company_id": 2, "company_name": "Globex", "employees": 40},
+    ])
+    tables.insert_rows(spark, "t_companies", [(2, None), (3, "Initech")], columns=["company_id", "company_name"])
+    df = spark.table("t_companies")
+    assert df.schema == tables.declared_schema("companies")
+    assert df.count() == 4
+    checks = {r.column_name: (r.null_values, r.duplicate_keys)
+              for r in quality.constraint_counts(df, "companies", "company_id").collect()}
+    assert checks["company_id"] == (0, 1)
+    assert checks["company_name"] == (1, 0)
+    assert checks["industry"] == (3, 0)
+    spark.sql("DROP TABLE t_companies")
