@@ -40,7 +40,8 @@ def session_orders_table(spark: SparkSession, base_dir: str, target: str | None
     """Write the enriched one-row-per-session table and return it."""
     target = target or run_folder(spark, "session_orders_table")
     t = WebTables(spark, base_dir)
-    web_load.write_clustered(kpis.session_orders_table(t.sessions, t.orders), target)
+    web_load.write_clustered(kpis.session_orders_table(t.sessions, t.orders), target,
+                             ("created_at", "website_session_id"))
     return spark.read.parquet(target)
 
 

@@ -13,6 +13,8 @@ writes one contiguous time range instead of a file per day.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,10 +26,14 @@ def dedup_by_key(df: DataFrame, key: str) -> DataFrame:
     return df.dropDuplicates([key])
 
 
-def write_clustered(df: DataFrame, target: str, order: str = "created_at") -> None:
-    """Write ``df`` as Parquet, range-partitioned and sorted by ``order``."""
-    (df.repartitionByRange(order)
-     .sortWithinPartitions(order)
+def write_clustered(df: DataFrame, target: str, order: Sequence[str] = ("created_at",)) -> None:
+    """Write ``df`` as Parquet, range-partitioned and sorted by ``order``.
+
+    Put a unique column last in ``order`` so that many rows sharing one
+    timestamp still spread over several partitions.
+    """
+    (df.repartitionByRange(*order)
+     .sortWithinPartitions(*order)
      .write.mode("errorifexists")
      .parquet(target))
 
@@ -43,7 +49,7 @@ def dedup_load(raw: dict[str, DataFrame], target: str,
     counts = []
     for name, df in raw.items():
         path = f"{target}/{name}"
-        write_clustered(dedup_by_key(df, keys[name]), path)
+        write_clustered(dedup_by_key(df, keys[name]), path, ("created_at", keys[name]))
         counts.append((name, df.count(), spark.read.parquet(path).count()))
     return spark.createDataFrame(counts, "table_name string, rows_before bigint, rows_after bigint")
 
