@@ -29,7 +29,8 @@ def streaming_hourly_channel_sessions(spark: SparkSession, base_dir: str,
     source = source or _feed(base_dir, "website_sessions")
     schema = spark.read.parquet(os.path.join(base_dir, "website_sessions.parquet")).schema
     return counts.run_to_end(spark, source, schema, counts.hourly_channel_counts,
-                             ["hour_start", "utm_source"], f"{target}/table", f"{target}/checkpoint")
+                             ["hour_start", "utm_source"], f"{target}/table", f"{target}/checkpoint",
+                             snapshots=f"{target}/snapshots")
 
 
 def streaming_daily_orders(spark: SparkSession, base_dir: str, target: str | None = None,
@@ -40,4 +41,4 @@ def streaming_daily_orders(spark: SparkSession, base_dir: str, target: str | Non
     schema = spark.read.parquet(os.path.join(base_dir, "web_orders.parquet")).schema
     return counts.run_to_end(spark, source, schema, counts.daily_order_counts,
                              ["order_date", "primary_product_id"], f"{target}/table",
-                             f"{target}/checkpoint")
+                             f"{target}/checkpoint", snapshots=f"{target}/snapshots")

@@ -11,7 +11,9 @@ Output: every micro-batch writes the keys whose totals changed, tagged with
 its batch id, to ``<sink>/batch_id=<n>``, overwriting that folder. A batch
 replayed after a failure therefore rewrites the same folder instead of
 appending twice, and the checkpoint makes a restarted query resume at the
-first unfinished batch. The current table is the latest row of each key.
+first unfinished batch. The current table is the latest row of each key;
+a snapshot of it can be written after a run, and later reads start from the
+newest snapshot and read only the batches written after it.
 """
 
 from __future__ import annotations
@@ -83,24 +85,86 @@ def start_counts(spark: SparkSession, source: str, schema: StructType,
     return writer.start()
 
 
-def current_table(spark: SparkSession, sink: str, keys: Sequence[str]) -> DataFrame:
-    """The latest row of each key across all written batches (the current totals)."""
+SNAPSHOT = "upto_batch"
+
+
+def _folders(spark: SparkSession, path: str, prefix: str) -> list[int]:
+    """Numbers ``n`` of the sub-folders ``<prefix>=<n>`` of ``path`` (none if it is absent)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    names = [st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()]
+    return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith(f"{prefix}="))
+
+
+def _changes(spark: SparkSession, sink: str, snapshots: str | None,
+             upto: int | None = None) -> DataFrame:
+    """Change rows since the newest snapshot (that snapshot included), up to batch ``upto``."""
     changes = spark.read.parquet(sink)
+    if upto is not None:
+        changes = changes.where(F.col(BATCH) <= upto)
+    done = _folders(spark, snapshots, SNAPSHOT) if snapshots else []
+    if not done:
+        return changes
+    last = done[-1]
+    base = (spark.read.parquet(f"{snapshots}/{SNAPSHOT}={last}")
+            .withColumn(BATCH, F.lit(last).cast(changes.schema[BATCH].dataType)))
+    return changes.where(F.col(BATCH) > last).unionByName(base.select(*changes.columns))
+
+
+def _latest(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     values = [c for c in changes.columns if c not in (*keys, BATCH)]
     latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), BATCH).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
+def current_table(spark: SparkSession, sink: str, keys: Sequence[str],
+                  snapshots: str | None = None) -> DataFrame:
+    """The latest row of each key (the current totals).
+
+    Reads the newest snapshot in ``snapshots`` (if any) and only the batch
+    folders written after it; batch folders are pruned by their ``batch_id``
+    partition value, so the read does not grow with old batches.
+    """
+    return _latest(_changes(spark, sink, snapshots), keys)
+
+
+def snapshot(spark: SparkSession, sink: str, keys: Sequence[str], snapshots: str) -> int | None:
+    """Write the current table as of the last written batch to ``<snapshots>/upto_batch=<n>``.
+
+    The snapshot holds exactly the batches up to ``n``, even if newer ones land
+    meanwhile. Nothing is deleted. Returns ``n``, or None when no batch is
+    newer than the last snapshot.
+    """
+    batches = _folders(spark, sink, BATCH)
+    done = _folders(spark, snapshots, SNAPSHOT)
+    if not batches or (done and done[-1] >= batches[-1]):
+        return None
+    upto = batches[-1]
+    _latest(_changes(spark, sink, snapshots, upto), keys).write.mode("errorifexists").parquet(
+        f"{snapshots}/{SNAPSHOT}={upto}")
+    return upto
+
+
 def run_to_end(spark: SparkSession, source: str, schema: StructType,
                aggregate: Callable[[DataFrame], DataFrame], keys: Sequence[str],
-               sink: str, checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Process everything available at ``source``, then return the current table."""
+               sink: str, checkpoint: str, max_files_per_trigger: int | None = None,
+               snapshots: str | None = None) -> DataFrame:
+    """Process everything available at ``source``, then return the current table.
+
+    With ``snapshots``, the current table is also written there as a snapshot
+    once the run ends, so the next read starts from it.
+    """
     query = start_counts(spark, source, schema, aggregate, sink, checkpoint, max_files_per_trigger)
     query.awaitTermination()
     exc = query.exception()
     if exc is not None:
         raise exc
-    return current_table(spark, sink, keys)
+    if snapshots:
+        snapshot(spark, sink, keys, snapshots)
+    return current_table(spark, sink, keys, snapshots)
 
 
 STREAMING_HOURLY_CHANNEL_SESSIONS_SQL = """

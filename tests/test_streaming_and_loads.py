@@ -37,11 +37,12 @@ def test_hourly_sessions_resume_after_stop(spark, odd, scratch):
     pieces = _split_feed(src, staging, 3)
     schema = spark.read.parquet(src).schema
     sink, ck = os.path.join(scratch, "table"), os.path.join(scratch, "checkpoint")
+    snaps = os.path.join(scratch, "snapshots")
     keys = ["hour_start", "utm_source"]
 
     def run():
         return counts.run_to_end(spark, feed, schema, counts.hourly_channel_counts, keys, sink, ck,
-                                 max_files_per_trigger=1)
+                                 max_files_per_trigger=1, snapshots=snaps)
 
     for p in pieces[:2]:
         os.replace(p, os.path.join(feed, os.path.basename(p)))
@@ -56,6 +57,10 @@ def test_hourly_sessions_resume_after_stop(spark, odd, scratch):
     assert diff(spark_rows(resumed), spark_rows(expected)) == ""
     again = run()
     assert diff(spark_rows(again), spark_rows(expected)) == ""
+    assert len(os.listdir(snaps)) == 2
+    assert counts.snapshot(spark, sink, keys, snaps) is None
+    from_batches = counts.current_table(spark, sink, keys)
+    assert diff(spark_rows(from_batches), spark_rows(expected)) == ""
 
 
 def test_daily_orders_count_repeated_rows_once(spark, scratch):
