@@ -179,3 +179,35 @@ def test_declared_table_accepts_rows_by_name_and_checks_constraints(spark, scrat
     assert checks["company_name"] == (1, 0)
     assert checks["industry"] == (3, 0)
     spark.sql("DROP TABLE t_companies")
+
+
+def test_dedup_horizon_never_double_counts_and_drops_only_too_late_rows(spark, scratch):
+    # made-up session feed in six files; session 4 arrives late but within the
+    # horizon, sessions 6 and 7 move event time on, then session 2 is re-sent
+    # and session 8 first arrives, both far later than the horizon
+    schema = ("website_session_id long, created_at timestamp_ntz, user_id long, is_repeat_session int, "
+              "utm_source string, utm_campaign string, utm_content string, device_type string, "
+              "http_referer string")
+
+    def row(i, day, hour):
+        return (i, dt.datetime(2014, 1, day, hour), i, 0, "gsearch", "nonbrand", None, "desktop", None)
+
+    files = [[row(1, 1, 10), row(2, 1, 11)], [row(1, 1, 10), row(3, 3, 9)],
+             [row(4, 1, 12), row(5, 2, 23)], [row(6, 6, 0)], [row(7, 6, 1)], [row(2, 1, 11), row(8, 1, 13)]]
+    feed = os.path.join(scratch, "feed")
+    for i, rows in enumerate(files):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{feed}/{i}")
+    keys = ["hour_start", "utm_source"]
+
+    def run(name, aggregate):
+        table = counts.run_to_end(
+            spark, f"{feed}/*", spark.createDataFrame([], schema).schema, aggregate, keys,
+            os.path.join(scratch, name, "table"), os.path.join(scratch, name, "ck"),
+            max_files_per_trigger=1)
+        per_day = table.groupBy(F.dayofmonth("hour_start").alias("day")).agg(F.sum("sessions").alias("n"))
+        return {r.day: r.n for r in per_day.collect()}
+
+    exact = run("exact", counts.hourly_channel_counts)
+    bounded = run("bounded", lambda df: counts.hourly_channel_counts(df, dedup_horizon="1 day"))
+    assert exact == {1: 4, 2: 1, 3: 1, 6: 2}
+    assert bounded == {1: 3, 2: 1, 3: 1, 6: 2}
