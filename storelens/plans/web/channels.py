@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from storelens.functions.dates import before, between_days, week_group
 from storelens.functions.metrics import ratio
-from storelens.operators.web import SESSION, distinct_sessions, session_orders
+from storelens.operators.web import distinct_sessions, session_orders
 
 
 def weekly_channel_sessions(sessions: DataFrame, sources: Sequence[str] = ("gsearch", "bsearch"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storelens.functions.dates import before, between_days, week_group, weekday_monday0
-from storelens.operators.web import SESSION, distinct_sessions, session_orders
+from storelens.operators.web import SESSION, session_orders
 
 WEEKDAYS = ["mon", "tue", "wed", "thu", "fri", "sat", "sun"]
 
