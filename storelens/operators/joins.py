@@ -45,3 +45,19 @@ def join_split_hot_keys(big: DataFrame, per_key: DataFrame, on: str | Sequence[s
     cold = big.join(hot_keys, on, "left_anti").join(per_key, on, how)
     warm = big.join(hot_keys, on, "left_semi").join(F.broadcast(hot), on, how)
     return cold.unionByName(warm)
+
+
+def prune_to_keys(rows: DataFrame, keys: DataFrame, on: Sequence[str],
+                  max_broadcast_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
+    """Drop rows whose ``on`` values are not in ``keys``, when that is cheap; an optimization only.
+
+    For callers whose later steps keep only those keys anyway. When the
+    counted key set is small it is broadcast and ``rows`` is filtered where it
+    lies, before any shuffle. Otherwise ``rows`` is returned unchanged: a
+    shuffled semi join would move every row, more than the caller's own
+    partial aggregate does.
+    """
+    distinct_keys = keys.select(*on).distinct()
+    if distinct_keys.count() <= max_broadcast_keys:
+        return rows.join(F.broadcast(distinct_keys), list(on), "left_semi")
+    return rows

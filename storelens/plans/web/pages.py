@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from storelens.functions.dates import before, between_days, strictly_between_days, week_sunday
 from storelens.functions.metrics import ratio
-from storelens.operators.joins import semi_join_checked
+from storelens.operators.joins import prune_to_keys, semi_join_checked
 from storelens.operators.web import (
     PAGEVIEW, SESSION, URL, first_view_id, order_totals, paid_search, session_landing, step_flags,
 )
@@ -54,9 +54,12 @@ def bounce_rate(pageviews: DataFrame, page: str = "/home", end: str = "2012-06-1
     """Share of sessions landing on ``page`` before ``end`` that saw exactly one page.
 
     The landing uses views before ``end``; the page count uses all the
-    session's views, later ones included.
+    session's views, later ones included. Pageviews are first pruned to
+    sessions with a view before ``end`` when that set is small enough to
+    broadcast.
     """
-    landing = session_landing(pageviews, eligible=before("created_at", end))
+    early = pageviews.where(before("created_at", end)).select(SESSION)
+    landing = session_landing(prune_to_keys(pageviews, early, [SESSION]), eligible=before("created_at", end))
     return (
         landing.where(F.col("landing_page") == page)
         .agg(F.count("*").alias("sessions"), F.count_if("bounced").alias("bounced_sessions"))

@@ -11,6 +11,7 @@ from storelens.functions.dates import (
     at_midnight, before, between_days, period_label, strictly_between_days,
 )
 from storelens.functions.metrics import ratio
+from storelens.operators.joins import prune_to_keys
 from storelens.operators.web import PAGEVIEW, SESSION, URL, order_totals, session_orders
 
 
@@ -83,7 +84,8 @@ def product_pathing(pageviews: DataFrame, hub: str = "/products",
     def seen(cond):
         return F.max(F.when(in_scope & cond, 1).otherwise(0))
 
-    per_session = pageviews.groupBy(SESSION).agg(
+    hub_sessions = pageviews.where((url == hub) & in_scope).select(SESSION)
+    per_session = prune_to_keys(pageviews, hub_sessions, [SESSION]).groupBy(SESSION).agg(
         seen(url == hub).alias("saw_hub"),
         seen(url.isin(list(targets.values()))).alias("w_next_pg"),
         *[seen(url == page).alias(name) for name, page in targets.items()],
@@ -151,7 +153,8 @@ def pages_after(pageviews: DataFrame, anchors: Sequence[str] = ANCHOR_PAGES,
     anchor = pageviews.where(F.col(URL).isin(list(anchors)) & between_days("created_at", first, last))
     per_session = anchor.groupBy(SESSION).agg(F.min(PAGEVIEW).alias("min_anchor"),
                                               F.max(PAGEVIEW).alias("max_anchor"))
-    per_url = pageviews.groupBy(SESSION, URL).agg(F.max(PAGEVIEW).alias("last_id"))
+    per_url = (prune_to_keys(pageviews, per_session, [SESSION])
+               .groupBy(SESSION, URL).agg(F.max(PAGEVIEW).alias("last_id")))
     views = per_url.join(per_session, SESSION)
     later = views.where(F.col("last_id") > F.col("min_anchor")).select(URL)
     dead_end = (
@@ -194,7 +197,8 @@ def product_funnel_counts(pageviews: DataFrame, anchors: Sequence[str] = ANCHOR_
     steps = steps or PRODUCT_STEPS
     url = F.col(URL)
     in_scope = between_days("created_at", first, last)
-    per_session = pageviews.groupBy(SESSION).agg(
+    anchor_sessions = pageviews.where(url.isin(list(anchors)) & in_scope).select(SESSION)
+    per_session = prune_to_keys(pageviews, anchor_sessions, [SESSION]).groupBy(SESSION).agg(
         *[F.min(F.when((url == a) & in_scope, F.col(PAGEVIEW))).alias(f"a{i}")
           for i, a in enumerate(anchors)],
         *[F.max(F.when(url == s, F.col(PAGEVIEW))).alias(name) for name, s in steps.items()],
@@ -264,8 +268,9 @@ def cross_sell_impact(pageviews: DataFrame, orders: DataFrame, page: str = "/car
     """
     cart = (F.col(URL) == page) & between_days("created_at", first, last)
     cart_id = F.when(cart, F.col(PAGEVIEW))
+    cart_sessions = pageviews.where(cart).select(SESSION)
     per_session = (
-        pageviews.groupBy(SESSION)
+        prune_to_keys(pageviews, cart_sessions, [SESSION]).groupBy(SESSION)
         .agg(F.min(cart_id).alias("cart_id"), F.min_by("created_at", cart_id).alias("cart_at"),
              F.max(PAGEVIEW).alias("last_id"))
         .where(F.col("cart_id").isNotNull())
