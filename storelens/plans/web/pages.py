@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from storelens.functions.dates import before, between_days, strictly_between_days, week_sunday
 from storelens.functions.metrics import ratio
-from storelens.operators.joins import prune_to_keys, semi_join_checked
+from storelens.operators.joins import prune_to_keys
 from storelens.operators.web import (
     PAGEVIEW, SESSION, URL, first_view_id, order_totals, paid_search, session_landing, step_flags,
 )
@@ -125,10 +125,10 @@ def landing_page_test(sessions: DataFrame, pageviews: DataFrame, control: str =
     higher id than it (the first view itself is out) and precede ``end``.
     """
     start_id = first_view_id(pageviews, variant)
-    paid = sessions.where(paid_search()).select(SESSION)
-    views = semi_join_checked(pageviews, paid, [SESSION])
+    paid = sessions.where(paid_search()).select(SESSION).distinct()
+    views = prune_to_keys(pageviews, paid, [SESSION])
     eligible = (F.col(PAGEVIEW) > start_id) & before("created_at", end)
-    landing = session_landing(views, eligible=eligible)
+    landing = session_landing(views, eligible=eligible).join(paid, SESSION, "left_semi")
     return (
         landing.where(F.col("landing_page").isin(control, variant))
         .groupBy("landing_page")
@@ -172,14 +172,16 @@ def landing_page_trend(sessions: DataFrame, pageviews: DataFrame,
 
     The landing is the first view among ``pages``. A session counts in every
     Sunday-first week in which it has a view, labelled by the earliest view
-    date of the week. The in-scope session ids are broadcast when their
-    counted number allows, so pageviews are filtered where they lie and a
-    session with very many views is reduced by partial aggregation before any
-    shuffle.
+    date of the week. Pageviews are pruned to the in-scope sessions by
+    broadcast when their counted number allows; either way the per-session
+    results, one row per session, are then restricted to those sessions, so
+    raw pageviews are never shuffled for the restriction.
     """
-    scoped = sessions.where(paid_search() & strictly_between_days("created_at", after_day, before_day))
-    views = semi_join_checked(pageviews, scoped.select(SESSION), [SESSION])
-    landing = session_landing(views, eligible=F.col(URL).isin(list(pages)))
+    scoped = (sessions.where(paid_search() & strictly_between_days("created_at", after_day, before_day))
+              .select(SESSION).distinct())
+    views = prune_to_keys(pageviews, scoped, [SESSION])
+    landing = (session_landing(views, eligible=F.col(URL).isin(list(pages)))
+               .join(scoped, SESSION, "left_semi"))
     weeks = views.groupBy(SESSION, week_sunday("created_at").alias("week")).agg(
         F.min(F.to_date("created_at")).alias("first_date"))
     home, lander = pages[0], pages[1]
@@ -254,9 +256,9 @@ def conversion_funnel(sessions: DataFrame, pageviews: DataFrame, first: str = "2
     1 are possible.
     """
     steps = steps or FUNNEL_STEPS
-    scoped = sessions.where(paid_search() & between_days("created_at", first, last)).select(SESSION)
-    views = semi_join_checked(pageviews.where(between_days("created_at", first, last)), scoped, [SESSION])
-    flags = step_flags(views, steps)
+    scoped = sessions.where(paid_search() & between_days("created_at", first, last)).select(SESSION).distinct()
+    views = prune_to_keys(pageviews.where(between_days("created_at", first, last)), scoped, [SESSION])
+    flags = step_flags(views, steps).join(scoped, SESSION, "left_semi")
     names = list(steps)
     totals = flags.agg(*[F.sum(n).alias(n) for n in names])
     return totals.select(*[ratio(names[i + 1], names[i]).alias(rate_names[i])
