@@ -4,11 +4,12 @@ The raw tables repeat some rows exactly; rows with equal ids are copies. The
 load keeps one row per id and changes no value, so orphans and dirty text
 survive for the checks and studies to judge.
 
-Scale notes: de-duplication is one shuffle keyed by the table's id (ids are
-unique after it, so no key is hot). The clean tables are then range-partitioned
-and sorted by ``created_at`` before writing, so every study's time-window
-filter skips files and row groups by their min/max statistics, and each task
-writes one contiguous time range instead of a file per day.
+Scale notes: each clean table takes one shuffle, a range partitioning on
+(``created_at``, id) that both groups the copies for de-duplication and
+clusters the output by time (ids are unique, so no range is hot). Every
+study's time-window filter then skips files and row groups by their min/max
+statistics, and each task writes one contiguous time range instead of a file
+per day.
 """
 
 from __future__ import annotations
@@ -26,6 +27,19 @@ def dedup_by_key(df: DataFrame, key: str) -> DataFrame:
     return df.dropDuplicates([key])
 
 
+def dedup_clustered(df: DataFrame, key: str, time: str = "created_at") -> DataFrame:
+    """One row per ``key``, range-partitioned and sorted by (``time``, ``key``), in one shuffle.
+
+    Copies share their key and so their time; de-duplicating on (time, key)
+    is therefore the same as on the key, and the range partitioning on those
+    columns already groups each key's copies, so the de-duplication needs no
+    second shuffle.
+    """
+    return (df.repartitionByRange(time, key)
+            .dropDuplicates([time, key])
+            .sortWithinPartitions(time, key))
+
+
 def write_clustered(df: DataFrame, target: str, order: Sequence[str] = ("created_at",)) -> None:
     """Write ``df`` as Parquet, range-partitioned and sorted by ``order``.
 
@@ -49,7 +63,7 @@ def dedup_load(raw: dict[str, DataFrame], target: str,
     counts = []
     for name, df in raw.items():
         path = f"{target}/{name}"
-        write_clustered(dedup_by_key(df, keys[name]), path, ("created_at", keys[name]))
+        dedup_clustered(df, keys[name]).write.mode("errorifexists").parquet(path)
         counts.append((name, df.count(), spark.read.parquet(path).count()))
     return spark.createDataFrame(counts, "table_name string, rows_before bigint, rows_after bigint")
 
