@@ -86,7 +86,7 @@ def sessions_upsert_merge(spark: SparkSession, base_dir: str, target: str | None
     half = raw.count() // 2
     numbered = row_numbers(raw, [F.asc("created_at"), F.asc(key)], "_row")
     first_half = numbered.where(F.col("_row") <= half).drop("_row")
-    web_load.write_bucketed(web_load.dedup_by_key(first_half, key), target, key, buckets)
+    web_load.write_bucketed(first_half, target, key, buckets, dedup=True)
     for _ in range(2):
         web_load.merge_into(target, raw, key, buckets)
     return spark.read.parquet(target).select(*raw.columns)

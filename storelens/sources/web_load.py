@@ -89,11 +89,17 @@ def upsert_by_key(target: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     return kept.unionByName(fresh.select(*target.columns))
 
 
-def write_bucketed(df: DataFrame, path: str, key: str, buckets: int) -> None:
-    """Create a table folder partitioned by the key's bucket."""
-    (df.withColumn(KEY_BUCKET, key_bucket(key, buckets))
-     .repartition(KEY_BUCKET)
-     .write.mode("errorifexists").partitionBy(KEY_BUCKET).parquet(path))
+def write_bucketed(df: DataFrame, path: str, key: str, buckets: int, dedup: bool = False) -> None:
+    """Create a table folder partitioned by the key's bucket.
+
+    With ``dedup`` one row per key is kept (rows with equal keys are copies);
+    the rows are hash-partitioned by bucket once, which already groups each
+    key's copies, so the de-duplication adds no shuffle.
+    """
+    staged = df.withColumn(KEY_BUCKET, key_bucket(key, buckets)).repartition(KEY_BUCKET)
+    if dedup:
+        staged = staged.dropDuplicates([KEY_BUCKET, key])
+    staged.write.mode("errorifexists").partitionBy(KEY_BUCKET).parquet(path)
 
 
 def merge_into(path: str, batch: DataFrame, key: str, buckets: int) -> None:
