@@ -105,17 +105,22 @@ def write_bucketed(df: DataFrame, path: str, key: str, buckets: int, dedup: bool
 def merge_into(path: str, batch: DataFrame, key: str, buckets: int) -> None:
     """Upsert ``batch`` into the bucketed table at ``path``, rewriting touched buckets only.
 
-    Rows of the buckets the batch touches are merged with :func:`upsert_by_key`
-    and written back with dynamic partition overwrite, which replaces exactly
-    those bucket folders when the job commits; other buckets are not read or
-    written. The list of touched buckets is bounded by ``buckets``.
+    Rows of the buckets the batch touches are merged (batch rows replace,
+    new keys insert, a re-sent row never appears twice) and written back
+    with dynamic partition overwrite, which replaces exactly those bucket
+    folders when the job commits; other buckets are not read or written. The
+    list of touched buckets is bounded by ``buckets``. Both sides are
+    hash-partitioned by bucket once; the de-duplication and the anti join on
+    (bucket, key) then run on that partitioning without further shuffles.
     """
     spark = batch.sparkSession
     staged = batch.withColumn(KEY_BUCKET, key_bucket(key, buckets))
     touched = [r[0] for r in staged.select(KEY_BUCKET).distinct().collect()]
     current = spark.read.parquet(path).where(F.col(KEY_BUCKET).isin(touched))
-    merged = upsert_by_key(current, staged.select(*current.columns), key)
-    (merged.repartition(KEY_BUCKET)
+    fresh = (staged.select(*current.columns).repartition(KEY_BUCKET)
+             .dropDuplicates([KEY_BUCKET, key]))
+    kept = current.repartition(KEY_BUCKET).join(fresh.select(KEY_BUCKET, key), [KEY_BUCKET, key], "left_anti")
+    (kept.unionByName(fresh)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(KEY_BUCKET).parquet(path))
 

@@ -211,3 +211,13 @@ def test_dedup_horizon_never_double_counts_and_drops_only_too_late_rows(spark, s
     bounded = run("bounded", lambda df: counts.hourly_channel_counts(df, dedup_horizon="1 day"))
     assert exact == {1: 4, 2: 1, 3: 1, 6: 2}
     assert bounded == {1: 3, 2: 1, 3: 1, 6: 2}
+
+
+def test_upsert_by_key_on_dataframes(spark):
+    schema = "id long, v string"
+    target = spark.createDataFrame([(1, "a"), (2, "b")], schema)
+    batch = spark.createDataFrame([(2, "B"), (2, "B"), (3, "c")], schema)
+    merged = web_load.upsert_by_key(target, batch, "id")
+    assert sorted(tuple(r) for r in merged.collect()) == [(1, "a"), (2, "B"), (3, "c")]
+    again = web_load.upsert_by_key(merged, batch, "id")
+    assert sorted(tuple(r) for r in again.collect()) == [(1, "a"), (2, "B"), (3, "c")]
