@@ -2,7 +2,7 @@
 
 The raw tables repeat some rows exactly; rows with equal ids are copies. The
 load keeps one row per id and changes no value, so orphans and dirty text
-survive for the checks and studies to judge.
+survive for the checks and studies to assess.
 
 Scale notes: each clean table takes one shuffle, a range partitioning on
 (``created_at``, id) that both groups the copies for de-duplication and
