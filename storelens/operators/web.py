@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from storelens.operators.joins import prune_to_keys
+
 SESSION = "website_session_id"
 PAGEVIEW = "website_pageview_id"
 URL = "pageview_url"
@@ -51,8 +53,14 @@ def session_orders(sessions: DataFrame, orders: DataFrame,
     ``orders`` is 0 for a session without orders; ``revenue`` and ``items`` are
     NULL then. Both sides are hash-partitioned by the session id, so the join
     reuses that partitioning instead of shuffling again.
+
+    Orders are first pruned to the given sessions where they lie, when the
+    counted session set is small enough to broadcast, so a study of a short
+    window does not shuffle the whole order history. The left join keeps only
+    those sessions, so the result is the same either way.
     """
-    joined = distinct_sessions(sessions).join(order_totals(orders, product_ids), SESSION, "left")
+    pruned = prune_to_keys(orders, sessions, [SESSION])
+    joined = distinct_sessions(sessions).join(order_totals(pruned, product_ids), SESSION, "left")
     zero_cols = ["orders"] + [f"product_{p}_orders" for p in product_ids]
     return joined.fillna(0, subset=zero_cols)
 

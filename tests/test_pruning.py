@@ -6,7 +6,8 @@ import pytest
 
 from oracle import diff, duck_for, duck_rows, spark_rows
 from storelens.jobs import web
-from storelens.plans.web import pages, products
+from storelens.operators import web as web_ops
+from storelens.plans.web import channels, pages, products, seasonality, traffic, visitors
 
 CASES = [
     (web.bounce_rate, pages.BOUNCE_RATE_SQL),
@@ -17,6 +18,14 @@ CASES = [
     (web.pages_after_product, products.PAGES_AFTER_PRODUCT_SQL),
     (web.product_funnel_counts, products.PRODUCT_FUNNEL_COUNTS_SQL),
     (web.cross_sell_impact, products.CROSS_SELL_IMPACT_SQL),
+    (web.session_conversion, traffic.SESSION_CONVERSION_SQL),
+    (web.conversion_by_device, traffic.CONVERSION_BY_DEVICE_SQL),
+    (web.monthly_seasonality, seasonality.MONTHLY_SEASONALITY_SQL),
+    (web.weekly_seasonality, seasonality.WEEKLY_SEASONALITY_SQL),
+    (web.channel_device_conversion, channels.CHANNEL_DEVICE_CONVERSION_SQL),
+    (web.product_launch_trend, products.PRODUCT_LAUNCH_TREND_SQL),
+    (web.portfolio_pre_post, products.PORTFOLIO_PRE_POST_SQL),
+    (web.new_vs_repeat_value, visitors.NEW_VS_REPEAT_VALUE_SQL),
 ]
 
 
@@ -28,4 +37,5 @@ def _no_pruning(rows, keys, on, max_broadcast_keys=0):
 def test_same_result_without_pruning(spark, odd, monkeypatch, job, sql):
     monkeypatch.setattr(pages, "prune_to_keys", _no_pruning)
     monkeypatch.setattr(products, "prune_to_keys", _no_pruning)
+    monkeypatch.setattr(web_ops, "prune_to_keys", _no_pruning)
     assert diff(spark_rows(job(spark, odd)), duck_rows(duck_for(odd), sql)) == ""
