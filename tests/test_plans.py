@@ -50,3 +50,26 @@ def test_time_window_is_pushed_to_the_scan(spark, sf001, job, table):
     scans = [line for line in plan.split("\n") if "FileScan" in line and f"{table}.parquet" in line]
     assert scans
     assert any(re.search(r"PushedFilters: \[[^\]]*created_at", s) for s in scans)
+
+
+def _ancestors(plan: str, marker: str) -> list[str]:
+    """The plan lines above the first line holding ``marker``, nearest ancestor first."""
+    lines = plan.split("\n")
+    at = next(k for k, line in enumerate(lines) if marker in line)
+
+    def depth(line: str) -> int:
+        return len(line) - len(line.lstrip(" :+-"))
+
+    out, level = [], depth(lines[at])
+    for line in reversed(lines[:at]):
+        if depth(line) < level:
+            out.append(line)
+            level = depth(line)
+    return out
+
+
+@pytest.mark.parametrize("job", [web.conversion_by_device, web.monthly_seasonality, web.new_vs_repeat_value])
+def test_orders_are_pruned_to_the_study_before_their_first_shuffle(spark, sf001, job):
+    ancestors = _ancestors(_plan(job(spark, sf001)), "web_orders.parquet")
+    first_shuffle = next(k for k, line in enumerate(ancestors) if "Exchange" in line)
+    assert any("BroadcastHashJoin" in line and "LeftSemi" in line for line in ancestors[:first_shuffle])
