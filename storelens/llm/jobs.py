@@ -119,7 +119,7 @@ def document_token_files(spark: SparkSession, docs: DataFrame, tokenizer_dir: st
     """Write the documents' token ids to files of a new folder and read them back, a row for each document."""
     file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
     path = run_folder(spark, "token_files")
-    token_files.write_token_files(docs, path, lambda: token_files.WordwiseEncoder(file), END_ID)
+    token_files.write_token_files(docs, path, file, END_ID)
     return token_files.read_token_files(spark, path).select("doc_id", "start", "n_tokens", "ids_crc32")
 
 

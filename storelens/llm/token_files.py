@@ -18,10 +18,11 @@ A line feed follows each block.
 
 from __future__ import annotations
 
+import functools
 import re
 import struct
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -33,8 +34,9 @@ from storelens.session import ensure_checkpoint_dir
 
 HEADER = struct.Struct("<4sIQIQ")
 MAGIC = b"TIDB"
-BLOCK_TOKENS = 1 << 21
-CACHED_WORDS = 1 << 19
+BLOCK_TOKENS = 1 << 19
+CACHED_WORDS = 600_000
+ENCODED_TEXTS = 256  # texts whose new words are encoded together
 
 # For each control byte, the lengths of its four values.
 LENGTHS = np.array([[(c >> (2 * i) & 3) + 1 for i in range(4)] for c in range(256)], dtype=np.uint8)
@@ -91,51 +93,68 @@ class WordwiseEncoder:
     """Encodes texts with a byte-level BPE tokenizer, each distinct word once.
 
     Such a tokenizer never joins what lies on both sides of a single space or
-    line feed between two other characters, so a text's ids are those of its
-    parts in a row. Parts seen before come from a cache of bounded size.
+    line feed between two other characters, or of a stop or comma after a
+    letter or digit. So a text's ids are those of its words in a row, and words
+    seen before come from a cache of bounded size. Texts with other white space
+    are encoded whole.
     """
 
-    _break = re.compile(r"(?<=\S)(?=[ \n]\S)")
-    _irregular = re.compile(r"\s\s|\x00|[^\S \n]")
+    _irregular = re.compile(r"\s\s|\x00|[^\S \n]|^\s|\s$")
+    _loose_stop = re.compile(r"[\W_][.,]")
 
     def __init__(self, tokenizer_file: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.encode_special_tokens = True  # a text that spells one has no special token
+        self.line_feed = self.tokenizer.encode("\n", add_special_tokens=False).ids
+        if len(self.line_feed) != 1:
+            raise ValueError("the tokenizer must have a token for a line feed")
         self.cache: dict[str, bytes] = {}
 
-    def parts(self, text: str) -> list[str]:
-        """Parts of the text that can be encoded apart."""
+    def _words(self, text: str) -> list[str] | None:
+        """Words of a text, with the space before them; None if it must be encoded whole."""
         if self._irregular.search(text):
-            return self._break.split(text)
-        return text.replace(" ", "\x00 ").replace("\n", "\x00\n").split("\x00")
-
-    def encode(self, text: str) -> bytes:
-        """Ids of the text as little-endian unsigned 32-bit integers."""
-        parts, cache = self.parts(text), self.cache
-        new = [part for part in dict.fromkeys(parts) if part not in cache]
-        if new:
-            if len(cache) > CACHED_WORDS:
-                cache.clear()
-                new = list(dict.fromkeys(parts))
-            for part, encoding in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False),
-                                      strict=True):
-                cache[part] = np.array(encoding.ids, dtype="<u4").tobytes()
-        return b"".join(map(cache.__getitem__, parts))
-
-
-def write_token_files(docs: DataFrame, path: str, encoder: Callable[[], WordwiseEncoder], end_id: int,
+            return None
+        if not self._loose_stop.search(text):
+            text = text.replace(".", "\x00.").replace(",", "\x00,")
+        return text.replace(" ", "\x00 ").replace("\n", "\x00\n\x00").split("\x00")
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text as little-endian unsigned 32-bit integers."""
+        split = [self._words(text) for text in texts]
+        if len(self.cache) > CACHED_WORDS:
+            self.cache.clear()
+        new = list(set().union(*filter(None, split)).difference(self.cache, ("\n", "")))
+        # One call for all new words, a line to each; a line feed is a token of its own there.
+        ids = np.array(self.tokenizer.encode("".join(w + "\n" for w in new), add_special_tokens=False).ids, dtype="<u4")
+        raw, start = ids.tobytes(), 0
+        for word, end in zip(new, (4 * np.flatnonzero(ids == self.line_feed[0])).tolist(), strict=True):
+            self.cache[word] = raw[start:end]
+            start = end + 4
+        self.cache |= {"": b"", "\n": np.array(self.line_feed, dtype="<u4").tobytes()}
+        find = self.cache.__getitem__
+        return [b"".join(map(find, words)) if words is not None else np.array(
+            self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+            for text, words in zip(texts, split, strict=True)]
+
+
+@functools.lru_cache(maxsize=1)
+def shared_encoder(tokenizer_file: str) -> WordwiseEncoder:
+    """The encoder of this process, kept so that later tasks find its cache filled."""
+    return WordwiseEncoder(tokenizer_file)
+
+
+def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int,
                       key: str = "doc_id", text: str = "text") -> None:
     """Encode every text and write the ids to files below ``path`` in ascending order of ``key``.
 
-    ``encoder`` makes the encoder, once for each task. Each document's ids are followed by
-    ``end_id``; a null text counts as empty. ``key`` is an integer; null keys are not allowed.
+    ``tokenizer_file`` holds a byte-level BPE tokenizer. Each document's ids are followed by ``end_id``; a null text counts as empty. ``key`` is an integer; null keys are not allowed.
     Files follow each other in the order of their names.
     """
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = encoder().encode, struct.pack("<I", end_id)
+        encode, end = shared_encoder(tokenizer_file).encode, struct.pack("<I", end_id)
         keys: list[int] = []
         lengths: list[int] = []
         parts: list[bytes] = []
@@ -147,15 +166,17 @@ def write_token_files(docs: DataFrame, path: str, encoder: Callable[[], Wordwise
             return pa.RecordBatch.from_arrays([pa.array([made], pa.binary())], ["block"])
 
         for batch in batches:
-            for doc, value in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                ids = encode(value.as_py() or "") + end
-                keys.append(doc)
-                lengths.append(len(ids) // 4)
-                parts.append(ids)
-                tokens += len(ids) // 4
-                if tokens >= BLOCK_TOKENS:
-                    yield block()
-                    keys, lengths, parts, tokens = [], [], [], 0
+            for first in range(0, batch.num_rows, ENCODED_TEXTS):
+                some = batch.slice(first, ENCODED_TEXTS)
+                texts = [text or "" for text in some.column(1).to_pylist()]
+                for doc, ids in zip(some.column(0).to_pylist(), encode(texts), strict=True):
+                    keys.append(doc)
+                    lengths.append(len(ids) // 4 + 1)
+                    parts += (ids, end)
+                    tokens += lengths[-1]
+                    if tokens >= BLOCK_TOKENS:
+                        yield block()
+                        keys, lengths, parts, tokens = [], [], [], 0
         if keys:
             yield block()
 
