@@ -9,7 +9,6 @@ same ``target`` again resumes from the checkpoint.
 from __future__ import annotations
 
 import os
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,32 +23,24 @@ def _feed(base_dir: str, table: str) -> str:
 
 def streaming_hourly_channel_sessions(spark: SparkSession, base_dir: str,
                                       target: str | None = None,
-                                      source: str | None = None,
-                                      dedup_horizon: str | None = None) -> DataFrame:
-    """Distinct sessions per (hour, utm_source), kept current as session rows arrive.
-
-    ``dedup_horizon`` bounds the de-duplication state (see
-    :func:`storelens.streaming.counts.drop_repeats`); by default it is exact.
-    """
+                                      source: str | None = None) -> DataFrame:
+    """Distinct sessions per (hour, utm_source), kept current as session rows arrive."""
     target = target or run_folder(spark, "streaming_hourly_channel_sessions")
     source = source or _feed(base_dir, "website_sessions")
     schema = spark.read.parquet(os.path.join(base_dir, "website_sessions.parquet")).schema
     return counts.run_to_end(spark, source, schema,
-                             partial(counts.hourly_channel_counts, dedup_horizon=dedup_horizon),
+                             counts.hourly_channel_counts,
                              ["hour_start", "utm_source"], f"{target}/table", f"{target}/checkpoint",
                              snapshots=f"{target}/snapshots")
 
 
 def streaming_daily_orders(spark: SparkSession, base_dir: str, target: str | None = None,
-                           source: str | None = None, dedup_horizon: str | None = None) -> DataFrame:
-    """Distinct orders and revenue per (order date, primary product) from the order feed.
-
-    ``dedup_horizon`` bounds the de-duplication state; by default it is exact.
-    """
+                           source: str | None = None) -> DataFrame:
+    """Distinct orders and revenue per (order date, primary product) from the order feed."""
     target = target or run_folder(spark, "streaming_daily_orders")
     source = source or _feed(base_dir, "web_orders")
     schema = spark.read.parquet(os.path.join(base_dir, "web_orders.parquet")).schema
     return counts.run_to_end(spark, source, schema,
-                             partial(counts.daily_order_counts, dedup_horizon=dedup_horizon),
+                             counts.daily_order_counts,
                              ["order_date", "primary_product_id"], f"{target}/table",
                              f"{target}/checkpoint", snapshots=f"{target}/snapshots")

@@ -28,7 +28,7 @@ def semi_join_checked(rows: DataFrame, keys: DataFrame, on: Sequence[str],
 
 
 def join_split_hot_keys(big: DataFrame, per_key: DataFrame, on: str | Sequence[str], weight: str,
-                        how: str = "inner", hot_share: float = 0.001) -> DataFrame:
+                        how: str = "inner", hot_share: float = 0.001, null_safe: bool = False) -> DataFrame:
     """``big.join(per_key, on, how)`` without sending a hot key's rows to one task.
 
     ``per_key`` has one row per key and a column ``weight`` counting the rows
@@ -36,14 +36,23 @@ def join_split_hot_keys(big: DataFrame, per_key: DataFrame, on: str | Sequence[s
     total are hot: there are at most ``1 / hot_share`` of them, so their
     ``per_key`` rows are broadcast and the hot rows of ``big`` are joined
     where they lie. All other keys take the ordinary shuffled join.
-    ``how`` is ``inner`` or ``left``.
+    ``how`` is ``inner`` or ``left``. With ``null_safe``, a null key matches a
+    null key; otherwise it matches nothing.
     """
     on = [on] if isinstance(on, str) else list(on)
     total = per_key.select(F.sum(weight)).scalar()
     hot = per_key.where(F.col(weight) > total * F.lit(hot_share))
     hot_keys = F.broadcast(hot.select(*on))
-    cold = big.join(hot_keys, on, "left_anti").join(per_key, on, how)
-    warm = big.join(hot_keys, on, "left_semi").join(F.broadcast(hot), on, how)
+
+    def joined(left: DataFrame, right: DataFrame, kind: str) -> DataFrame:
+        if not null_safe:
+            return left.join(right, on, kind)
+        named = right.withColumnsRenamed({c: f"_key_{c}" for c in on})
+        equal = [left[c].eqNullSafe(named[f"_key_{c}"]) for c in on]
+        return left.join(named, equal, kind).drop(*[f"_key_{c}" for c in on])
+
+    cold = joined(joined(big, hot_keys, "left_anti"), per_key, how)
+    warm = joined(joined(big, hot_keys, "left_semi"), F.broadcast(hot), how)
     return cold.unionByName(warm)
 
 

@@ -48,7 +48,7 @@ def top_k(df: DataFrame, order: Sequence[str | Column], k: int) -> DataFrame:
 
 
 def top_per_group(df: DataFrame, group: Sequence[str], score: str) -> DataFrame:
-    """Rows whose ``score`` equals their group's maximum, ties kept.
+    """Rows whose ``score`` equals their group's maximum, ties kept; null groups count as groups.
 
     ``df`` is checkpointed to the shared checkpoint folder first, so it is
     computed once however often the plan below reads it. The group maximum
@@ -60,5 +60,5 @@ def top_per_group(df: DataFrame, group: Sequence[str], score: str) -> DataFrame:
     ensure_checkpoint_dir(df.sparkSession)
     rows = df.checkpoint(eager=True)
     best = rows.groupBy(*group).agg(F.max(score).alias("_best"), F.count("*").alias("_rows"))
-    joined = join_split_hot_keys(rows, best, list(group), "_rows")
+    joined = join_split_hot_keys(rows, best, list(group), "_rows", null_safe=True)
     return joined.where(F.col(score) == F.col("_best")).drop("_best", "_rows")

@@ -92,8 +92,8 @@ def media_invoice_lines(db: DB) -> DataFrame:
     t = db["tracks"].select("track_id", F.col("name").alias("track_name"), "album_id")
     al = db["albums"].select("album_id", "artist_id")
     ar = db["artists"].select("artist_id", F.col("name").alias("artist"))
-    return (db["invoice_items"].select("invoice_line_id", "track_id")
-            .join(t, "track_id").join(al, "album_id").join(ar, "artist_id")
+    catalogue = t.join(al, "album_id").join(ar, "artist_id")
+    return (db["invoice_items"].select("invoice_line_id", "track_id").join(catalogue, "track_id")
             .select("invoice_line_id", "track_name", "artist"))
 
 
@@ -103,8 +103,9 @@ def _purchased_lines(db: DB) -> DataFrame:
     al = db["albums"].select("album_id", "artist_id", F.col("title").alias("album_title"))
     ar = db["artists"].select("artist_id", F.col("name").alias("artist"))
     inv = db["invoices"].select("invoice_id", "customer_id")
+    catalogue = t.join(al, "album_id").join(ar, "artist_id")
     return (db["invoice_items"].select("invoice_id", "track_id").join(inv, "invoice_id")
-            .join(t, "track_id").join(al, "album_id").join(ar, "artist_id"))
+            .join(catalogue, "track_id"))
 
 
 def media_top_fans(db: DB) -> DataFrame:

@@ -74,8 +74,8 @@ def product_pathing(pageviews: DataFrame, hub: str = "/products",
     """Clicks from the product list to each product page, before and after a launch.
 
     Flags use the session's views inside the scope; the periods use all its
-    views, so a session spanning the launch counts in both. ``w_next_pg``
-    does not require the hub page.
+    views, so a session spanning the launch counts in both. ``sessions`` saw
+    the hub page; ``w_next_pg`` and the targets' columns don't require it.
     """
     targets = targets or PRODUCT_PAGES
     in_scope = strictly_between_days("created_at", after_day, before_day)
@@ -84,25 +84,25 @@ def product_pathing(pageviews: DataFrame, hub: str = "/products",
     def seen(cond):
         return F.max(F.when(in_scope & cond, 1).otherwise(0))
 
-    hub_sessions = pageviews.where((url == hub) & in_scope).select(SESSION)
-    per_session = prune_to_keys(pageviews, hub_sessions, [SESSION]).groupBy(SESSION).agg(
+    seen_sessions = pageviews.where(url.isin([hub, *targets.values()]) & in_scope).select(SESSION)
+    per_session = prune_to_keys(pageviews, seen_sessions, [SESSION]).groupBy(SESSION).agg(
         seen(url == hub).alias("saw_hub"),
         seen(url.isin(list(targets.values()))).alias("w_next_pg"),
         *[seen(url == page).alias(name) for name, page in targets.items()],
         F.max(F.col("created_at") < at_midnight(launch)).alias("in_pre"),
         F.max(F.col("created_at") >= at_midnight(launch)).alias("in_post"),
-    ).where(F.col("saw_hub") == 1)
+    ).where((F.col("saw_hub") == 1) | (F.col("w_next_pg") == 1))
     periods = per_session.select(
         F.explode(F.filter(F.array(F.when(F.col("in_pre"), F.lit(labels[0])),
                                    F.when(F.col("in_post"), F.lit(labels[1]))),
                            lambda x: x.isNotNull())).alias("time_period"),
-        "w_next_pg", *targets)
+        "saw_hub", "w_next_pg", *targets)
     cols = ["time_period", "sessions", "w_next_pg",
             ratio("w_next_pg", "sessions").alias("pct_w_next_pg")]
     for name in targets:
         cols += [name, ratio(name, "sessions").alias(f"pct_{name}")]
     return periods.groupBy("time_period").agg(
-        F.count("*").alias("sessions"), F.sum("w_next_pg").cast("bigint").alias("w_next_pg"),
+        F.sum("saw_hub").cast("bigint").alias("sessions"), F.sum("w_next_pg").cast("bigint").alias("w_next_pg"),
         *[F.sum(n).cast("bigint").alias(n) for n in targets]).select(*cols)
 
 
@@ -111,7 +111,10 @@ WITH v AS (
   SELECT DISTINCT website_pageview_id, website_session_id, pageview_url FROM website_pageviews
   WHERE created_at > TIMESTAMP '2012-10-06' AND created_at < TIMESTAMP '2013-04-06'
 ),
-hub AS (SELECT DISTINCT website_session_id FROM v WHERE pageview_url = '/products'),
+hub AS (
+  SELECT website_session_id, MAX(CASE WHEN pageview_url = '/products' THEN 1 ELSE 0 END) AS saw_hub FROM v
+  WHERE pageview_url IN ('/products', '/the-woolly-walrus', '/the-moss-dragon') GROUP BY website_session_id
+),
 per AS (
   SELECT DISTINCT website_session_id,
          CASE WHEN created_at < TIMESTAMP '2013-01-06' THEN 'A. Pre_Product_2'
@@ -119,7 +122,7 @@ per AS (
   FROM website_pageviews
 ),
 x AS (
-  SELECT per.time_period, hub.website_session_id,
+  SELECT per.time_period, hub.saw_hub,
     (SELECT COUNT(*) FROM v WHERE v.website_session_id = hub.website_session_id
        AND v.pageview_url IN ('/the-woolly-walrus', '/the-moss-dragon')) > 0 AS nxt,
     (SELECT COUNT(*) FROM v WHERE v.website_session_id = hub.website_session_id
@@ -128,13 +131,13 @@ x AS (
        AND v.pageview_url = '/the-moss-dragon') > 0 AS p2
   FROM hub JOIN per ON per.website_session_id = hub.website_session_id
 )
-SELECT time_period, COUNT(*) AS sessions,
+SELECT time_period, SUM(saw_hub)::BIGINT AS sessions,
        COUNT(CASE WHEN nxt THEN 1 END) AS w_next_pg,
-       COUNT(CASE WHEN nxt THEN 1 END)::DOUBLE / NULLIF(COUNT(*), 0) AS pct_w_next_pg,
+       COUNT(CASE WHEN nxt THEN 1 END)::DOUBLE / NULLIF(SUM(saw_hub), 0) AS pct_w_next_pg,
        COUNT(CASE WHEN p1 THEN 1 END) AS to_p1,
-       COUNT(CASE WHEN p1 THEN 1 END)::DOUBLE / NULLIF(COUNT(*), 0) AS pct_to_p1,
+       COUNT(CASE WHEN p1 THEN 1 END)::DOUBLE / NULLIF(SUM(saw_hub), 0) AS pct_to_p1,
        COUNT(CASE WHEN p2 THEN 1 END) AS to_p2,
-       COUNT(CASE WHEN p2 THEN 1 END)::DOUBLE / NULLIF(COUNT(*), 0) AS pct_to_p2
+       COUNT(CASE WHEN p2 THEN 1 END)::DOUBLE / NULLIF(SUM(saw_hub), 0) AS pct_to_p2
 FROM x GROUP BY time_period
 """
 

@@ -2,11 +2,10 @@
 
 Rows arrive in file order, with late rows (old timestamps at the end of a
 feed) and exact repeats. Each stream first drops repeated ids, then keeps a
-running aggregate per key. Late rows still count, so by default no watermark
-is set: the de-duplication state keeps every id seen, in the state store of
-the checkpoint (the RocksDB provider spills it to local disk and snapshots it
-to the checkpoint folder). A de-duplication horizon bounds that state at the
-cost of not counting rows that arrive later than it (see :func:`drop_repeats`).
+running aggregate per key. Late rows still count, so no watermark is set: the
+de-duplication state keeps every id seen, in the state store of the checkpoint
+(the RocksDB provider spills it to local disk and snapshots it to the
+checkpoint folder).
 
 Output: every micro-batch writes the keys whose totals changed, tagged with
 its batch id, to ``<sink>/batch_id=<n>``, overwriting that folder. A batch
@@ -41,37 +40,16 @@ def hour_start(ts: str | Column) -> Column:
                                 F.lit(0), F.lit(0))
 
 
-def drop_repeats(rows: DataFrame, key: str, dedup_horizon: str | None = None) -> DataFrame:
-    """Drop rows whose ``key`` was seen before.
-
-    Without ``dedup_horizon`` every key is remembered and no row is ever
-    dropped for lateness: a repeat never counts twice and a late row always
-    counts, while the state grows with the distinct keys. With a horizon such
-    as ``"3 days"`` the state is bounded: a key is forgotten once the
-    event-time watermark (the latest ``created_at`` seen, minus the horizon)
-    has passed it by the horizon, and rows that old are dropped as too late,
-    so a repeat still never counts twice but a row arriving later than that
-    is not counted. The watermark runs on ``created_at`` read as a zoned
-    timestamp; the zone offset does not matter for a lateness bound.
-    """
-    if not dedup_horizon:
-        return rows.dropDuplicates([key])
-    return (rows.withColumn("_event_time", F.col("created_at").cast("timestamp"))
-            .withWatermark("_event_time", dedup_horizon)
-            .dropDuplicatesWithinWatermark([key])
-            .drop("_event_time"))
-
-
-def hourly_channel_counts(sessions: DataFrame, dedup_horizon: str | None = None) -> DataFrame:
+def hourly_channel_counts(sessions: DataFrame) -> DataFrame:
     """Distinct sessions per (hour, utm_source); NULL source is a group."""
-    return (drop_repeats(sessions, "website_session_id", dedup_horizon)
+    return (sessions.dropDuplicates(["website_session_id"])
             .groupBy(hour_start("created_at").alias("hour_start"), "utm_source")
             .agg(F.count("*").alias("sessions")))
 
 
-def daily_order_counts(orders: DataFrame, dedup_horizon: str | None = None) -> DataFrame:
+def daily_order_counts(orders: DataFrame) -> DataFrame:
     """Distinct orders and their revenue per (order date, primary product)."""
-    return (drop_repeats(orders, "order_id", dedup_horizon)
+    return (orders.dropDuplicates(["order_id"])
             .groupBy(F.to_date("created_at").alias("order_date"), "primary_product_id")
             .agg(F.count("*").alias("orders"),
                  F.sum("price_usd").cast("decimal(22,2)").alias("revenue")))

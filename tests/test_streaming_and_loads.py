@@ -181,10 +181,10 @@ def test_declared_table_accepts_rows_by_name_and_checks_constraints(spark, scrat
     spark.sql("DROP TABLE t_companies")
 
 
-def test_dedup_horizon_never_double_counts_and_drops_only_too_late_rows(spark, scratch):
-    # made-up session feed in six files; session 4 arrives late but within the
-    # horizon, sessions 6 and 7 move event time on, then session 2 is re-sent
-    # and session 8 first arrives, both far later than the horizon
+def test_repeats_count_once_and_late_rows_still_count(spark, scratch):
+    # made-up session feed in six files; session 4 arrives late, sessions 6 and
+    # 7 move event time on, then session 2 is re-sent and session 8 first
+    # arrives, both days late
     schema = ("website_session_id long, created_at timestamp_ntz, user_id long, is_repeat_session int, "
               "utm_source string, utm_campaign string, utm_content string, device_type string, "
               "http_referer string")
@@ -208,9 +208,7 @@ def test_dedup_horizon_never_double_counts_and_drops_only_too_late_rows(spark, s
         return {r.day: r.n for r in per_day.collect()}
 
     exact = run("exact", counts.hourly_channel_counts)
-    bounded = run("bounded", lambda df: counts.hourly_channel_counts(df, dedup_horizon="1 day"))
     assert exact == {1: 4, 2: 1, 3: 1, 6: 2}
-    assert bounded == {1: 3, 2: 1, 3: 1, 6: 2}
 
 
 def test_upsert_by_key_on_dataframes(spark):
