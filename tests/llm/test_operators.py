@@ -1,0 +1,239 @@
+"""Corpus operators against plain Python versions, on small made-up texts with odd rows."""
+
+from __future__ import annotations
+
+import fnmatch
+import random
+import re
+from collections import Counter, defaultdict
+
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
+from storelens.llm import (
+    archives,
+    decontaminate,
+    language_model,
+    mixing,
+    near_duplicates,
+    pseudonyms,
+    quality,
+    sharding,
+    token_files,
+    url_rules,
+)
+
+WORD = re.compile(r"[^ \t-\r]+")
+
+
+def made_up_texts(n: int = 60) -> list[tuple[int, str | None]]:
+    """Random texts with copies, near copies, repeated lines, and null, empty and one-word texts."""
+    rng = random.Random(5)
+    words = [f"w{i}" for i in range(400)] + ["The", "of", "Über", "é,", "###", "&"]
+    texts: list[str | None] = [None, "", " \n\t", "one", "One", "two words"]
+    for _ in range(n):
+        kind = rng.random()
+        if kind < 0.25 and len(texts) > 8:
+            base = (texts[rng.randrange(6, len(texts))] or "").split(" ")
+            base[rng.randrange(len(base))] = rng.choice(words)
+            texts.append(" ".join(base))
+        elif kind < 0.35:
+            texts.append("\n".join([" ".join(rng.choices(words, k=7))] * 4))
+        else:
+            texts.append(" ".join(rng.choices(words, k=rng.randrange(8, 120))))
+    texts += [texts[7], texts[7]]
+    return list(enumerate(texts))
+
+
+@pytest.fixture(scope="module")
+def texts():
+    return made_up_texts()
+
+
+@pytest.fixture(scope="module")
+def docs(spark, texts):
+    # Columns named like the operators' own must not disturb them.
+    return spark.createDataFrame([(i, t, "x", 1) for i, t in texts],
+                                 "doc_id long, text string, shard string, n_words int").repartition(3)
+
+
+def test_quality_counts(docs, texts):
+    got = {r.doc_id: r for r in quality.judge(docs).collect()}
+    for i, text in texts:
+        text = text or ""
+        words = WORD.findall(text)
+        runs = Counter(tuple(words[j:j + 5]) for j in range(len(words) - 4))
+        repeated = {k for j in range(len(words) - 4) if runs[tuple(words[j:j + 5])] > 1 for k in range(j, j + 5)}
+        lines = [line for line in text.split("\n") if WORD.search(line)]
+        row = got[i]
+        assert (row.n_words, row.word_chars, row.n_dup_lines, row.n_repeat_words) == (
+            len(words), sum(map(len, words)), len(lines) - len(set(lines)), len(repeated))
+        assert not (row.base_failed and row.kept)
+
+
+def test_filtering_on_a_verdict_gives_the_same_rows(docs):
+    judged = quality.judge(docs)
+    assert judged.where("kept").count() == sum(r.kept for r in judged.collect())
+
+
+def test_shards_are_even_and_reproducible(docs, texts):
+    placed = sharding.assign_shards(docs.select("doc_id"), "doc_id", 7, seed=3)
+    slots = defaultdict(list)
+    for r in placed.collect():
+        slots[r.shard].append(r.slot)
+    assert {len(s) for s in slots.values()} <= {len(texts) // 7, len(texts) // 7 + 1}
+    assert all(sorted(s) == list(range(len(s))) for s in slots.values())
+    again = sharding.assign_shards(docs.select("doc_id").repartition(5), "doc_id", 7, seed=3)
+    assert sorted(placed.collect()) == sorted(again.collect())
+    assert sharding.assign_shards(docs.select("doc_id").limit(0), "doc_id", 7).count() == 0
+
+
+def test_near_duplicate_groups(docs, texts):
+    sets = {}
+    for i, text in texts:
+        words = WORD.findall((text or "").lower())
+        grams = {tuple(words[j:j + 3]) for j in range(len(words) - 2)}
+        sets[i] = grams or ({tuple(words)} if words else set())
+    least = {i: i for i in sets}
+    for _ in sets:
+        for a in sets:
+            for b in sets:
+                if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 90 * len(sets[a] | sets[b]):
+                    least[a] = min(least[a], least[b])
+    got = near_duplicates.near_duplicate_groups(docs, length=3, percent=90).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {i: (len(sets[i]), least[i]) for i in sets}
+
+
+def test_links_of_a_large_family_are_whole():
+    rng = np.random.default_rng(2)
+    base = np.arange(100, dtype=np.uint64)
+    sets = [np.unique(np.where(rng.random(100) < rng.random() * 0.12, rng.integers(1000, 9000, 100), base))
+            .astype(np.uint64) for _ in range(150)]
+    bounds = np.concatenate(([0], np.cumsum([len(s) for s in sets])))
+
+    def groups(pairs):
+        least = list(range(len(sets)))
+        for _ in sets:
+            for a, b in pairs:
+                least[a] = least[b] = min(least[a], least[b])
+        return least
+
+    every = [(a, b) for a in range(150) for b in range(a)
+             if 100 * len(np.intersect1d(sets[a], sets[b])) >= 90 * len(np.union1d(sets[a], sets[b]))]
+    assert groups(near_duplicates.linked_pairs(np.concatenate(sets), bounds, 90)) == groups(every)
+
+
+def test_contamination(spark, docs, texts):
+    word = re.compile(r"[0-9a-z\u0080-\U0010ffff]+")
+    long_text = next(t for i, t in texts if i > 8 and len((t or "").split()) > 40)
+    items = [("a", " ".join(long_text.split()[5:30])), ("b", "ONE"), ("c", None), ("d", "--"), ("b2", "nowhere to be found")]
+    benchmark = spark.createDataFrame(items, "item_id string, text string")
+    got = {r.doc_id: (r.n_words, r.n_hit, r["items"]) for r in decontaminate.find_contamination(docs, benchmark).collect()}
+    for i, text in texts:
+        words = word.findall((text or "").lower())
+        hit, found = set(), set()
+        for item, phrase in items:
+            own = word.findall((phrase or "").lower())
+            size = min(10, len(own))
+            for j in range(len(words) - size + 1 if size else 0):
+                if any(words[j:j + size] == own[k:k + size] for k in range(len(own) - size + 1)):
+                    hit.update(range(j, j + size))
+                    found.add(item)
+        assert got[i] == (len(words), len(hit), sorted(found))
+
+
+def test_language_model_is_normalised_and_learns():
+    rng = np.random.default_rng(0)
+    counts = rng.integers(0, 3, (20, 20)).astype(float)
+    counts[np.arange(20), (np.arange(20) + 1) % 20] += 200
+    chances = language_model.train(counts, width=16)
+    assert np.allclose(np.exp(chances).sum(axis=1), 1)
+    alone = np.log(counts.sum(axis=0) / counts.sum())
+    assert (counts * chances).sum() > (counts * alone).sum() / 2
+
+
+def test_scores_of_all_texts(docs, texts):
+    training = F.col("doc_id") % 5 != 0
+    seen = Counter(w for i, t in texts if i % 5 for w in [*WORD.findall((t or "").lower()), "\n"])
+    total = sum(seen.values())
+    for row in language_model.score_documents(docs, training).collect():
+        tokens = [*WORD.findall((dict(texts)[row.doc_id] or "").lower()), "\n"]
+        base = sum(np.log10((seen[w] + 0.1) / (total + 0.1 * (len(seen) + 1))) for w in tokens)
+        assert (row.n_tokens, row.n_known, row.train_tokens) == (len(tokens), sum(w in seen for w in tokens), total)
+        assert row.base_score == pytest.approx(base) and row.score < 0
+
+
+def test_globs_match_like_a_plain_matcher():
+    globs = ["*", "a*b", "*.example.org/es/*", "?b*", "x" * 70 + "*y", "[*]lit*"]
+    urls = ["", "a", "ab", "azzb", "éb", "www.example.org/es/1", "example.org/es/", "x" * 71 + "zy", "*literal", "b" * 300]
+    found = url_rules.GlobAutomaton(globs).match(urls)
+    assert found.tolist() == [[fnmatch.fnmatchcase(u, g) for g in globs] for u in urls]
+
+
+def test_url_verdicts(spark):
+    rules = [url_rules.site_rule("org/", "allow"), url_rules.site_rule("example.org/es/", "block")]
+    urls = {"https://A.Example.ORG/es/1?q": ("a.example.org", "/es/1", "example.org/es/", "block"),
+            "http://example.org/ES/": ("example.org", "/ES/", "org/", "allow"), "http://notorg/": ("notorg", "/", None, "allow"),
+            "http://x.org": ("x.org", "", None, "allow"), "no scheme": ("", "", None, "allow"), None: ("", "", None, "allow")}
+    rows = url_rules.judge_urls(spark.createDataFrame([(u,) for u in urls], "url string"), rules).collect()
+    assert {r.url: (r.host, r.path, r.rule, r.verdict) for r in rows} == urls
+
+
+def test_pseudonyms_keep_format_and_links(spark):
+    # Made-up personal data.
+    values = ["+1 (212) 555-0147", "4539578763621486", "10.20.30.40", "1987-02-28", "jo.doe7@mail.example.com", "078-05-1120"]
+    plain = ["version 2.0.1 of 1234567890123456 and 2021-13-45", None, ""]
+    rows = [(i, f"Call {v}, or {v}.") for i, v in enumerate(values)] + [(9 + i, t) for i, t in enumerate(plain)]
+    out = {r.doc_id: r for r in pseudonyms.replace_personal_data(
+        spark.createDataFrame(rows, "doc_id long, text string"), "key").collect()}
+    for i, value in enumerate(values):
+        first, second = re.fullmatch(r"Call (.*), or (.*)\.", out[i].text).groups()
+        shape = lambda s: re.sub(r"[a-z]", "a", re.sub(r"\d", "9", s))
+        assert first == second != value and out[i].n_replaced == 2
+        assert shape(first) == shape(value) or value.count(".") == 3
+    assert [out[9 + i].text for i in range(3)] == plain
+
+
+def test_token_blocks_round_trip():
+    rng = np.random.default_rng(1)
+    ids = np.concatenate([rng.integers(0, 300, 1000), rng.integers(0, 70_000, 503), [2 ** 24 + 5]])
+    block = token_files.encode_block(np.array([3, 8, 9]), np.array([0, 1000, 504]), ids)
+    (keys, lengths, again), = token_files.decode_blocks(block + b"\n")
+    assert keys.tolist() == [3, 8, 9] and lengths.tolist() == [0, 1000, 504] and (again == ids).all()
+
+
+def test_mix_reaches_the_targets(spark):
+    # Made-up texts: one domain has a marker word.
+    rows = [(i, "plain words here " * 5 + ("awful" if i % 4 == 0 else "fine")) for i in range(200)] + [(200, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = docs.select("doc_id", F.when(F.col("doc_id") % 4 == 0, "bad").otherwise("good").alias("domain")).where("doc_id < 100")
+    mixed = mixing.mix_to_targets(docs, labels, {"good": 0.9, "bad": 0.1}).collect()
+    expected = [sum(r.rate * r.n_tokens * r.membership[k] / 1000 for r in mixed) for k in range(2)]
+    assert expected[1] / sum(expected) == pytest.approx(0.1, abs=0.01)
+    assert all(r.rate >= 0 for r in mixed)
+
+
+def test_archives_of_both_versions(spark, scratch):
+    # Made-up captures; the second and third have equal payloads.
+    page = b"HTTP/1.1 200 OK\r\nContent-Length: 5\r\n\r\nhello"
+    about = {1: b"1 0 x\nfields\n", 2: b"2 0 x\nfields\n"}
+    files = {1: [(b"http://a/ 1.2.3.4 20010203040506 text/html %d\n", page)],
+             2: [(b"http://b/ 1.2.3.4 20020203040506 text/html 200 - - 0 f %d\n", page),
+                 (b"http://c/ 1.2.3.4 20030203040506 text/plain 200 - - 0 f %d\n", b"\n\xff\n")]}
+    import os
+    os.makedirs(f"{scratch}/arc")
+    for version, records in files.items():
+        head = b"filedesc://x 0.0.0.0 20000101000000 text/plain " + (b"200 - - 0 f " if version == 2 else b"")
+        data = head + b"%d\n" % len(about[version]) + about[version]
+        data += b"".join(b"\n" + line % len(block) + block for line, block in records)
+        with open(f"{scratch}/arc/{version}.arc", "wb") as file:
+            file.write(data)
+    archives.convert_arc(spark, f"{scratch}/arc", f"{scratch}/warc")
+    rows = {r.url: r for r in archives.read_warc(spark, f"{scratch}/warc").collect()}
+    assert {u: r.record_type for u, r in rows.items()} == {"http://a/": "revisit", "http://b/": "response", "http://c/": "resource"}
+    assert rows["http://a/"].refers_to == rows["http://b/"].record_id and rows["http://a/"].payload_bytes == 5
+    assert bytes(rows["http://b/"].payload) == b"hello" and bytes(rows["http://c/"].payload) == b"\n\xff\n"
+    assert rows["http://a/"].captured == "2001-02-03T04:05:06Z"
+    with pytest.raises(ValueError, match="cut short"):
+        list(archives.arc_records(b"http://a/ 1.2.3.4 20010203040506 text/html 99\nshort"))
