@@ -103,7 +103,7 @@ def _rate(steps: Sequence[Sequence[float]]) -> Column:
 
 def mix_to_targets(docs: DataFrame, labels: DataFrame, targets: Mapping[str, float], key: str = "doc_id",
                    text: str = "text", domain: str = "domain", total: float | None = None) -> DataFrame:
-    """Add ``n_tokens``, ``membership`` and ``rate`` to each document.
+    """``key``, ``n_tokens``, ``membership`` and ``rate`` of each document.
 
     ``targets`` names the domains and their weights. ``membership`` holds the
     document's probability of each, in thousandths and in that order, and
@@ -115,13 +115,12 @@ def mix_to_targets(docs: DataFrame, labels: DataFrame, targets: Mapping[str, flo
     Rates start at one and change by the gradient over the documents' tokens,
     so equal memberships get equal rates: the search runs over the distinct
     memberships, whose number is bounded. A null text has no tokens. Without
-    any labels all domains are equally likely. Existing columns of the new
-    names are replaced.
+    any labels all domains are equally likely.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     domains = list(targets)
     start, markers = fit_markers(docs, labels, domains, key, text, domain)
-    members = memberships(docs.drop("n_tokens", "membership", "rate"), start, markers, text)
+    members = memberships(docs.select(key, text), start, markers, text).drop(text).checkpoint()
     profiles = members.groupBy("membership").agg(F.sum("n_tokens").alias("tokens")).coalesce(8).checkpoint()
 
     size = range(len(domains))
