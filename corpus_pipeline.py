@@ -41,7 +41,8 @@ def keep_wanted_domains(spark: SparkSession, docs: DataFrame, folder: str) -> Da
     """Documents that the target mix of domains draws; toxic text has no place in it."""
     labels = TableSet(spark, folder)["labels"].select(
         "doc_id", F.when(F.col("toxic") == 1, "toxic").otherwise("clean").alias("domain"))
-    return mixing.mix_to_targets(docs, labels, TARGETS).where(f"rate >= {MIN_RATE}").select(*docs.columns)
+    mixed = mixing.mix_to_targets(docs, labels, TARGETS)
+    return docs.join(mixed.where(F.col("rate") < MIN_RATE).select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
