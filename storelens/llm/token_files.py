@@ -35,7 +35,7 @@ from storelens.session import ensure_checkpoint_dir
 HEADER = struct.Struct("<4sIQIQ")
 MAGIC = b"TIDB"
 BLOCK_TOKENS = 1 << 19
-CACHED_WORDS = 600_000
+CACHED_WORDS = 1_200_000
 ENCODED_TEXTS = 256  # texts whose new words are encoded together
 
 # For each control byte, the lengths of its four values.
