@@ -1,7 +1,7 @@
 """URL filters: all wildcard rules matched at once by a bit-parallel automaton.
 
 Every rule is a glob over the canonical URL: ``*`` stands for any run of
-characters, ``?`` for one character. The rules lie side by side in one long bit
+characters, ``^`` for any run without a slash, ``?`` for one character. The rules lie side by side in one long bit
 mask of 64-bit words, one bit for each character position of each rule. Reading
 one character of every URL shifts and masks these words once, so the cost
 depends on the URLs' length and the number of mask words, not on the number of
@@ -35,8 +35,8 @@ def site_rule(site: str, verdict: str) -> UrlRule:
 
     Longer rules rank above shorter ones, and all of them above patterns.
     """
-    literal = "".join(f"[{c}]" if c in "*?[" else c for c in site)
-    return UrlRule(site, verdict, (f"{literal}*", f"*.{literal}*"), 1_000_000 + len(site))
+    literal = "".join(f"[{c}]" if c in "*^?[" else c for c in site)
+    return UrlRule(site, verdict, (f"{literal}*", f"^.{literal}*"), 1_000_000 + len(site))
 
 
 class GlobAutomaton:
@@ -47,30 +47,31 @@ class GlobAutomaton:
     """
 
     def __init__(self, globs: Sequence[str]):
-        items: list[tuple[str | None, bool]] = []  # (character or None for any, repeats here)
+        items: list[tuple[str | None, str]] = []  # (character or None for any, wildcard run after it)
         self.starts, self.accepts = [], []
         for glob in globs:
             self.starts.append(len(items))
-            items.append((None, False))  # the state before any character
+            items.append((None, ""))  # the state before any character
             i = 0
             while i < len(glob):
-                if glob[i] == "*":
-                    items[-1] = (items[-1][0], True)
+                if glob[i] in "*^":
+                    items[-1] = (items[-1][0], "*" if "*" in (glob[i], items[-1][1]) else "^")
                 elif glob[i] == "[" and glob[i + 2:i + 3] == "]":
-                    items.append((glob[i + 1], False))
+                    items.append((glob[i + 1], ""))
                     i += 2
                 else:
-                    items.append((None if glob[i] == "?" else glob[i], False))
+                    items.append((None if glob[i] == "?" else glob[i], ""))
                 i += 1
             self.accepts.append(len(items) - 1)
         self.words = -(-len(items) // 64)
-        characters = sorted({c for c, _ in items if c is not None})
+        characters = sorted({"/"} | {c for c, _ in items if c is not None})
         self.alphabet = np.array([ord(c) for c in characters], dtype=np.uint32)
         first = set(self.starts)
         # Row 0 holds for characters that no glob names.
         self.fits = np.stack([self._pack(j for j, (c, _) in enumerate(items) if j not in first and c in (None, x))
                               for x in [None, *characters]])
-        self.repeats = self._pack(j for j, (_, again) in enumerate(items) if again)
+        self.repeats = np.stack([self._pack(j for j, (_, run) in enumerate(items) if run == "*" or run == "^" and x != "/")
+                                 for x in [None, *characters]])
         self.initial = self._pack(self.starts)
 
     def _pack(self, positions: Iterable[int]) -> np.ndarray:
@@ -86,8 +87,8 @@ class GlobAutomaton:
         order = np.argsort(-lengths, kind="stable")
         ends = np.cumsum(lengths)
         flat = np.concatenate(coded) if len(coded) else np.zeros(0, dtype=np.uint32)
-        at = np.minimum(np.searchsorted(self.alphabet, flat), max(0, len(self.alphabet) - 1))
-        symbols = np.where(self.alphabet[at] == flat, at + 1, 0) if len(self.alphabet) else np.zeros(len(flat), int)
+        at = np.minimum(np.searchsorted(self.alphabet, flat), len(self.alphabet) - 1)
+        symbols = np.where(self.alphabet[at] == flat, at + 1, 0)
         state = np.tile(self.initial, (len(texts), 1))
         begins = (ends - lengths)[order]
         sizes = -lengths[order]
@@ -96,7 +97,8 @@ class GlobAutomaton:
             now = state[:live]
             moved = now << np.uint64(1)
             moved[:, 1:] |= now[:, :-1] >> np.uint64(63)
-            state[:live] = (moved & self.fits[symbols[begins[:live] + i]]) | (now & self.repeats)
+            read = symbols[begins[:live] + i]
+            state[:live] = (moved & self.fits[read]) | (now & self.repeats[read])
         found = np.empty((len(texts), len(self.accepts)), dtype=bool)
         for g, j in enumerate(self.accepts):
             found[order, g] = (state[:, j // 64] >> np.uint64(j % 64)) & np.uint64(1) != 0

@@ -175,7 +175,8 @@ def test_url_verdicts(spark):
     rules = [url_rules.site_rule("org/", "allow"), url_rules.site_rule("example.org/es/", "block")]
     urls = {"https://A.Example.ORG/es/1?q": ("a.example.org", "/es/1", "example.org/es/", "block"),
             "http://example.org/ES/": ("example.org", "/ES/", "org/", "allow"), "http://notorg/": ("notorg", "/", None, "allow"),
-            "http://x.org": ("x.org", "", None, "allow"), "no scheme": ("", "", None, "allow"), None: ("", "", None, "allow")}
+            "http://x.org": ("x.org", "", None, "allow"),
+            "http://x.com/a.example.org/es/": ("x.com", "/a.example.org/es/", None, "allow"), "no scheme": ("", "", None, "allow"), None: ("", "", None, "allow")}
     rows = url_rules.judge_urls(spark.createDataFrame([(u,) for u in urls], "url string"), rules).collect()
     assert {r.url: (r.host, r.path, r.rule, r.verdict) for r in rows} == urls
 
