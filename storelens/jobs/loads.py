@@ -8,11 +8,13 @@ table read back from what was written.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.operators.ranking import row_numbers
-from storelens.plans import quality
+from storelens.plans import companies, quality
 from storelens.plans.web import kpis
 from storelens.session import run_folder
 from storelens.sources import retail, web_load
@@ -77,8 +79,8 @@ def sessions_upsert_merge(spark: SparkSession, base_dir: str, target: str | None
     """Build the clean session table from the first half of the feed, then merge the whole feed.
 
     The first half is the first n/2 rows by (created_at, session id), numbered
-    without a single-partition window. The merge runs twice to show that a
-    re-sent batch changes nothing. Returns the merged table.
+    without a single-partition window. Merging a batch again changes nothing.
+    Returns the merged table.
     """
     target = target or run_folder(spark, "sessions_upsert_merge")
     raw = TableSet(spark, base_dir)["website_sessions"]
@@ -87,9 +89,14 @@ def sessions_upsert_merge(spark: SparkSession, base_dir: str, target: str | None
     numbered = row_numbers(raw, [F.asc("created_at"), F.asc(key)], "_row")
     first_half = numbered.where(F.col("_row") <= half).drop("_row")
     web_load.write_bucketed(first_half, target, key, buckets, dedup=True)
-    for _ in range(2):
-        web_load.merge_into(target, raw, key, buckets)
-    return spark.read.parquet(target).select(*raw.columns)
+    web_load.merge_into(target, raw, key)
+    return web_load.read_bucketed(spark, target).select(*raw.columns)
+
+
+def company_table_inserts(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Declare the company table and fill it by successive inserts; the table supplies the keys."""
+    target = target or run_folder(spark, "company_table")
+    return companies.fill_company_table(TableSet(spark, base_dir)["companies"], f"companies_{uuid.uuid4().hex}", target)
 
 
 def web_constraint_check(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -170,3 +170,11 @@ def survey_slice(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def company_surrogate_key(spark: SparkSession, base_dir: str) -> DataFrame:
     return companies.company_surrogate_key(TableSet(spark, base_dir)["companies"])
+
+
+def survey_group_trends(spark: SparkSession, base_dir: str) -> DataFrame:
+    return survey.survey_group_trends(survey_wide_table(spark, base_dir))
+
+
+def retail_product_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    return retail.retail_product_pairs(TableSet(spark, base_dir)["retail_lines"])

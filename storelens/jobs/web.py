@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storelens.plans.web import (attribution, channels, kpis, pages, products, refunds, seasonality, traffic,
+from storelens.plans.web import (attribution, channels, journeys, kpis, pages, products, refunds, seasonality, traffic,
                                  visitors)
 from storelens.sources.catalog import WebTables
 
@@ -201,3 +201,17 @@ def weekly_visitor_sketches(spark: SparkSession, base_dir: str) -> DataFrame:
 def product_refund_lag(spark: SparkSession, base_dir: str) -> DataFrame:
     t = WebTables(spark, base_dir)
     return refunds.product_refund_lag(t.items, t.refunds)
+
+
+def campaign_funnels(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = WebTables(spark, base_dir)
+    return journeys.campaign_funnels(t.sessions, t.pageviews)
+
+
+def page_transitions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return journeys.page_transitions(WebTables(spark, base_dir).pageviews)
+
+
+def visitor_cohort_value(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = WebTables(spark, base_dir)
+    return visitors.visitor_cohort_value(t.sessions, t.orders)

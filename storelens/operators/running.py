@@ -56,3 +56,28 @@ def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[str | Col
         *[F.col(c) for c in df.columns],
         *[(F.col(f"_local_{v}") + F.col(f"_offset_{v}")).alias(f"{prefix}{v}") for v in values])
     return out
+
+
+def following_values(df: DataFrame, keys: Sequence[str], order: str, value: str, name: str) -> DataFrame:
+    """One row per (``keys``, ``order``), with ``value`` of the key's next row added as ``name``; NULL after the last.
+
+    Rows with equal ``keys`` and ``order`` must be copies; one of them stays.
+    As in :func:`running_totals`, slices hold a range of the rows, so that a
+    hot key spans many. The last row of a slice takes its value from the first
+    row of the next one: one row per slice is broadcast.
+    """
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    place = [*keys, order]
+    staged = (df.repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), *place)
+              .dropDuplicates(place).withColumn(SLICE, F.spark_partition_id()).checkpoint(eager=True))
+    firsts = staged.groupBy(SLICE).agg(F.min_by(F.struct(*keys, value), F.struct(*place)).alias("_first"))
+    after = firsts.select(F.col(SLICE).alias("_slice_before"), F.lead("_first").over(Window.orderBy(SLICE)).alias("_after"))
+    in_slice = F.lead(value).over(Window.partitionBy(SLICE, *keys).orderBy(order))
+    same_key = F.lit(True)
+    for k in keys:
+        same_key = same_key & F.col(k).eqNullSafe(F.col(f"_after.{k}"))
+    joined = (staged.withColumn("_in_slice", in_slice)
+              .join(F.broadcast(after), F.col(SLICE) == F.col("_slice_before"), "left"))
+    return joined.select(*df.columns, F.coalesce(
+        "_in_slice", F.when(F.col("_after").isNotNull() & same_key, F.col(f"_after.{value}"))).alias(name))

@@ -29,6 +29,11 @@ def paid_search(source: str = "gsearch", campaign: str = "nonbrand") -> Column:
     return (F.col("utm_source") == source) & (F.col("utm_campaign") == campaign)
 
 
+def studied_traffic(where: Column | None) -> Column:
+    """The traffic that a study is about: ``where``, by default nonbrand paid search."""
+    return paid_search() if where is None else where
+
+
 def distinct_sessions(sessions: DataFrame) -> DataFrame:
     """One row per session id (repeated rows are identical copies)."""
     return sessions.dropDuplicates([SESSION])

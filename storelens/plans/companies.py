@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from storelens.functions.metrics import round_half_up
 from storelens.operators.ranking import row_numbers
+from storelens.sources.tables import create_typed_table, insert_with_new_keys
 
 
 def industry_headcount(companies: DataFrame) -> DataFrame:
@@ -105,3 +106,23 @@ COMPANY_SURROGATE_KEY_SQL = """
 SELECT row_number() OVER (ORDER BY company_name, company_id) AS row_key, company_id, company_name
 FROM companies
 """
+
+
+def fill_company_table(companies: DataFrame, table: str, path: str) -> DataFrame:
+    """Declare the company table and fill it by two inserts that omit its key.
+
+    Companies with healthcare come first, all others second. The table numbers
+    each insert by name, on from the keys it has; equal names keep their order.
+    """
+    create_typed_table(companies.sparkSession, "companies", path, table=table)
+    cared = F.col("healthcare_benefits").eqNullSafe(1)
+    for batch in (companies.where(cared), companies.where(~cared)):
+        insert_with_new_keys(table, batch, "company_id", ["company_name", "company_id"])
+    return companies.sparkSession.table(table)
+
+
+COMPANY_TABLE_INSERTS_SQL = """
+SELECT * REPLACE (row_number() OVER (ORDER BY healthcare_benefits IS DISTINCT FROM 1, company_name, company_id)
+                  AS company_id)
+FROM companies
+"""

@@ -7,7 +7,7 @@ every line of a month, as each report states.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.functions.metrics import ratio
@@ -198,3 +198,41 @@ SELECT order_id, product, TRY_CAST(quantity_ordered AS INTEGER) AS quantity,
        purchase_address AS location, sales_month
 FROM retail_lines WHERE length(order_id) = 6
 """
+
+
+def retail_product_pairs(lines: DataFrame) -> DataFrame:
+    """Pairs of products that orders hold together, with their lift over chance.
+
+    ``lines`` are the text lines of all months; those without a six-character
+    order id or a product are left out. An order's products are gathered as a
+    set, which the number of products bounds, however many lines it has.
+    """
+    valid = lines.where((F.length("order_id") == 6) & (F.col("product") != ""))
+    baskets = valid.groupBy("order_id").agg(F.array_sort(F.collect_set("product")).alias("products"))
+    # Each product is also paired with itself, which counts its orders.
+    partners = F.transform("products", lambda a, i: F.transform(
+        F.slice("products", i + 1, F.size("products")), lambda b: F.struct(a.alias("product_a"), b.alias("product_b"))))
+    pairs = (baskets.select(F.inline(F.flatten(partners)))
+             .groupBy("product_a", "product_b").agg(F.count("*").alias("orders")))
+    alone = F.when(F.col("product_a") == F.col("product_b"), F.col("orders"))
+    total = valid.select(F.count_distinct("order_id").cast("double")).scalar()
+    return (
+        pairs.withColumn("_a", F.max(alone).over(Window.partitionBy("product_a")))
+        .withColumn("_b", F.max(alone).over(Window.partitionBy("product_b")))
+        .where("product_a <> product_b")
+        .select("product_a", "product_b", "orders",
+                (F.col("orders") * total / (F.col("_a").cast("double") * F.col("_b"))).alias("lift"))
+    )
+
+
+RETAIL_PRODUCT_PAIRS_SQL = """
+WITH v AS (SELECT DISTINCT order_id, product FROM retail_lines WHERE length(order_id) = 6 AND product <> ''),
+n AS (SELECT product, COUNT(*) AS n FROM v GROUP BY product),
+p AS (
+  SELECT a.product AS product_a, b.product AS product_b, COUNT(*) AS orders
+  FROM v a JOIN v b ON a.order_id = b.order_id AND a.product < b.product GROUP BY ALL
+)
+SELECT product_a, product_b, orders,
+       orders * (SELECT COUNT(DISTINCT order_id) FROM v)::DOUBLE / (a.n::DOUBLE * b.n) AS lift
+FROM p JOIN n a ON a.product = product_a JOIN n b ON b.product = product_b
+"""

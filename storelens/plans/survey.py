@@ -15,10 +15,12 @@ value discovery pass over the data).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storelens.functions.text import to_date_multi
+from storelens.session import ensure_checkpoint_dir
+from storelens.sources.tables import DECLARED, create_typed_table, insert_from
 
 # Subgroup labels of the survey file and the dimension value each one maps to.
 AGE_GROUPS = {
@@ -230,6 +232,58 @@ def survey_publish(wide: DataFrame, target: str) -> None:
     wide.write.mode("errorifexists").parquet(target)
 
 
+def survey_group_trends(wide: DataFrame) -> DataFrame:
+    """Each demographic cell of the wide table against the national one and its own previous survey.
+
+    The previous survey is the latest earlier one in which the cell has a
+    value. Rows without a start date and empty cells are left out.
+    """
+    keys = ["survey_start_date", "indicator"]
+    groups = [name for name, _, _ in WIDE_CELLS if name != "national_avg"]
+    cells = (wide.where(F.col("survey_start_date").isNotNull())
+             .unpivot([*keys, "national_avg"], groups, "demographic", "percentage")
+             .where(F.col("percentage").isNotNull()))
+    before = F.lag("percentage").over(Window.partitionBy("indicator", "demographic").orderBy("survey_start_date"))
+    return cells.select(*keys, "demographic", "percentage",
+                        F.round(F.col("percentage") - F.col("national_avg"), 2).alias("gap_to_national"),
+                        F.round(F.col("percentage") - before, 2).alias("change"))
+
+
+MALFORMED = "malformed_record"
+
+
+def load_survey_file(spark: SparkSession, path: str, table: str, target: str) -> DataFrame:
+    """Load delivered survey files into a new declared table and keep malformed records visible.
+
+    ``path`` is a CSV file, or a folder of them, each with a header line. Quoted
+    fields may hold commas and line breaks, so each file is read by one task:
+    deliver large surveys as several files. A record is malformed if it has
+    more or fewer fields than the table or a cell that isn't of its column's
+    type. Measures are rounded half up to the declared scale, and thousands
+    separators in them are allowed; empty cells become NULL.
+
+    Well-formed records go into the catalog table ``table``, stored below
+    ``target``, and the text of malformed ones to ``<target>/quarantine``;
+    ``<target>/report`` counts records read, loaded and malformed. Returns a
+    row for every record, with the text of malformed ones in
+    ``malformed_record`` and their other columns NULL.
+    """
+    create_typed_table(spark, "survey_measures", f"{target}/table", table=table)
+    ensure_checkpoint_dir(spark)
+    # Parsed once and whole: a query that reads few columns would check only those.
+    records = (spark.read.schema(f"{DECLARED['survey_measures']}, {MALFORMED} STRING")
+               .option("header", True).option("multiLine", True).option("lineSep", "\n")
+               .option("quote", '"').option("escape", '"')
+               .option("columnNameOfCorruptRecord", MALFORMED)
+               .csv(path).checkpoint())
+    insert_from(table, records.where(F.col(MALFORMED).isNull()).drop(MALFORMED))
+    records.where(F.col(MALFORMED).isNotNull()).select(MALFORMED).write.parquet(f"{target}/quarantine")
+    loaded, malformed = spark.table(table), spark.read.parquet(f"{target}/quarantine")
+    spark.createDataFrame([(records.count(), loaded.count(), malformed.count())],
+                          "read_records long, loaded_records long, malformed_records long").write.parquet(f"{target}/report")
+    return loaded.withColumn(MALFORMED, F.lit(None).cast("string")).unionByName(malformed, allowMissingColumns=True)
+
+
 SURVEY_SUBGROUPS_SQL = """
 SELECT DISTINCT subgroup FROM survey_measures WHERE group_name <> 'By State'
 """
@@ -291,3 +345,16 @@ SELECT start_date AS survey_start_date, indicator,
 FROM l
 GROUP BY 1, 2
 """
+
+_GROUP_CELLS_SQL = ", ".join(f'"{name}"' for name, _, _ in WIDE_CELLS if name != "national_avg")
+
+SURVEY_GROUP_TRENDS_SQL = f"""
+WITH w AS ({SURVEY_WIDE_TABLE_SQL}),
+c AS (UNPIVOT (SELECT * FROM w WHERE survey_start_date IS NOT NULL) ON {_GROUP_CELLS_SQL}
+      INTO NAME demographic VALUE percentage)
+SELECT survey_start_date, indicator, demographic, percentage,
+       ROUND(percentage - national_avg, 2) AS gap_to_national,
+       ROUND(percentage - LAG(percentage) OVER (PARTITION BY indicator, demographic ORDER BY survey_start_date), 2)
+         AS change
+FROM c
+"""

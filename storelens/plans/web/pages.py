@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storelens.functions.dates import before, between_days, strictly_between_days, week_sunday
 from storelens.functions.metrics import ratio
 from storelens.operators.joins import prune_to_keys
 from storelens.operators.web import (
-    PAGEVIEW, SESSION, URL, first_view_id, order_totals, paid_search, session_landing, step_flags,
+    PAGEVIEW, SESSION, URL, first_view_id, order_totals, session_landing, step_flags, studied_traffic,
 )
 
 
@@ -118,16 +118,18 @@ GROUP BY u.pageview_url
 
 
 def landing_page_test(sessions: DataFrame, pageviews: DataFrame, control: str = "/home",
-                      variant: str = "/lander-1", end: str = "2012-07-28") -> DataFrame:
-    """Bounce rates of two landing pages for paid sessions during the test.
+                      variant: str = "/lander-1", end: str = "2012-07-28",
+                      where: Column | None = None) -> DataFrame:
+    """Bounce rates of two landing pages for paid sessions, or those of ``where``, during the test.
 
     The test starts after the variant's first view: eligible views have a
     higher id than it (the first view itself is out) and precede ``end``.
     """
-    start_id = first_view_id(pageviews, variant)
-    paid = sessions.where(paid_search()).select(SESSION).distinct()
+    eligible = (F.col(PAGEVIEW) > first_view_id(pageviews, variant)) & before("created_at", end)
+    # Sessions of the test's time are few, however long the shop's history is.
+    tested = pageviews.where(eligible).select(SESSION).distinct()
+    paid = sessions.where(studied_traffic(where)).select(SESSION).join(tested, SESSION, "left_semi").distinct()
     views = prune_to_keys(pageviews, paid, [SESSION])
-    eligible = (F.col(PAGEVIEW) > start_id) & before("created_at", end)
     landing = session_landing(views, eligible=eligible).join(paid, SESSION, "left_semi")
     return (
         landing.where(F.col("landing_page").isin(control, variant))
@@ -167,8 +169,9 @@ GROUP BY l.landing_page
 
 def landing_page_trend(sessions: DataFrame, pageviews: DataFrame,
                        pages: Sequence[str] = ("/home", "/lander-1"),
-                       after_day: str = "2012-06-01", before_day: str = "2012-08-31") -> DataFrame:
-    """Weekly bounce rate and landing split of paid sessions.
+                       after_day: str = "2012-06-01", before_day: str = "2012-08-31",
+                       where: Column | None = None) -> DataFrame:
+    """Weekly bounce rate and landing split of paid sessions, or those of ``where``.
 
     The landing is the first view among ``pages``. A session counts in every
     Sunday-first week in which it has a view, labelled by the earliest view
@@ -177,7 +180,7 @@ def landing_page_trend(sessions: DataFrame, pageviews: DataFrame,
     results, one row per session, are then restricted to those sessions, so
     raw pageviews are never shuffled for the restriction.
     """
-    scoped = (sessions.where(paid_search() & strictly_between_days("created_at", after_day, before_day))
+    scoped = (sessions.where(studied_traffic(where) & strictly_between_days("created_at", after_day, before_day))
               .select(SESSION).distinct())
     views = prune_to_keys(pageviews, scoped, [SESSION])
     landing = (session_landing(views, eligible=F.col(URL).isin(list(pages)))
@@ -248,15 +251,15 @@ FUNNEL_RATES = ["lander_click_rt", "products_click_rt", "product_page_click_rt",
 
 def conversion_funnel(sessions: DataFrame, pageviews: DataFrame, first: str = "2012-08-05",
                       last: str = "2012-09-05", steps: dict[str, str] | None = None,
-                      rate_names: Sequence[str] = FUNNEL_RATES) -> DataFrame:
-    """Click-through rate of each step over the one before it (one row).
+                      rate_names: Sequence[str] = FUNNEL_RATES, where: Column | None = None) -> DataFrame:
+    """Click-through rate of each step over the one before it, for paid sessions or those of ``where`` (one row).
 
     A step's sessions are those with any view of its URL in the date scope;
     the order of the views and earlier steps are not required, so rates above
     1 are possible.
     """
     steps = steps or FUNNEL_STEPS
-    scoped = sessions.where(paid_search() & between_days("created_at", first, last)).select(SESSION).distinct()
+    scoped = sessions.where(studied_traffic(where) & between_days("created_at", first, last)).select(SESSION).distinct()
     views = prune_to_keys(pageviews.where(between_days("created_at", first, last)), scoped, [SESSION])
     flags = step_flags(views, steps).join(scoped, SESSION, "left_semi")
     names = list(steps)
@@ -308,7 +311,7 @@ def billing_page_test(pageviews: DataFrame, orders: DataFrame, control: str = "/
         .select(F.col(URL).alias("billing_version_seen"), SESSION)
         .distinct()
     )
-    per_session = order_totals(orders).select(SESSION, "orders")
+    per_session = order_totals(prune_to_keys(orders, seen, [SESSION])).select(SESSION, "orders")
     return (
         seen.join(per_session, SESSION, "left")
         .groupBy("billing_version_seen")

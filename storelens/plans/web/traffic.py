@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storelens.functions.dates import before, between_days, week_group
 from storelens.functions.metrics import ratio
-from storelens.operators.web import SESSION, distinct_sessions, paid_search, session_orders
+from storelens.operators.web import SESSION, distinct_sessions, session_orders, studied_traffic
 
 
 def traffic_sources(sessions: DataFrame, end: str = "2012-04-12") -> DataFrame:
@@ -31,9 +31,14 @@ ORDER BY sessions DESC
 """
 
 
-def session_conversion(sessions: DataFrame, orders: DataFrame, end: str = "2012-04-14") -> DataFrame:
-    """Paid sessions before ``end``, their orders and the conversion rate (one row)."""
-    so = session_orders(sessions.where(paid_search() & before("created_at", end)), orders)
+def session_conversion(sessions: DataFrame, orders: DataFrame, end: str = "2012-04-14",
+                       where: Column | None = None) -> DataFrame:
+    """Paid sessions before ``end``, their orders and the conversion rate (one row).
+
+    Here and below, ``where`` studies other traffic than nonbrand paid search,
+    for example ``paid_search("bsearch")``.
+    """
+    so = session_orders(sessions.where(studied_traffic(where) & before("created_at", end)), orders)
     return so.agg(
         F.count(SESSION).alias("sessions"),
         F.sum("orders").cast("bigint").alias("orders"),
@@ -59,10 +64,10 @@ FROM s LEFT JOIN o ON o.website_session_id = s.website_session_id
 """
 
 
-def weekly_sessions(sessions: DataFrame, end: str = "2012-05-10") -> DataFrame:
+def weekly_sessions(sessions: DataFrame, end: str = "2012-05-10", where: Column | None = None) -> DataFrame:
     """Paid sessions per Sunday-first week split at New Year, labelled by the first date seen."""
     return (
-        sessions.where(paid_search() & before("created_at", end))
+        sessions.where(studied_traffic(where) & before("created_at", end))
         .groupBy(*week_group("created_at", split_year=True))
         .agg(F.min(F.to_date("created_at")).alias("week_start_date"),
              F.count_distinct(SESSION).alias("sessions"))
@@ -79,9 +84,10 @@ GROUP BY year(created_at), strftime(created_at, '%U')
 """
 
 
-def conversion_by_device(sessions: DataFrame, orders: DataFrame, end: str = "2012-05-11") -> DataFrame:
+def conversion_by_device(sessions: DataFrame, orders: DataFrame, end: str = "2012-05-11",
+                         where: Column | None = None) -> DataFrame:
     """Paid sessions, orders and conversion per device type before ``end``."""
-    so = session_orders(sessions.where(paid_search() & before("created_at", end)), orders)
+    so = session_orders(sessions.where(studied_traffic(where) & before("created_at", end)), orders)
     return (
         so.groupBy("device_type")
         .agg(F.count(SESSION).alias("sessions"), F.sum("orders").cast("bigint").alias("orders"))
@@ -100,9 +106,9 @@ GROUP BY s.device_type
 
 
 def weekly_device_sessions(sessions: DataFrame, first: str = "2012-04-15",
-                           last: str = "2012-06-09") -> DataFrame:
+                           last: str = "2012-06-09", where: Column | None = None) -> DataFrame:
     """Paid desktop and mobile sessions per week (split at New Year)."""
-    s = distinct_sessions(sessions.where(paid_search() & between_days("created_at", first, last)))
+    s = distinct_sessions(sessions.where(studied_traffic(where) & between_days("created_at", first, last)))
     return (
         s.groupBy(*week_group("created_at", split_year=True))
         .agg(F.min(F.to_date("created_at")).alias("week_start_date"),

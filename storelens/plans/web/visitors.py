@@ -2,57 +2,42 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.functions.dates import between_days
 from storelens.functions.metrics import ratio
-from storelens.operators.joins import join_split_hot_keys
-from storelens.operators.web import SESSION, distinct_sessions, session_orders
+from storelens.operators.running import running_totals
+from storelens.operators.web import SESSION, distinct_sessions, order_totals, session_orders
 
 
-def first_and_repeats(sessions: DataFrame, first: str, last: str) -> tuple[DataFrame, DataFrame]:
-    """Per user in scope: the first session, and the later repeat sessions joined to it.
+def returning_visitors(sessions: DataFrame, first: str, last: str) -> DataFrame:
+    """One row per user first seen in scope: ``first_at``, ``repeats`` and ``second_at``.
 
     A user's first session is their lowest-id session flagged as new; repeats
-    are sessions flagged as repeats with a higher id. Returns
-    ``(firsts, repeats)``: ``firsts`` has one row per user (user_id,
-    first_id, first_at); ``repeats`` one row per (user, repeat session) with
-    the first session's columns.
-
-    The repeats join the firsts on ``user_id``. The per-user aggregate also
-    counts each visitor's repeat rows, so visitors holding a large share of
-    them are split off and joined by broadcast: no single task receives a hot
-    visitor's rows, and no extra pass over the sessions is needed to find them.
+    are sessions flagged as repeats with a higher id. Whether a new session
+    came before follows from a running count per user, which spreads a hot
+    visitor's sessions over many tasks.
     """
-    s = distinct_sessions(sessions.where(F.col("user_id").isNotNull()
-                                         & between_days("created_at", first, last)))
-    new = F.col("is_repeat_session") == 0
-    per_user = (
-        s.groupBy("user_id")
-        .agg(F.min(F.when(new, F.col(SESSION))).alias("first_id"),
-             F.min_by("created_at", F.when(new, F.col(SESSION))).alias("first_at"),
-             F.count_if(F.col("is_repeat_session") == 1).alias("_repeat_rows"))
-        .where(F.col("first_id").isNotNull())
+    s = distinct_sessions(sessions.where(F.col("user_id").isNotNull() & between_days("created_at", first, last)))
+    new = (F.col("is_repeat_session") == 0).cast("int")
+    seen = running_totals(s.select("user_id", SESSION, "created_at", "is_repeat_session", new.alias("new")),
+                          ["user_id"], [SESSION], ["new"])
+    repeat = (F.col("is_repeat_session") == 1) & (F.col("running_new") >= 1)
+    return (
+        seen.groupBy("user_id")
+        .agg(F.min_by("created_at", F.when(F.col("new") == 1, F.col(SESSION))).alias("first_at"),
+             F.count_if(repeat).alias("repeats"),
+             F.min_by("created_at", F.when(repeat, F.col(SESSION))).alias("second_at"))
+        .where(F.col("first_at").isNotNull())
     )
-    later = (s.where(F.col("is_repeat_session") == 1)
-             .select("user_id", F.col(SESSION).alias("repeat_id"), F.col("created_at").alias("repeat_at")))
-    repeats = (join_split_hot_keys(later, per_user, "user_id", "_repeat_rows")
-               .where(F.col("repeat_id") > F.col("first_id"))
-               .drop("_repeat_rows"))
-    return per_user.drop("_repeat_rows"), repeats
 
 
 def repeat_visit_distribution(sessions: DataFrame, first: str = "2014-01-01",
                               last: str = "2014-11-01") -> DataFrame:
     """Users first seen in scope, by how many times they came back in scope (0 included)."""
-    firsts, repeats = first_and_repeats(sessions, first, last)
-    counts = repeats.groupBy("user_id").agg(F.count("*").alias("n"))
-    return (
-        firsts.join(counts, "user_id", "left")
-        .groupBy(F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("repeat_sessions"))
-        .agg(F.count("*").alias("users"))
-    )
+    return (returning_visitors(sessions, first, last)
+            .groupBy(F.col("repeats").alias("repeat_sessions")).agg(F.count("*").alias("users")))
 
 
 _USERS_CTE = """
@@ -75,10 +60,8 @@ SELECT n AS repeat_sessions, COUNT(*) AS users FROM c GROUP BY n
 
 def time_to_repeat(sessions: DataFrame, first: str = "2014-01-01", last: str = "2014-11-03") -> DataFrame:
     """Calendar days from a user's first session to their earliest repeat (one row)."""
-    _, repeats = first_and_repeats(sessions, first, last)
-    per_user = repeats.groupBy("user_id").agg(
-        F.datediff(F.to_date(F.min_by("repeat_at", F.col("repeat_id"))),
-                   F.to_date(F.first("first_at"))).alias("days"))
+    per_user = returning_visitors(sessions, first, last).select(
+        F.datediff(F.to_date("second_at"), F.to_date("first_at")).alias("days"))
     return per_user.agg(F.avg("days").alias("avg_days_before_repeat"),
                         F.min("days").alias("min_days_before_repeat"),
                         F.max("days").alias("max_days_before_repeat"))
@@ -160,3 +143,58 @@ SELECT s.is_repeat_session, COUNT(DISTINCT s.website_session_id) AS sessions,
 FROM s LEFT JOIN o ON o.website_session_id = s.website_session_id
 GROUP BY s.is_repeat_session
 """
+
+
+def visitor_cohort_value(sessions: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per month of first visit and month since: visitors active, their orders and revenue, and value so far.
+
+    A visitor's first session has the lowest id; visitors whose first session
+    is flagged as a repeat were there before the data and are left out, as are
+    sessions without a user. Each session counts with its orders in its own
+    month. Sessions are reduced to a row per visitor and month before anything
+    is gathered by visitor, so a hot visitor has few rows.
+    """
+    seen = distinct_sessions(sessions.where(F.col("user_id").isNotNull())).join(order_totals(orders), SESSION, "left")
+    monthly = (
+        seen.groupBy("user_id", F.trunc(F.to_date("created_at"), "month").alias("month"))
+        .agg(F.min(F.struct(SESSION, "created_at", "is_repeat_session")).alias("_first"),
+             F.coalesce(F.sum("orders"), F.lit(0)).alias("orders"),
+             F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(22,2)").alias("revenue"))
+        .withColumn("_first", F.min("_first").over(Window.partitionBy("user_id")))
+        .where("_first.is_repeat_session = 0")
+        .withColumn("cohort_month", F.trunc(F.to_date("_first.created_at"), "month"))
+    )
+    since = 12 * (F.year("month") - F.year("cohort_month")) + F.month("month") - F.month("cohort_month")
+    cohorts = monthly.groupBy("cohort_month", since.cast("int").alias("months_since")).agg(
+        F.count("*").alias("active_visitors"), F.sum("orders").alias("orders"),
+        F.sum("revenue").cast("decimal(22,2)").alias("revenue"))
+    cohort = Window.partitionBy("cohort_month")
+    # Every visitor is active in the month of their first visit.
+    everyone = F.max(F.when(F.col("months_since") == 0, F.col("active_visitors"))).over(cohort)
+    so_far = F.sum(F.when(F.col("months_since") >= 0, F.col("revenue")).otherwise(0)).over(cohort.orderBy("months_since"))
+    return cohorts.select("cohort_month", "months_since", everyone.alias("cohort_visitors"), "active_visitors",
+                          "orders", "revenue", ratio(so_far, everyone).alias("value_to_date"))
+
+
+VISITOR_COHORT_VALUE_SQL = """
+WITH s AS (
+  SELECT DISTINCT website_session_id, user_id, created_at, is_repeat_session
+  FROM website_sessions WHERE user_id IS NOT NULL
+),
+f AS (
+  SELECT user_id, date_trunc('month', arg_min(created_at, website_session_id))::DATE AS cohort_month
+  FROM s GROUP BY user_id HAVING arg_min(is_repeat_session, website_session_id) <> 1
+),
+o AS (SELECT DISTINCT order_id, website_session_id, price_usd FROM web_orders),
+m AS (
+  SELECT cohort_month, date_diff('month', cohort_month, date_trunc('month', s.created_at)::DATE)::INT AS months_since,
+         COUNT(DISTINCT s.user_id) AS active_visitors, COUNT(o.order_id) AS orders,
+         COALESCE(SUM(o.price_usd), 0) AS revenue
+  FROM s JOIN f ON f.user_id = s.user_id LEFT JOIN o ON o.website_session_id = s.website_session_id
+  GROUP BY ALL
+),
+c AS (SELECT cohort_month, COUNT(*) AS cohort_visitors FROM f GROUP BY cohort_month)
+SELECT cohort_month, months_since, cohort_visitors, active_visitors, orders, revenue,
+       SUM(revenue) OVER (PARTITION BY cohort_month ORDER BY months_since)::DOUBLE / cohort_visitors AS value_to_date
+FROM m JOIN c USING (cohort_month)
+"""

@@ -52,11 +52,11 @@ def write_monthly_table(lines: DataFrame, target: str, max_records_per_file: int
     """Write the clean typed lines as Parquet partitioned by ``sales_month``.
 
     Each month's file becomes one partition folder, so queries of one month
-    read only that folder (partition pruning). No shuffle: the input files
-    are already one month each, so every task writes about one file, and
-    ``max_records_per_file`` bounds file size for large months.
+    read only that folder (partition pruning). Lines are gathered by month
+    first, large months in several tasks, so that the number of files follows
+    the data's size and not the number of input tasks.
     """
-    (clean_lines(lines)
+    (clean_lines(lines).hint("rebalance", "sales_month")
      .write.mode("errorifexists")
      .option("maxRecordsPerFile", max_records_per_file)
      .partitionBy("sales_month")

@@ -12,9 +12,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from storelens.operators.ranking import row_numbers
+
 # Declared schemas, as Spark DDL, in declaration order.
 DECLARED = {
     "companies": (
@@ -31,6 +34,11 @@ DECLARED = {
         "song_mode INT, speechiness DECIMAL(5,4), acousticness DECIMAL(6,5), "
         "instrumentalness DECIMAL(8,7), liveness DECIMAL(5,4), valence DECIMAL(4,3), "
         "tempo DECIMAL(6,3), duration_ms INT, time_signature INT"),
+    "survey_measures": (
+        "indicator STRING, group_name STRING, state STRING, subgroup STRING, phase DECIMAL(10,0), "
+        "time_period INT, time_period_label STRING, time_period_start STRING, time_period_end STRING, "
+        "value DECIMAL(10,0), low_ci DECIMAL(10,0), high_ci DECIMAL(10,0), confidence_interval STRING, "
+        "quartile_range STRING, quartile_number INT, suppression_flag INT"),
     "inventory_items": (
         "item_id BIGINT, item_name STRING, category STRING, price DECIMAL(10,2), "
         "stock_quantity INT, average_rating DECIMAL(3,2)"),
@@ -73,3 +81,21 @@ def insert_rows(spark: SparkSession, table: str, rows: Iterable[dict] | Iterable
         values = row if isinstance(row, dict) else dict(zip(columns or names, row))
         records.append(tuple(values.get(c) for c in names))
     spark.createDataFrame(records, target.schema).write.insertInto(table)
+
+
+def insert_from(table: str, rows: DataFrame) -> None:
+    """Append ``rows`` to a catalog table by column name; columns that ``rows`` lacks are NULL."""
+    target = rows.sparkSession.table(table)
+    rows.select(*[(F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                  for f in target.schema]).write.insertInto(table)
+
+
+def insert_with_new_keys(table: str, rows: DataFrame, key: str, order: Sequence[str | Column]) -> None:
+    """Append ``rows`` under new values of ``key``, which go on without gaps from the table's largest.
+
+    Rows are numbered by ``order``, which may use a ``key`` that they have
+    already; the new one replaces it. Insert one batch at a time.
+    """
+    last = rows.sparkSession.table(table).agg(F.coalesce(F.max(key), F.lit(0))).first()[0]
+    numbered = row_numbers(rows, order, "_new_key")
+    insert_from(table, numbered.withColumn(key, F.col("_new_key") + last))

@@ -14,19 +14,18 @@ per day.
 
 from __future__ import annotations
 
+import json
+import uuid
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from storelens.sources.catalog import WEB_TABLE_KEYS
 
 
-def dedup_by_key(df: DataFrame, key: str) -> DataFrame:
-    """One row per ``key``; valid because rows with equal keys are identical copies."""
-    return df.dropDuplicates([key])
-
-
 def dedup_clustered(df: DataFrame, key: str, time: str = "created_at") -> DataFrame:
     """One row per ``key``, range-partitioned and sorted by (``time``, ``key``), in one shuffle.
 
@@ -89,40 +88,64 @@ def upsert_by_key(target: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     return kept.unionByName(fresh.select(*target.columns))
 
 
+def _publish(rows: DataFrame, path: str, buckets: int, touched: Sequence[int], number: int) -> None:
+    """Write a new version of the ``touched`` buckets, then make it the current one.
+
+    Readers follow the log of versions, which is written last: until then, and
+    if the write fails, they see the table as it was. Large buckets are spread
+    over several tasks and files, small ones share a task.
+    """
+    folder = uuid.uuid4().hex
+    (rows.hint("rebalance", KEY_BUCKET).write.mode("errorifexists").partitionBy(KEY_BUCKET)
+     .parquet(f"{path}/data/{folder}"))
+    entry = (number, folder, buckets, list(touched), rows.schema.json())
+    (rows.sparkSession.createDataFrame(
+        [entry], "number int, folder string, buckets int, touched array<int>, row_schema string")
+     .coalesce(1).write.mode("append").parquet(f"{path}/versions"))
+
+
 def write_bucketed(df: DataFrame, path: str, key: str, buckets: int, dedup: bool = False) -> None:
-    """Create a table folder partitioned by the key's bucket.
+    """Create a table at ``path`` whose rows lie in ``buckets`` folders by key; read it with :func:`read_bucketed`.
 
-    With ``dedup`` one row per key is kept (rows with equal keys are copies);
-    the rows are hash-partitioned by bucket once, which already groups each
-    key's copies, so the de-duplication adds no shuffle.
+    With ``dedup`` one row per key is kept (rows with equal keys are copies).
     """
-    staged = df.withColumn(KEY_BUCKET, key_bucket(key, buckets)).repartition(KEY_BUCKET)
-    if dedup:
-        staged = staged.dropDuplicates([KEY_BUCKET, key])
-    staged.write.mode("errorifexists").partitionBy(KEY_BUCKET).parquet(path)
+    rows = df.dropDuplicates([key]) if dedup else df
+    _publish(rows.withColumn(KEY_BUCKET, key_bucket(key, buckets)), path, buckets, range(buckets), 0)
+
+
+def _versions(spark: SparkSession, path: str) -> list[Row]:
+    """The log of versions, oldest first: one row for each merge."""
+    return spark.read.parquet(f"{path}/versions").orderBy("number").collect()
+
+
+def read_bucketed(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of a bucketed table, with their ``key_bucket``."""
+    log = _versions(spark, path)
+    current = {bucket: entry.folder for entry in log for bucket in entry.touched}
+    schema = StructType.fromJson(json.loads(log[-1].row_schema))
+    parts = [spark.read.schema(schema).parquet(f"{path}/data/{folder}").select(*schema.names).where(
+                 F.col(KEY_BUCKET).isin([b for b, f in current.items() if f == folder]))
+             for folder in dict.fromkeys(current.values())]
+    return reduce(DataFrame.unionByName, parts)
 
 
-def merge_into(path: str, batch: DataFrame, key: str, buckets: int) -> None:
+def merge_into(path: str, batch: DataFrame, key: str, buckets: int | None = None) -> None:
     """Upsert ``batch`` into the bucketed table at ``path``, rewriting touched buckets only.
 
-    Rows of the buckets the batch touches are merged (batch rows replace,
-    new keys insert, a re-sent row never appears twice) and written back
-    with dynamic partition overwrite, which replaces exactly those bucket
-    folders when the job commits; other buckets are not read or written. The
-    list of touched buckets is bounded by ``buckets``. Both sides are
-    hash-partitioned by bucket once; the de-duplication and the anti join on
-    (bucket, key) then run on that partitioning without further shuffles.
+    Batch rows replace, new keys insert, and a re-sent row never appears
+    twice. The rows are joined by key, so a bucket isn't bound to one task.
+    The list of touched buckets is bounded by their number, which the table
+    knows; a different ``buckets`` raises ``ValueError``. Merge one batch at a
+    time.
     """
     spark = batch.sparkSession
-    staged = batch.withColumn(KEY_BUCKET, key_bucket(key, buckets))
-    touched = [r[0] for r in staged.select(KEY_BUCKET).distinct().collect()]
-    current = spark.read.parquet(path).where(F.col(KEY_BUCKET).isin(touched))
-    fresh = (staged.select(*current.columns).repartition(KEY_BUCKET)
-             .dropDuplicates([KEY_BUCKET, key]))
-    kept = current.repartition(KEY_BUCKET).join(fresh.select(KEY_BUCKET, key), [KEY_BUCKET, key], "left_anti")
-    (kept.unionByName(fresh)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(KEY_BUCKET).parquet(path))
+    last = _versions(spark, path)[-1]
+    if buckets not in (None, last.buckets):
+        raise ValueError(f"the table at {path} has {last.buckets} buckets, not {buckets}")
+    staged = batch.withColumn(KEY_BUCKET, key_bucket(key, last.buckets))
+    touched = sorted(r[0] for r in staged.select(KEY_BUCKET).distinct().collect())
+    current = read_bucketed(spark, path).where(F.col(KEY_BUCKET).isin(touched))
+    _publish(upsert_by_key(current, staged, key), path, last.buckets, touched, last.number + 1)
 
 
 WEB_DEDUP_LOAD_SQL = """

@@ -13,7 +13,7 @@ import pytest
 from oracle import diff, duck_for, duck_rows, spark_rows
 from storelens.jobs import loads, reports, streams, web
 from storelens.plans import companies, quality, retail, survey, titles, tracks
-from storelens.plans.web import channels, kpis, pages, products, refunds, seasonality, traffic, visitors
+from storelens.plans.web import channels, journeys, kpis, pages, products, refunds, seasonality, traffic, visitors
 from storelens.sources import web_load
 from storelens.streaming import counts
 
@@ -56,6 +56,12 @@ CASES = [
     (web.weekly_landing_bounce, kpis.WEEKLY_LANDING_BOUNCE_SQL),
     (web.pages_per_session_histogram, kpis.PAGES_PER_SESSION_HISTOGRAM_SQL),
     (web.product_refund_lag, refunds.PRODUCT_REFUND_LAG_SQL),
+    (web.campaign_funnels, journeys.CAMPAIGN_FUNNELS_SQL),
+    (web.page_transitions, journeys.PAGE_TRANSITIONS_SQL),
+    (web.visitor_cohort_value, visitors.VISITOR_COHORT_VALUE_SQL),
+    (reports.retail_product_pairs, retail.RETAIL_PRODUCT_PAIRS_SQL),
+    (reports.survey_group_trends, survey.SURVEY_GROUP_TRENDS_SQL),
+    (loads.company_table_inserts, companies.COMPANY_TABLE_INSERTS_SQL),
     (reports.retail_order_count, retail.RETAIL_ORDER_COUNT_SQL),
     (reports.retail_product_order_count, retail.RETAIL_PRODUCT_ORDER_COUNT_SQL),
     (reports.retail_ordering_accounts, retail.RETAIL_ORDERING_ACCOUNTS_SQL),

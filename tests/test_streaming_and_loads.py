@@ -7,6 +7,7 @@ import os
 from decimal import Decimal
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from oracle import diff, spark_rows
@@ -95,11 +96,26 @@ def test_merge_replaces_inserts_and_is_idempotent(spark, scratch):
     path = os.path.join(scratch, "t")
     web_load.write_bucketed(target, path, "id", 4)
     web_load.merge_into(path, batch, "id", 4)
-    first = sorted(tuple(r) for r in spark.read.parquet(path).select("id", "v").collect())
+    first = sorted(tuple(r) for r in web_load.read_bucketed(spark, path).select("id", "v").collect())
     web_load.merge_into(path, batch, "id", 4)
-    second = sorted(tuple(r) for r in spark.read.parquet(path).select("id", "v").collect())
+    second = sorted(tuple(r) for r in web_load.read_bucketed(spark, path).select("id", "v").collect())
     assert first == [(1, "a"), (2, "B"), (3, "c"), (4, "d")]
     assert second == first
+    with pytest.raises(ValueError, match="4 buckets"):
+        web_load.merge_into(path, batch, "id", 8)
+
+
+def test_merge_spreads_a_bucket_over_several_tasks(spark, scratch):
+    path = os.path.join(scratch, "t")
+    rows = spark.range(20_000).select("id", F.sha2(F.col("id").cast("string"), 256).alias("v"))
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "100k")
+    try:
+        web_load.write_bucketed(rows.where("id < 10000"), path, "id", 1)
+        web_load.merge_into(path, rows, "id")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    merged = web_load.read_bucketed(spark, path)
+    assert merged.count() == 20_000 and len(merged.inputFiles()) > 1
 
 
 def test_sessions_merge_equals_distinct_rows(spark, odd, scratch):
