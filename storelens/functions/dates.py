@@ -27,14 +27,6 @@ def before(ts: str | Column, day: str) -> Column:
     return _col(ts) < at_midnight(day)
 
 
-def on_or_after(ts: str | Column, day: str) -> Column:
-    return _col(ts) >= at_midnight(day)
-
-
-def after(ts: str | Column, day: str) -> Column:
-    return _col(ts) > at_midnight(day)
-
-
 def between_days(ts: str | Column, first: str, last: str) -> Column:
     """Inclusive range of midnights, as SQL's BETWEEN on date strings."""
     return _col(ts).between(at_midnight(first), at_midnight(last))

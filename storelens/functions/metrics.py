@@ -22,13 +22,3 @@ def ratio(num: str | Column, den: str | Column) -> Column:
 def round_half_up(x: str | Column, digits: int = 0) -> Column:
     """Round half away from zero, Spark's ``round`` semantics."""
     return F.round(_col(x), digits)
-
-
-def percent_text(x: str | Column, digits: int = 2) -> Column:
-    """A rounded double written as text with a trailing ``%`` (``50.0%``)."""
-    return F.concat(F.round(_col(x).cast("double"), digits).cast("string"), F.lit("%"))
-
-
-def flag(cond: Column) -> Column:
-    """1 when ``cond`` holds, else 0 (NULL counts as false)."""
-    return F.when(cond, F.lit(1)).otherwise(F.lit(0))

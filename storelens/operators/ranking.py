@@ -1,4 +1,4 @@
-"""Ordering operators: row numbering, top-k and best rows per group."""
+"""Ordering operators: row numbering and best rows per group."""
 
 from __future__ import annotations
 
@@ -42,11 +42,6 @@ def row_numbers(df: DataFrame, order: Sequence[str | Column], name: str = "row_k
             .drop("_part", "_pos", "_offset"))
 
 
-def top_k(df: DataFrame, order: Sequence[str | Column], k: int) -> DataFrame:
-    """First ``k`` rows of a sort (planned as a take-ordered, no full sort)."""
-    return df.orderBy(*order).limit(k)
-
-
 def top_per_group(df: DataFrame, group: Sequence[str], score: str) -> DataFrame:
     """Rows whose ``score`` equals their group's maximum, ties kept; null groups count as groups.
 

@@ -71,7 +71,7 @@ def session_orders(sessions: DataFrame, orders: DataFrame,
 
 
 def session_landing(pageviews: DataFrame, eligible: Column | None = None) -> DataFrame:
-    """Per session: landing page and whether it bounced.
+    """Per session: landing page, its time and whether the session bounced.
 
     The landing page is the URL of the lowest pageview id among ``eligible``
     views (id order, not time order). Bouncing looks at all the session's
@@ -84,6 +84,7 @@ def session_landing(pageviews: DataFrame, eligible: Column | None = None) -> Dat
         .agg(
             F.min(elig_id).alias("landing_pageview_id"),
             F.min_by(URL, elig_id).alias("landing_page"),
+            F.min_by("created_at", elig_id).alias("landing_at"),
             F.min(PAGEVIEW).alias("first_pageview_id"),
             F.max(PAGEVIEW).alias("last_pageview_id"),
         )

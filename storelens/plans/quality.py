@@ -80,12 +80,24 @@ def _orphans(child: DataFrame, child_id: str, parent: DataFrame, link: str) -> D
     child's links are reduced to distinct values map-side), so a link holding
     a large share of the child rows never reaches a single task as raw rows.
     The offending rows are then picked by a semi join with those link values,
-    broadcast only after their number is counted and checked.
+    broadcast only after their number is counted and checked, and only they
+    are searched for copies.
     """
     links = child.select(link).distinct()
     missing = links.join(parent.select(link).distinct(), link, "left_anti")
-    rows = child.select(link, child_id).dropDuplicates([child_id])
-    return semi_join_checked(rows, missing, [link])
+    return semi_join_checked(child.select(link, child_id), missing, [link]).dropDuplicates([child_id])
+
+
+def _repeated_rows(df: DataFrame, key: str) -> DataFrame:
+    """Rows that occur more than once: ``row_id`` and ``extra_copies``.
+
+    Copies share their key, so whole rows are compared only where a key occurs
+    more than once or is NULL.
+    """
+    keys = df.groupBy(key).agg(F.count("*").alias("n")).where("n > 1")
+    suspects = semi_join_checked(df, keys, [key]).unionByName(df.where(F.col(key).isNull()))
+    return (suspects.groupBy(*df.columns).agg(F.count("*").alias("copies")).where("copies > 1")
+            .select(F.col(key).alias("row_id"), (F.col("copies") - 1).alias("extra_copies")))
 
 
 def integrity_findings(sessions: DataFrame, pageviews: DataFrame, orders: DataFrame,
@@ -101,10 +113,7 @@ def integrity_findings(sessions: DataFrame, pageviews: DataFrame, orders: DataFr
            "order_items": items, "order_item_refunds": refunds}
     repeated = None
     for name, df in raw.items():
-        copies = (df.groupBy(*df.columns).agg(F.count("*").alias("copies"))
-                  .where(F.col("copies") > 1)
-                  .select(F.lit(name).alias("table_name"), F.col(keys[name]).alias("row_id"),
-                          (F.col("copies") - 1).alias("extra_copies")))
+        copies = _repeated_rows(df, keys[name]).select(F.lit(name).alias("table_name"), "row_id", "extra_copies")
         repeated = copies if repeated is None else repeated.unionByName(copies)
     first_sessions = sessions.where(F.col("is_repeat_session") == 0).where(F.col("user_id").isNotNull())
     two_firsts = (first_sessions.groupBy("user_id")

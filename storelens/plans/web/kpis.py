@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from storelens.functions.dates import week_sunday
 from storelens.functions.metrics import ratio
-from storelens.operators.web import PAGEVIEW, SESSION, URL, distinct_sessions, order_totals
+from storelens.operators.web import PAGEVIEW, SESSION, URL, distinct_sessions, order_totals, session_landing
 
 
 def session_views(pageviews: DataFrame) -> DataFrame:
@@ -91,7 +91,7 @@ def daily_web_kpis(sessions: DataFrame, pageviews: DataFrame, orders: DataFrame)
 def weekly_landing_bounce(pageviews: DataFrame) -> DataFrame:
     """Per (Sunday-first week of the landing view, landing page): sessions and bounces."""
     return (
-        session_views(pageviews)
+        session_landing(pageviews)
         .groupBy(week_sunday("landing_at").alias("week_start"), "landing_page")
         .agg(F.count("*").alias("sessions"), F.count_if("bounced").alias("bounced"))
         .withColumn("bounce_rate", ratio("bounced", "sessions"))

@@ -280,7 +280,7 @@ def cross_sell_impact(pageviews: DataFrame, orders: DataFrame, page: str = "/car
         .select(SESSION, period_label("cart_at", change, *labels).alias("time_period"),
                 (F.col("last_id") > F.col("cart_id")).alias("clicked"))
     )
-    totals = order_totals(orders)
+    totals = order_totals(prune_to_keys(orders, cart_sessions, [SESSION]))
     return (
         per_session.join(totals, SESSION, "left")
         .groupBy("time_period")

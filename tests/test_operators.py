@@ -224,7 +224,10 @@ def test_repeat_visits_with_a_hot_visitor(spark):
         F.lit(None).cast("string").alias("http_referer")))
     got = visitors.repeat_visit_distribution(sessions)
     plan = got._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
+    # Sessions are counted within slices, of which a hot visitor has many; no join or window takes all of theirs.
+    assert "_local_new" in plan and "windowspecdefinition(_slice" in plan
+    assert all("_slice" in line for line in plan.splitlines() if "Exchange hashpartitioning(user_id" in line
+               and "is_repeat_session" in line)
     pdf = sessions.toPandas()
     firsts = pdf[pdf.is_repeat_session == 0].groupby("user_id").website_session_id.min()
     counts = {u: int(((pdf.user_id == u) & (pdf.is_repeat_session == 1)

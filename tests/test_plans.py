@@ -36,7 +36,9 @@ def test_plan_has_no_forbidden_nodes(spark, sf001, job):
     for spec in re.findall(r"windowspecdefinition\(([^,)]*)", plan):
         unpartitioned = " ASC " in f"{spec} " or " DESC " in f"{spec} "
         # the only window without a key runs over one row per partition (row numbering offsets)
-        assert not unpartitioned or spec.startswith("_part#"), f"window without a partition key: {spec}"
+        # and the one that looks up the first row of the next slice, which has one row per slice
+        per_part = spec.startswith("_part#") or re.search(rf"lead\(_first#.*?\) windowspecdefinition\({re.escape(spec)}", plan)
+        assert not unpartitioned or per_part, f"window without a partition key: {spec}"
 
 
 @pytest.mark.parametrize("job,table", [
