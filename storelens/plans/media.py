@@ -6,8 +6,9 @@
 - ``albums`` (album_id, title, artist_id)
 - ``tracks`` (track_id, name, album_id)
 - ``employees`` (employee_id, first_name, last_name, title, reports_to)
-- ``customers`` (customer_id, first_name, last_name, support_rep_id)
-- ``invoices`` (invoice_id, customer_id, billing_country, total)
+- ``customers`` (customer_id, first_name, last_name, support_rep_id, country)
+- ``invoices`` (invoice_id, customer_id, billing_country, total); without a
+  billing country of their own, invoices go to the customer's country
 - ``invoice_items`` (invoice_line_id, invoice_id, track_id)
 
 Invoice lines are the large table; the catalogue tables are small but are
@@ -58,9 +59,10 @@ def _agents(db: DB, title: str) -> DataFrame:
 
 
 def _agent_invoices(db: DB, title: str) -> DataFrame:
+    country = [] if "billing_country" in db["invoices"].columns else [F.col("country").alias("billing_country")]
     customers = db["customers"].select("customer_id", "support_rep_id",
                                        F.col("first_name").alias("customer_first_name"),
-                                       F.col("last_name").alias("customer_last_name"))
+                                       F.col("last_name").alias("customer_last_name"), *country)
     return db["invoices"].join(customers, "customer_id").join(_agents(db, title), "support_rep_id")
 
 
