@@ -70,8 +70,21 @@ def _ancestors(plan: str, marker: str) -> list[str]:
     return out
 
 
-@pytest.mark.parametrize("job", [web.conversion_by_device, web.monthly_seasonality, web.new_vs_repeat_value])
+@pytest.mark.parametrize("job", [
+    web.conversion_by_device, web.monthly_seasonality, web.new_vs_repeat_value, web.billing_page_test,
+    web.cross_sell_impact])
 def test_orders_are_pruned_to_the_study_before_their_first_shuffle(spark, sf001, job):
     ancestors = _ancestors(_plan(job(spark, sf001)), "web_orders.parquet")
     first_shuffle = next(k for k, line in enumerate(ancestors) if "Exchange" in line)
     assert any("BroadcastHashJoin" in line and "LeftSemi" in line for line in ancestors[:first_shuffle])
+
+
+@pytest.mark.parametrize("job", [web.repeat_visit_distribution, web.time_to_repeat])
+def test_repeat_visits_read_the_sessions_once_at_most(spark, sf001, job):
+    # The running totals are checkpointed, so what is left to read is not the table itself.
+    assert _plan(job(spark, sf001)).count("website_sessions.parquet") <= 1
+
+
+def test_weekly_bounces_need_no_distinct_count(spark, sf001):
+    plan = _plan(web.weekly_landing_bounce(spark, sf001))
+    assert "website_pageviews.parquet" in plan and "distinct" not in plan.lower()
