@@ -161,8 +161,11 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id
     rows = docs.select(key, text).mapInArrow(
         candidates, f"key {kind}, n_words long, found array<struct<start:int,length:int,window:long>>")
     items = windows.groupBy(F.col("window").alias("_window")).agg(F.sort_array(F.collect_set("item_id")).alias("_items"))
+    # A document without candidates is joined by a hash of its key, so that these rows spread over all tasks.
+    found = F.col("at").isNotNull()
     hits = (rows.select("key", "n_words", F.explode_outer("found").alias("at"))
-            .join(items, F.col("at.window") == F.col("_window"), "left")
+            .withColumn("_at", F.when(found, F.col("at.window")).otherwise(F.xxhash64("key")))
+            .join(items, (F.col("_at") == F.col("_window")) & found, "left")
             .groupBy("key").agg(
                 F.max("n_words").alias("n_words"),
                 F.sort_array(F.collect_set(F.when(F.col("_window").isNotNull(), F.struct("at.start", "at.length"))))
