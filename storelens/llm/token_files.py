@@ -99,8 +99,9 @@ class WordwiseEncoder:
     are encoded whole.
     """
 
-    _irregular = re.compile(r"\s\s|\x00|[^\S \n]|^\s|\s$")
-    _loose_stop = re.compile(r"[\W_][.,]")
+    _pairs = ("  ", " \n", "\n ", "\n\n", "\x00")
+    _other_space = re.compile(r"[^\S \n]")
+    _loose_stop = re.compile(r"[.,](?<=[\W_].)")  # looks back, since stops are rarer than what may come before them
 
     def __init__(self, tokenizer_file: str):
         from tokenizers import Tokenizer
@@ -114,29 +115,32 @@ class WordwiseEncoder:
 
     def _words(self, text: str) -> list[str] | None:
         """Words of a text, with the space before them; None if it must be encoded whole."""
-        if self._irregular.search(text):
+        if (text[:1].isspace() or text[-1:].isspace() or any(pair in text for pair in self._pairs)
+                or self._other_space.search(text)):
             return None
         if not self._loose_stop.search(text):
             text = text.replace(".", "\x00.").replace(",", "\x00,")
         return text.replace(" ", "\x00 ").replace("\n", "\x00\n\x00").split("\x00")
 
+    def _ids(self, text: str) -> list[int]:
+        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids  # without places in the text
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
         split = [self._words(text) for text in texts]
         if len(self.cache) > CACHED_WORDS:
             self.cache.clear()
         new = list(set().union(*filter(None, split)).difference(self.cache, ("\n", "")))
-        # One call for all new words, a line to each; a line feed is a token of its own there.
-        ids = np.array(self.tokenizer.encode("".join(w + "\n" for w in new), add_special_tokens=False).ids, dtype="<u4")
+        # One text of all new words, a line to each; a line feed is a token of its own there.
+        ids = np.array(self._ids("".join(w + "\n" for w in new)), dtype="<u4")
         raw, start = ids.tobytes(), 0
         for word, end in zip(new, (4 * np.flatnonzero(ids == self.line_feed[0])).tolist(), strict=True):
             self.cache[word] = raw[start:end]
             start = end + 4
         self.cache |= {"": b"", "\n": np.array(self.line_feed, dtype="<u4").tobytes()}
         find = self.cache.__getitem__
-        return [b"".join(map(find, words)) if words is not None else np.array(
-            self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
-            for text, words in zip(texts, split, strict=True)]
+        return [b"".join(map(find, words)) if words is not None else np.array(self._ids(text), dtype="<u4").tobytes()
+                for text, words in zip(texts, split, strict=True)]
 
 
 @functools.lru_cache(maxsize=1)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import fnmatch
+import os
 import random
 import re
 from collections import Counter, defaultdict
@@ -204,6 +205,18 @@ def test_token_blocks_round_trip():
     assert keys.tolist() == [3, 8, 9] and lengths.tolist() == [0, 1000, 504] and (again == ids).all()
 
 
+def test_wordwise_encoding_equals_that_of_whole_texts(texts):
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    encoder = token_files.WordwiseEncoder(file)
+    rng = random.Random(3)
+    pieces = ["a", "Über", "I'm", "12", "3.5", ".", ",", "...", "_", "-", " ", "  ", "\n", "\n\n", "\t", "\u00a0", "\x00", "\u0301",
+              "\u4e2d", "\U0001f600", "<|endoftext|>", "²", "\x1c", "'", "s"]
+    mixed = ["".join(rng.choices(pieces, k=rng.randrange(1, 12))) for _ in range(4000)]
+    mixed += [" ".join(rng.choices(pieces, k=6)) for _ in range(1000)] + [t or "" for _, t in texts]
+    whole = encoder.tokenizer.encode_batch(mixed, add_special_tokens=False)
+    assert encoder.encode(mixed) == [np.array(e.ids, dtype="<u4").tobytes() for e in whole]
+
+
 def test_mix_reaches_the_targets(spark):
     # Made-up texts: one domain has a marker word.
     rows = [(i, "plain words here " * 5 + ("awful" if i % 4 == 0 else "fine")) for i in range(200)] + [(200, None)]
@@ -222,7 +235,6 @@ def test_archives_of_both_versions(spark, scratch):
     files = {1: [(b"http://a/ 1.2.3.4 20010203040506 text/html %d\n", page)],
              2: [(b"http://b/ 1.2.3.4 20020203040506 text/html 200 - - 0 f %d\n", page),
                  (b"http://c/ 1.2.3.4 20030203040506 text/plain 200 - - 0 f %d\n", b"\n\xff\n")]}
-    import os
     os.makedirs(f"{scratch}/arc")
     for version, records in files.items():
         head = b"filedesc://x 0.0.0.0 20000101000000 text/plain " + (b"200 - - 0 f " if version == 2 else b"")
