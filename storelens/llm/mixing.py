@@ -23,7 +23,8 @@ MARKERS = 200          # words whose presence it weighs
 TOLD = 15.0            # nats that a word must tell about the labelled documents' domains to be a marker
 STEPS = 15             # gradient steps at most
 NEGLIGIBLE = 0.01      # smallest reaction to prices that a step uses, relative to the largest
-CLOSE = 1e-3           # largest distance from the targets, as a share of all tokens, at which the search ends
+CLOSE = 1e-3           # largest distance from a target, as a share of the domain's own tokens, at which the search ends
+SCATTERED = 0.5        # what is left of a domain is scattered when its mean probability there fell to this share
 
 
 def _terms(text: Column) -> Column:
@@ -109,8 +110,10 @@ def mix_to_targets(docs: DataFrame, labels: DataFrame, targets: Mapping[str, flo
     document's probability of each, in thousandths and in that order, and
     ``rate`` how often it should be drawn. Over all documents, the rates times
     tokens times probabilities come as close to each domain's target as
-    nonnegative rates can; ``total`` is the number of expected tokens. By
-    default it is such that the domain of the largest weight keeps its tokens.
+    nonnegative rates can, however rare the domain is; a small chance of an
+    unwanted domain alone keeps no document out. ``total`` is the number of
+    expected tokens. By default it is such that the domain of the largest weight
+    keeps its tokens.
 
     Rates start at one and change by the gradient over the documents' tokens,
     so equal memberships get equal rates: the search runs over the distinct
@@ -126,26 +129,40 @@ def mix_to_targets(docs: DataFrame, labels: DataFrame, targets: Mapping[str, flo
     size = range(len(domains))
     share = [F.coalesce(F.get("membership", F.lit(i)) / 1000, F.lit(0.0)) for i in size]
 
-    def totals(steps: Sequence[Sequence[float]]) -> tuple[np.ndarray, np.ndarray]:
-        """Expected tokens of each domain, and how those react to prices where rates can still fall."""
+    def totals(steps: Sequence[Sequence[float]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Expected tokens of each domain, its mean probability where they lie, and how the tokens react to prices.
+
+        Only documents whose rates can still fall react.
+        """
         rated = profiles.withColumn("rate", _rate(steps))
-        moving = F.when(F.col("rate") > 0, F.col("tokens")).otherwise(0)
-        row = rated.agg(*[F.coalesce(F.sum(F.col("tokens") * F.col("rate") * s), F.lit(0.0)) for s in share],
-                        *[F.coalesce(F.sum(moving * s * t), F.lit(0.0)) for s in share for t in share]).first()
-        return np.array(row[:len(domains)]), np.array(row[len(domains):]).reshape(len(domains), -1)
+        drawn, moving = F.col("tokens") * F.col("rate"), F.when(F.col("rate") > 0, F.col("tokens")).otherwise(0)
+        row = rated.agg(*[F.coalesce(F.sum(x), F.lit(0.0)) for x in (
+            *[drawn * s for s in share], *[drawn * s * s for s in share], *[moving * s * t for s in share for t in share])]).first()
+        held, squares, reaction = np.split(np.array(row, dtype=float), [len(domains), 2 * len(domains)])
+        return held, squares / np.maximum(held, 1e-9), reaction.reshape(len(domains), -1)
 
     weights = np.array([targets[d] for d in domains], dtype=float) / sum(targets.values())
-    held, reaction = totals([])
+    held, purity, reaction = totals([])
     if total is None:
         total = float(held[weights.argmax()] / weights.max())
-    everything = max(held.sum(), 1.0)
+    own, least = np.maximum(held, 1.0), SCATTERED * purity
     steps: list[list[float]] = []
-    while len(steps) < STEPS and np.abs(held - total * weights).max() > CLOSE * everything:
-        # The gradient, scaled by how strongly the domains' totals react to it.
-        # Directions that hardly move any total are left alone: they'd take rates far for next to nothing.
-        steps.append(np.linalg.lstsq(reaction, held - total * weights, rcond=NEGLIGIBLE)[0].tolist())
-        before = np.abs(held - total * weights).max()
-        held, reaction = totals(steps)
-        if np.abs(held - total * weights).max() > 0.99 * before:
-            break  # as close as nonnegative rates come
+    before = np.inf
+    while len(steps) < STEPS:
+        # A surplus that is scattered over other domains' documents stays: removing it would remove those.
+        excess, moving = held - total * weights, reaction.sum(axis=0)
+        active = np.flatnonzero((moving > 0) & ((excess < 0) | (purity > least)))
+        distance = (np.abs(excess) / own)[active].max(initial=0.0)
+        if distance <= CLOSE or distance > 0.99 * before:
+            break  # met, or as close as nonnegative rates come
+        before = distance
+        # The gradient, scaled by how strongly the domains' totals react to it, each measured by the domain's own
+        # tokens, so that a rare domain counts as much as a frequent one. Directions that hardly move any total
+        # are left alone: they'd take rates far for next to nothing.
+        unit = np.sqrt(moving[active])
+        prices = np.zeros(len(domains))
+        prices[active] = np.linalg.lstsq(reaction[np.ix_(active, active)] / np.outer(unit, unit), excess[active] / unit,
+                                        rcond=NEGLIGIBLE)[0] / unit
+        steps.append(prices.tolist())
+        held, purity, reaction = totals(steps)
     return settled(members.withColumn("rate", _rate(steps)), ["rate"])

@@ -228,6 +228,16 @@ def test_mix_reaches_the_targets(spark):
     assert all(r.rate >= 0 for r in mixed)
 
 
+def test_mix_removes_a_rare_unwanted_domain(spark):
+    # Made-up texts: a few short ones have a marker word, and long ones hold nearly all tokens.
+    rows = [(i, "awful words here" if i % 10 == 0 else "plain words here " * 20 + "fine") for i in range(1000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = docs.select("doc_id", F.when(F.col("doc_id") % 10 == 0, "bad").otherwise("good").alias("domain"))
+    mixed = mixing.mix_to_targets(docs, labels, {"good": 1.0, "bad": 0.0}).collect()
+    assert max(r.rate for r in mixed if r.doc_id % 10 == 0) < 0.1
+    assert min(r.rate for r in mixed if r.doc_id % 10) > 0.9
+
+
 def test_archives_of_both_versions(spark, scratch):
     # Made-up captures; the second and third have equal payloads.
     page = b"HTTP/1.1 200 OK\r\nContent-Length: 5\r\n\r\nhello"
