@@ -6,6 +6,7 @@ corpus is a single scan without a shuffle and without user functions.
 
 from __future__ import annotations
 
+import string
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -25,12 +26,19 @@ STOP_WORDS = (
 ).split()
 
 
+PUNCTUATION = string.punctuation + "¡¿«»‹›“”„‚‘’…–—"  # may surround a stop word
+
+
 class Rule(NamedTuple):
-    """Keep a document only if ``measure`` lies within the bounds; None leaves a side open."""
+    """Keep a document only if ``measure`` lies within the bounds; None leaves a side open.
+
+    Texts of fewer than ``words`` words are too short for the measure and pass.
+    """
 
     measure: str
     least: float | None
     most: float | None
+    words: int = 0
 
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "mean_word_length",
@@ -40,7 +48,7 @@ MEASURES = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_r
 RULES = (
     Rule("mean_word_length", 2, 25),
     Rule("symbol_ratio", None, 0.25),
-    Rule("stop_word_ratio", 0.02, None),
+    Rule("stop_word_ratio", 0.02, None, words=30),  # a few sentences can lack stop words by chance
     Rule("duplicate_line_ratio", None, 0.5),
 )
 
@@ -65,7 +73,7 @@ def measured(docs: DataFrame, text: str = "text") -> DataFrame:
         "_windows": F.when(size("_words") >= WINDOW, F.transform(
             F.sequence(F.lit(0), size("_words") - WINDOW),
             lambda i: F.xxhash64(*[F.get("_words", i + k) for k in range(WINDOW)]))),
-        "_stops": size(F.filter("_words", lambda word: F.lower(word).isin(STOP_WORDS))),
+        "_stops": size(F.filter("_words", lambda word: F.btrim(F.lower(word), F.lit(PUNCTUATION)).isin(STOP_WORDS))),
     })
     # Only texts that repeat a window pay for sorting their windows with positions.
     out = out.withColumn("_sorted", F.when(
@@ -98,10 +106,11 @@ def compile_rules(rules: Sequence[Rule]) -> Column:
     """One boolean expression that is true when every rule of the table holds."""
     holds = F.lit(True)
     for rule in rules:
+        short = F.col("n_words") < rule.words
         if rule.least is not None:
-            holds = holds & (F.col(rule.measure) >= rule.least)
+            holds = holds & (short | (F.col(rule.measure) >= rule.least))
         if rule.most is not None:
-            holds = holds & (F.col(rule.measure) <= rule.most)
+            holds = holds & (short | (F.col(rule.measure) <= rule.most))
     return holds
 
 

@@ -78,6 +78,15 @@ def test_filtering_on_a_verdict_gives_the_same_rows(docs):
     assert judged.where("kept").count() == sum(r.kept for r in judged.collect())
 
 
+def test_stop_words_count_beside_punctuation_and_only_in_longer_texts(spark):
+    # Made-up texts: one with stop words before commas only, a short and a long one without any.
+    plain = [f"word{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(60)]
+    rows = [(1, " ".join([*plain, "den,", "(Des)", "«the»"])), (2, " ".join(plain[:12])), (3, " ".join(plain))]
+    judged = quality.judge(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.kept for r in judged} == {1: True, 2: True, 3: False}
+    assert {r.doc_id: round(r.stop_word_ratio * r.n_words) for r in judged} == {1: 3, 2: 0, 3: 0}
+
+
 def test_shards_are_even_and_reproducible(docs, texts):
     placed = sharding.assign_shards(docs.select("doc_id"), "doc_id", 7, seed=3)
     slots = defaultdict(list)
