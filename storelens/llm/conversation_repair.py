@@ -289,7 +289,8 @@ def repair_conversations(turns: DataFrame, costs: Costs = Costs(), conv: str = "
         repaired(waiting, ends.get(part, last), part not in goes_on)
         yield batch_of(out, edit_schema)
 
-    edits = ordered.mapInArrow(edited, edit_rows)
+    # Edits without a text get a key of their own, so that they don't meet in one task.
+    edits = ordered.mapInArrow(edited, edit_rows).withColumn("said", F.coalesce("said", F.col("step").cast("string")))
     said = named.groupBy("said").agg(F.any_value(F.struct("role", "text")).alias("was"))
     return edits.join(said, "said", "left").select(
         F.col("conv").alias(conv), "step", "edit", F.col("turn").alias(turn),
