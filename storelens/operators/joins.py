@@ -7,11 +7,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storelens.session import ensure_checkpoint_dir
+
 # Key rows a semi join may broadcast: 2 million keys of a few bytes each stay
 # far below executor memory on every node.
 MAX_BROADCAST_KEYS = 2_000_000
 
 
+def computed_once(keys: DataFrame) -> DataFrame:
+    """``keys`` written to the shared checkpoint folder, for a set that is found in a large table and used repeatedly.
+
+    Counting a set, pruning other tables to it and joining it would each scan
+    that table again.
+    """
+    ensure_checkpoint_dir(keys.sparkSession)
+    return keys.checkpoint(eager=True)
+
+
 def semi_join_checked(rows: DataFrame, keys: DataFrame, on: Sequence[str],
                       max_broadcast_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
     """Rows of ``rows`` whose ``on`` values appear in ``keys``.

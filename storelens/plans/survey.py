@@ -250,17 +250,21 @@ def survey_group_trends(wide: DataFrame) -> DataFrame:
 
 
 MALFORMED = "malformed_record"
+MAX_FILE_BYTES = 1 << 30  # a file is read by one task, in a minute or so at this size
 
 
-def load_survey_file(spark: SparkSession, path: str, table: str, target: str) -> DataFrame:
+def load_survey_file(spark: SparkSession, path: str, table: str, target: str,
+                     max_file_bytes: int = MAX_FILE_BYTES) -> DataFrame:
     """Load delivered survey files into a new declared table and keep malformed records visible.
 
     ``path`` is a CSV file, or a folder of them, each with a header line. Quoted
-    fields may hold commas and line breaks, so each file is read by one task:
-    deliver large surveys as several files. A record is malformed if it has
-    more or fewer fields than the table or a cell that isn't of its column's
-    type. Measures are rounded half up to the declared scale, and thousands
-    separators in them are allowed; empty cells become NULL.
+    fields may hold commas and line breaks, so each file is read by one task.
+    A file of more than ``max_file_bytes`` raises an error before anything is
+    loaded: deliver large surveys as several files.
+
+    A record is malformed if it has more or fewer fields than the table or a
+    cell that isn't of its column's type; numbers have no thousands separators.
+    Measures are rounded half up to the declared scale; empty cells become NULL.
 
     Well-formed records go into the catalog table ``table``, stored below
     ``target``, and the text of malformed ones to ``<target>/quarantine``;
@@ -268,12 +272,17 @@ def load_survey_file(spark: SparkSession, path: str, table: str, target: str) ->
     row for every record, with the text of malformed ones in
     ``malformed_record`` and their other columns NULL.
     """
+    large = (spark.read.format("binaryFile").load(path).where(F.col("length") > max_file_bytes)
+             .select("path").orderBy("path").first())
+    if large:
+        raise ValueError(f"{large['path']} has more than {max_file_bytes} bytes; deliver it as several files")
     create_typed_table(spark, "survey_measures", f"{target}/table", table=table)
     ensure_checkpoint_dir(spark)
     # Parsed once and whole: a query that reads few columns would check only those.
     records = (spark.read.schema(f"{DECLARED['survey_measures']}, {MALFORMED} STRING")
                .option("header", True).option("multiLine", True).option("lineSep", "\n")
                .option("quote", '"').option("escape", '"')
+               .option("locale", "de-CH")  # decimal points, but no commas in numbers, as English locales allow
                .option("columnNameOfCorruptRecord", MALFORMED)
                .csv(path).checkpoint())
     insert_from(table, records.where(F.col(MALFORMED).isNull()).drop(MALFORMED))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from storelens.functions.dates import before, between_days, strictly_between_days, week_sunday
 from storelens.functions.metrics import ratio
-from storelens.operators.joins import prune_to_keys
+from storelens.operators.joins import computed_once, prune_to_keys
 from storelens.operators.web import (
     PAGEVIEW, SESSION, URL, first_view_id, order_totals, session_landing, step_flags, studied_traffic,
 )
@@ -128,9 +128,10 @@ def landing_page_test(sessions: DataFrame, pageviews: DataFrame, control: str =
     eligible = (F.col(PAGEVIEW) > first_view_id(pageviews, variant)) & before("created_at", end)
     # Sessions of the test's time are few, however long the shop's history is.
     tested = pageviews.where(eligible).select(SESSION).distinct()
-    paid = sessions.where(studied_traffic(where)).select(SESSION).join(tested, SESSION, "left_semi").distinct()
-    views = prune_to_keys(pageviews, paid, [SESSION])
-    landing = session_landing(views, eligible=eligible).join(paid, SESSION, "left_semi")
+    paid = computed_once(
+        sessions.where(studied_traffic(where)).select(SESSION).join(tested, SESSION, "left_semi").distinct())
+    views = prune_to_keys(pageviews, paid, [SESSION]).withColumn("eligible", eligible)
+    landing = session_landing(views, eligible=F.col("eligible")).join(paid, SESSION, "left_semi")
     return (
         landing.where(F.col("landing_page").isin(control, variant))
         .groupBy("landing_page")
@@ -305,7 +306,7 @@ def billing_page_test(pageviews: DataFrame, orders: DataFrame, control: str = "/
     A session that saw both pages counts under both.
     """
     start_id = first_view_id(pageviews, variant)
-    seen = (
+    seen = computed_once(
         pageviews.where((F.col(PAGEVIEW) >= start_id) & before("created_at", end)
                         & F.col(URL).isin(control, variant))
         .select(F.col(URL).alias("billing_version_seen"), SESSION)

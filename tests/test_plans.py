@@ -88,3 +88,9 @@ def test_repeat_visits_read_the_sessions_once_at_most(spark, sf001, job):
 def test_weekly_bounces_need_no_distinct_count(spark, sf001):
     plan = _plan(web.weekly_landing_bounce(spark, sf001))
     assert "website_pageviews.parquet" in plan and "distinct" not in plan.lower()
+
+
+@pytest.mark.parametrize("job,scans", [(web.billing_page_test, 0), (web.landing_page_test, 2)])
+def test_page_tests_find_their_sessions_once(spark, sf001, job, scans):
+    # The sessions are checkpointed. What is left is the landing test's bounces, and its variant's first view.
+    assert _plan(job(spark, sf001)).count("website_pageviews.parquet") == scans
