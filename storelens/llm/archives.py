@@ -9,13 +9,14 @@ captures with equal payloads, the latest keeps it; the others refer to it.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
+import io
 import re
 import uuid
-import zlib
 from collections.abc import Iterator
 from datetime import datetime, timezone
-from typing import NamedTuple
+from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +26,7 @@ from storelens.llm.raw_files import read_files, write_bytes
 from storelens.operators.joins import MAX_BROADCAST_KEYS
 from storelens.session import ensure_checkpoint_dir
 
-FILE_RECORDS = 5_000
+FILE_BYTES = 64 << 20  # of a WARC file before compression; one larger record has a file of its own
 RECORD_END = "\r\n\r\n"
 BATCH_BYTES = 8 << 20
 
@@ -43,46 +44,44 @@ class ArcRecord(NamedTuple):
     block: bytes
 
 
-def unpacked(content: bytes) -> bytes:
-    """The file's bytes without gzip compression, whether of the whole file or record by record."""
+def opened(content: bytes) -> BinaryIO:
+    """The file as a stream, unpacked as it is read if it is compressed, as a whole or record by record."""
     if content[:2] != b"\x1f\x8b":
-        return content
-    parts = []
-    while content:
-        stream = zlib.decompressobj(31)
-        parts.append(stream.decompress(content))
-        content = stream.unused_data.lstrip(b"\x00")
-    return b"".join(parts)
+        return io.BytesIO(content)
+    return io.BufferedReader(gzip.GzipFile(fileobj=io.BytesIO(content)), 1 << 16)
 
 
-def arc_records(data: bytes) -> Iterator[ArcRecord]:
-    """Records of an unpacked ARC file, without the one that describes the file.
+def block_of(file: BinaryIO, length: int, line: bytes) -> bytes:
+    """The next ``length`` bytes, which belong to the record that ``line`` begins."""
+    block = file.read(length)
+    if len(block) < length:
+        raise ValueError(f"record is cut short: {line[:80]!r}")
+    return block
+
+
+def arc_records(file: BinaryIO) -> Iterator[ArcRecord]:
+    """Records of an ARC file, without the one that describes the file.
 
     Raises ``ValueError`` for a header line that doesn't fit the declared
     version, or a record that is cut short.
     """
-    at, version = 0, "1"
-    while at < len(data):
-        end = data.find(b"\n", at)
-        line = data[at:end if end >= 0 else len(data)]
+    version = "1"
+    while line := file.readline():
         if not line.strip():  # line feeds separate records
-            at += len(line) + 1
             continue
-        values = line.decode("utf-8", "surrogateescape").rstrip("\r").split(" ")
+        values = line.decode("utf-8", "surrogateescape").rstrip("\r\n").split(" ")
         about_file = values[0].startswith("filedesc://")
         names = ARC_FIELDS["1" if about_file and len(values) == 5 else "2" if about_file else version]
-        if end < 0 or len(values) != len(names) or not values[-1].isdigit():
-            raise ValueError(f"not an ARC header of version {version} at byte {at}: {line[:80]!r}")
+        if not line.endswith(b"\n") or len(values) != len(names) or not values[-1].isdigit():
+            raise ValueError(f"not an ARC header of version {version}: {line[:80]!r}")
         fields = dict(zip(names, values, strict=True))
-        start, at = end + 1, end + 1 + int(fields["length"])
-        if at > len(data):
-            raise ValueError(f"record at byte {start} is cut short")
+        block = block_of(file, int(fields["length"]), line)
         if about_file:
-            version = data[start:at].split(b" ", 1)[0].decode()
+            version = block.split(b" ", 1)[0].decode()
             if version not in ARC_FIELDS:
                 raise ValueError(f"unknown ARC version {version!r}")
         else:
-            yield ArcRecord(fields, data[start:at])
+            yield ArcRecord(fields, block)
 
 
 def split_response(block: bytes) -> tuple[bytes, bytes]:
@@ -114,7 +113,7 @@ def read_arc(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame
         for batch in batches:
             for content in batch.column(0):
                 rows, size = [], 0
-                for fields, block in arc_records(unpacked(content.as_py())):
+                for fields, block in arc_records(opened(content.as_py())):
                     header, payload = split_response(block)
                     name = f"{fields['url']} {fields['date']} {digest(block)}"
                     when = datetime.strptime(fields["date"].ljust(14, "0")[:14], "%Y%m%d%H%M%S")
@@ -149,10 +148,12 @@ def warc_record(kind: str, record_id: str, captured: str, fields: dict[str, str
     return "\r\n".join(lines).encode("utf-8", "surrogateescape") + b"\r\n\r\n" + block
 
 
-def convert_arc(spark: SparkSession, source: str, target: str) -> None:
+def convert_arc(spark: SparkSession, source: str, target: str, file_bytes: int = FILE_BYTES) -> None:
     """Write the captures of the ARC files below ``source`` as WARC files below ``target``.
 
-    Every file begins with a ``warcinfo`` record. Of captures with equal
+    Every file begins with a ``warcinfo`` record and ends before ``file_bytes``
+    (before compression), or with the first record. Repeated captures are all
+    written; one without a URL has no target. Of captures with equal
     payloads the latest (by time, then record id) is a ``response``; the others
     are ``revisit`` records, which hold the HTTP header alone and refer to it.
     """
@@ -166,9 +167,13 @@ def convert_arc(spark: SparkSession, source: str, target: str) -> None:
     captures = read_arc(spark, source).join(kept, F.col("payload_digest") == F.col("_digest"), "left")
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        written = 0
+        made: list[bytes] = []
+        size = 0
+
+        def one_file() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array([RECORD_END.encode().join(made)], pa.binary())], ["records"])
+
         for batch in batches:
-            made = []
             for row in batch.to_pylist():
                 other = row["kept"] if row["kept"] and row["kept"]["record_id"] != row["record_id"] else None
                 header = row["header"]
@@ -182,31 +187,32 @@ def convert_arc(spark: SparkSession, source: str, target: str) -> None:
                                "WARC-Profile": "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"}
                 kind = "revisit" if other else "response" if header else "resource"
                 record = warc_record(kind, row["record_id"], row["captured"], fields, block)
-                if written % FILE_RECORDS == 0:
-                    about = b"format: WARC File Format 1.1\r\n"
-                    info = warc_record("warcinfo", f"urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, row['record_id'])}",
-                                       row["captured"], {"Content-Type": "application/warc-fields"}, about)
-                    record = info + RECORD_END.encode() + record
-                written += 1
+                if made and size + len(record) > file_bytes:
+                    yield one_file()
+                    made, size = [], 0
+                if not made:
+                    made.append(warc_record(
+                        "warcinfo", f"urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, row['record_id'])}", row["captured"],
+                        {"Content-Type": "application/warc-fields"}, b"format: WARC File Format 1.1\r\n"))
                 made.append(record)
-            yield pa.RecordBatch.from_arrays([pa.array(made, pa.binary())], ["record"])
+                size += len(record)
+        if made:
+            yield one_file()
 
-    write_bytes(captures.drop("_digest", "payload_bytes").mapInArrow(records, "record binary"), F.col("record"),
-                target, RECORD_END, compressed=True, max_records=FILE_RECORDS)
+    write_bytes(captures.drop("_digest", "payload_bytes").mapInArrow(records, "records binary"), F.col("records"),
+                target, RECORD_END, compressed=True, max_records=1)
 
 
-def warc_records(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Header fields (names in lower case) and block of each record of an unpacked WARC file."""
-    at = 0
-    while at < len(data):
-        end = data.index(b"\r\n\r\n", at)
-        version, *lines = data[at:end].decode("utf-8", "surrogateescape").split("\r\n")
-        if not version.startswith("WARC/"):
-            raise ValueError(f"no WARC record at byte {at}")
-        fields = {name.lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
-        start, at = end + 4, end + 4 + int(fields["content-length"])
-        yield fields, data[start:at]
-        at += 4
+def warc_records(file: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
+    """Header fields (names in lower case) and block of each record of a WARC file."""
+    while version := file.readline():
+        if not version.startswith(b"WARC/"):
+            raise ValueError(f"not a WARC record: {version[:80]!r}")
+        lines = iter(file.readline, b"\r\n")
+        pairs = (line.decode("utf-8", "surrogateescape").partition(":") for line in lines)
+        fields = {name.lower(): value.strip() for name, _, value in pairs}
+        yield fields, block_of(file, int(fields["content-length"]), version)
+        file.read(len(RECORD_END))
 
 
 WARC = ("record_id string, record_type string, url string, captured string, refers_to string, "
@@ -219,14 +225,14 @@ def read_warc(spark: SparkSession, path: str, payloads: bool = True) -> DataFram
     ``payload_digest`` and ``payload_bytes`` describe the whole payload, also
     for a revisit, whose ``payload`` is null: its HTTP header gives the length.
     The digest of a stored payload is computed anew and must match the
-    record's. Without ``payloads``, every ``payload`` is null.
+    record's. ``url`` is null where a record has no target. Without ``payloads``, every ``payload`` is null.
     """
 
     def parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for content in batch.column(0):
                 rows, size = [], 0
-                for fields, block in warc_records(unpacked(content.as_py())):
+                for fields, block in warc_records(opened(content.as_py())):
                     kind = fields["warc-type"]
                     if kind not in ("response", "resource", "revisit"):
                         continue
@@ -238,7 +244,7 @@ def read_warc(spark: SparkSession, path: str, payloads: bool = True) -> DataFram
                         length = int(given[1]) if given else None
                     elif digest(payload) != told:
                         raise ValueError(f"payload of {fields['warc-record-id']} differs from its digest")
-                    rows.append((fields["warc-record-id"].strip("<>"), kind, fields["warc-target-uri"],
+                    rows.append((fields["warc-record-id"].strip("<>"), kind, fields.get("warc-target-uri"),
                                  fields["warc-date"], fields.get("warc-refers-to", "").strip("<>") or None, told,
                                  length, header.decode("latin-1"), payload if payloads and kind != "revisit" else None))
                     size += len(block)

@@ -36,6 +36,7 @@ HEADER = struct.Struct("<4sIQIQ")
 MAGIC = b"TIDB"
 BLOCK_TOKENS = 1 << 19
 CACHED_WORDS = 1_200_000
+FILE_BLOCKS = 64  # blocks of a file: some 100 MB
 ENCODED_TEXTS = 256  # texts whose new words are encoded together
 
 # For each control byte, the lengths of its four values.
@@ -96,7 +97,7 @@ class WordwiseEncoder:
     line feed between two other characters, or of a stop or comma after a
     letter or digit. So a text's ids are those of its words in a row, and words
     seen before come from a cache of bounded size. Texts with other white space
-    are encoded whole.
+    or a special token of the tokenizer are encoded whole.
     """
 
     _pairs = ("  ", " \n", "\n ", "\n\n", "\x00")
@@ -107,7 +108,7 @@ class WordwiseEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True  # a text that spells one has no special token
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.line_feed = self.tokenizer.encode("\n", add_special_tokens=False).ids
         if len(self.line_feed) != 1:
             raise ValueError("the tokenizer must have a token for a line feed")
@@ -116,7 +117,7 @@ class WordwiseEncoder:
     def _words(self, text: str) -> list[str] | None:
         """Words of a text, with the space before them; None if it must be encoded whole."""
         if (text[:1].isspace() or text[-1:].isspace() or any(pair in text for pair in self._pairs)
-                or self._other_space.search(text)):
+                or self._other_space.search(text) or any(token in text for token in self.special)):
             return None
         if not self._loose_stop.search(text):
             text = text.replace(".", "\x00.").replace(",", "\x00,")
@@ -150,11 +151,17 @@ def shared_encoder(tokenizer_file: str) -> WordwiseEncoder:
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int,
-                      key: str = "doc_id", text: str = "text") -> None:
+                      key: str = "doc_id", text: str = "text", block_tokens: int = BLOCK_TOKENS,
+                      file_blocks: int = FILE_BLOCKS) -> None:
     """Encode every text and write the ids to files below ``path`` in ascending order of ``key``.
 
-    ``tokenizer_file`` holds a byte-level BPE tokenizer. Each document's ids are followed by ``end_id``; a null text counts as empty. ``key`` is an integer; null keys are not allowed.
-    Files follow each other in the order of their names.
+    ``tokenizer_file`` holds a byte-level BPE tokenizer. Each document's ids are
+    followed by ``end_id``; a null text counts as empty. A text that spells a
+    special token has that token's id, as the tokenizer gives it. ``key`` is an
+    integer; null keys are not allowed, and rows that repeat a key are documents
+    of their own. A block ends with the document that fills ``block_tokens``,
+    and a file after ``file_blocks`` blocks. Files follow each other in the order
+    of their names.
     """
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -178,14 +185,14 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
                     lengths.append(len(ids) // 4 + 1)
                     parts += (ids, end)
                     tokens += lengths[-1]
-                    if tokens >= BLOCK_TOKENS:
+                    if tokens >= block_tokens:
                         yield block()
                         keys, lengths, parts, tokens = [], [], [], 0
         if keys:
             yield block()
 
     ordered = docs.select(F.col(key).cast("long"), text).repartitionByRange(key).sortWithinPartitions(key)
-    write_bytes(ordered.mapInArrow(blocks, "block binary"), F.col("block"), path, "\n")
+    write_bytes(ordered.mapInArrow(blocks, "block binary"), F.col("block"), path, "\n", max_records=file_blocks)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:

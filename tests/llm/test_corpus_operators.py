@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import fnmatch
+import gzip
+import io
 import os
 import random
 import re
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from storelens.llm import (
     archives,
@@ -222,10 +226,23 @@ def test_wordwise_encoding_equals_that_of_whole_texts(texts):
               "\u4e2d", "\U0001f600", "<|endoftext|>", "²", "\x1c", "'", "s"]
     mixed = ["".join(rng.choices(pieces, k=rng.randrange(1, 12))) for _ in range(4000)]
     mixed += [" ".join(rng.choices(pieces, k=6)) for _ in range(1000)] + [t or "" for _, t in texts]
-    whole = encoder.tokenizer.encode_batch(mixed, add_special_tokens=False)
+    whole = Tokenizer.from_file(file).encode_batch(mixed, add_special_tokens=False)
     assert encoder.encode(mixed) == [np.array(e.ids, dtype="<u4").tobytes() for e in whole]
 
 
+def test_token_files_are_cut_and_read_back_whole(spark, docs, texts, scratch):
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    token_files.write_token_files(docs, f"{scratch}/tokens", file, 0, block_tokens=300, file_blocks=2)
+    written = [name for name in os.listdir(f"{scratch}/tokens") if name.startswith("part-")]
+    got = {r.doc_id: (r.start, r.n_tokens, r.ids_crc32) for r in token_files.read_token_files(spark, f"{scratch}/tokens").collect()}
+    encoder, expected, start = Tokenizer.from_file(file), {}, 0
+    for i, text in sorted(texts):
+        ids = [*encoder.encode(text or "", add_special_tokens=False).ids, 0]
+        expected[i] = start, len(ids), zlib.crc32(np.array(ids, dtype="<u4").tobytes())
+        start += len(ids)
+    assert got == expected and len(written) > 3
+
+
 def test_mix_reaches_the_targets(spark):
     # Made-up texts: one domain has a marker word.
     rows = [(i, "plain words here " * 5 + ("awful" if i % 4 == 0 else "fine")) for i in range(200)] + [(200, None)]
@@ -268,4 +285,19 @@ def test_archives_of_both_versions(spark, scratch):
     assert bytes(rows["http://b/"].payload) == b"hello" and bytes(rows["http://c/"].payload) == b"\n\xff\n"
     assert rows["http://a/"].captured == "2001-02-03T04:05:06Z"
     with pytest.raises(ValueError, match="cut short"):
-        list(archives.arc_records(b"http://a/ 1.2.3.4 20010203040506 text/html 99\nshort"))
+        list(archives.arc_records(io.BytesIO(b"http://a/ 1.2.3.4 20010203040506 text/html 99\nshort")))
+
+
+def test_archives_are_cut_by_size(spark, scratch):
+    # Made-up captures: one without a URL, one repeated, and files compressed record by record.
+    page = lambda i: b"HTTP/1.1 200 OK\r\nContent-Length: 2000\r\n\r\n" + b"%2000d" % i
+    line = b"%s 1.2.3.4 200102030405%02d text/html %d\n"
+    os.makedirs(f"{scratch}/arc")
+    with open(f"{scratch}/arc/a.arc.gz", "wb") as file:
+        for i in [*range(20), 3]:
+            file.write(gzip.compress(line % (b"http://a/%d" % i if i else b"", i, len(page(i))) + page(i) + b"\n"))
+    archives.convert_arc(spark, f"{scratch}/arc", f"{scratch}/warc", file_bytes=5000)
+    files = [name for name in os.listdir(f"{scratch}/warc") if name.startswith("part-")]
+    rows = archives.read_warc(spark, f"{scratch}/warc").collect()
+    assert len(files) >= 10 and sorted(int(r.payload) for r in rows) == sorted([*range(20), 3])
+    assert [r.payload_bytes for r in rows] == [2000] * 21 and sum(r.url is None for r in rows) == 1
