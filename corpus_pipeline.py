@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.llm import decontaminate, jobs, mixing, near_duplicates, quality
+from storelens.operators.joins import semi_join_checked
 from storelens.session import run_folder
 from storelens.sources.catalog import TableSet
 
@@ -22,11 +23,21 @@ MIN_RATE = 0.5  # documents that the target mix draws less often than this are l
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return quality.judge(docs).where("kept").select(*docs.columns)
+    # Documents may have columns with the measures' names.
+    judged = quality.judge(docs.select(F.struct("*").alias("document"), "text"))
+    return judged.where("kept").select("document.*")
+
+
+def one_row_of_each_id(docs: DataFrame) -> DataFrame:
+    """``docs`` with one row of each ``doc_id``; only rows that repeat one are shuffled."""
+    repeated = docs.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    once = semi_join_checked(docs, repeated, ["doc_id"]).dropDuplicates(["doc_id"])
+    return docs.join(repeated, "doc_id", "left_anti").select(*docs.columns).unionByName(once)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
+    """The document with the smallest id of each group of near duplicates; rows that repeat an id go too."""
+    docs = one_row_of_each_id(docs)
     groups = near_duplicates.near_duplicate_groups(docs)
     return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
 
