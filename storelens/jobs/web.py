@@ -215,3 +215,17 @@ def page_transitions(spark: SparkSession, base_dir: str) -> DataFrame:
 def visitor_cohort_value(spark: SparkSession, base_dir: str) -> DataFrame:
     t = WebTables(spark, base_dir)
     return visitors.visitor_cohort_value(t.sessions, t.orders)
+
+
+def return_survival(spark: SparkSession, base_dir: str) -> DataFrame:
+    return visitors.return_survival(WebTables(spark, base_dir).sessions)
+
+
+def channel_removal_effect(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = WebTables(spark, base_dir)
+    return attribution.channel_removal_effect(t.sessions, t.orders)
+
+
+def page_test_intervals(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = WebTables(spark, base_dir)
+    return pages.page_test_intervals(t.sessions, t.pageviews, t.orders)

@@ -16,10 +16,11 @@ order fans out to at most one row per channel group.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storelens.operators.running import running_totals
+from storelens.operators.running import following_values, running_totals
 from storelens.operators.web import SESSION, distinct_sessions
 from storelens.plans.web.visitors import channel_group
 
@@ -84,3 +85,51 @@ def channel_credit_summary(attribution: DataFrame) -> DataFrame:
         F.sum("credited_revenue").alias("credited_revenue"),
         F.count_if("is_last_touch").alias("last_touch_orders"),
     )
+
+
+ORDER, LOST = "order", "lost"
+
+
+def channel_moves(sessions: DataFrame, orders: DataFrame) -> DataFrame:
+    """How often visitors' journeys go from one channel group to the next: ``channel_group``, ``next``, ``moves``.
+
+    A journey ends in ``order`` at a session that placed one, and the visitor's
+    next session begins a new one; a journey without an order ends in ``lost``.
+    The group before a journey's first session is null.
+    """
+    placed = orders.select(SESSION).distinct().withColumn("placed", F.lit(True))
+    visits = distinct_sessions(sessions.where(F.col("user_id").isNotNull())).join(placed, SESSION, "left").select(
+        "user_id", SESSION, channel_group().alias("channel_group"), "placed")
+    steps = following_values(visits, ["user_id"], SESSION, "channel_group", "following")
+    moves = steps.groupBy("channel_group", F.when(F.col("placed"), ORDER).otherwise(
+        F.coalesce("following", F.lit(LOST))).alias("next")).agg(F.count("*").alias("moves"))
+    first = visits.groupBy("user_id").agg(F.min_by("channel_group", SESSION).alias("next")).select("next")
+    begun = first.union(steps.where(F.col("placed") & F.col("following").isNotNull()).select("following"))
+    return moves.union(begun.groupBy("next").agg(F.count("*").alias("moves")).select(F.lit(None), "next", "moves"))
+
+
+def order_chance(begin: np.ndarray, moves: np.ndarray, ordered: np.ndarray) -> float:
+    """Chance that a walk over the groups ends in an order, by the shares of its beginnings, moves and orders."""
+    return float(begin @ np.linalg.solve(np.eye(len(begin)) - moves, ordered))
+
+
+def channel_removal_effect(sessions: DataFrame, orders: DataFrame) -> DataFrame:
+    """The share of orders that would be lost if visitors no longer came through a channel group.
+
+    Journeys are taken as walks in which each move depends on the present
+    group only. Without a group, every beginning in it and every move into it
+    is lost. Only the counts of moves between groups come to the driver.
+    """
+    counts = {(r["channel_group"], r["next"]): r["moves"] for r in channel_moves(sessions, orders).collect()}
+    groups = sorted({group for group, _ in counts if group is not None})
+    table = np.array([[counts.get((a, b), 0) for b in (*groups, ORDER)] for a in (None, *groups)], dtype=float)
+    totals = np.array([sum(n for (group, _), n in counts.items() if group == a) for a in (None, *groups)], dtype=float)
+    shares = table.reshape(len(groups) + 1, -1) / np.maximum(totals, 1)[:, None]
+    begin, moves, ordered = shares[0, :-1], shares[1:, :-1], shares[1:, -1]
+    rows = []
+    whole = order_chance(begin, moves, ordered)
+    for i, group in enumerate(groups):
+        stay = np.delete(np.arange(len(groups)), i)
+        left = order_chance(begin[stay], moves[np.ix_(stay, stay)], ordered[stay])
+        rows.append((group, int(totals[i + 1]), 1 - left / whole if whole else None))
+    return sessions.sparkSession.createDataFrame(rows, "channel_group string, sessions long, removal_effect double")

@@ -117,10 +117,10 @@ GROUP BY u.pageview_url
 """
 
 
-def landing_page_test(sessions: DataFrame, pageviews: DataFrame, control: str = "/home",
-                      variant: str = "/lander-1", end: str = "2012-07-28",
-                      where: Column | None = None) -> DataFrame:
-    """Bounce rates of two landing pages for paid sessions, or those of ``where``, during the test.
+def landing_test_sessions(sessions: DataFrame, pageviews: DataFrame, control: str = "/home",
+                          variant: str = "/lander-1", end: str = "2012-07-28",
+                          where: Column | None = None) -> DataFrame:
+    """``landing_page`` and whether it ``bounced``, for each paid session, or each of ``where``, of a landing page test.
 
     The test starts after the variant's first view: eligible views have a
     higher id than it (the first view itself is out) and precede ``end``.
@@ -132,8 +132,18 @@ def landing_page_test(sessions: DataFrame, pageviews: DataFrame, control: str =
         sessions.where(studied_traffic(where)).select(SESSION).join(tested, SESSION, "left_semi").distinct())
     views = prune_to_keys(pageviews, paid, [SESSION]).withColumn("eligible", eligible)
     landing = session_landing(views, eligible=F.col("eligible")).join(paid, SESSION, "left_semi")
+    return landing.where(F.col("landing_page").isin(control, variant)).select("landing_page", "bounced")
+
+
+def landing_page_test(sessions: DataFrame, pageviews: DataFrame, control: str = "/home",
+                      variant: str = "/lander-1", end: str = "2012-07-28",
+                      where: Column | None = None) -> DataFrame:
+    """Bounce rates of two landing pages for paid sessions, or those of ``where``, during the test.
+
+    See :func:`landing_test_sessions` for the test's scope.
+    """
     return (
-        landing.where(F.col("landing_page").isin(control, variant))
+        landing_test_sessions(sessions, pageviews, control, variant, end, where)
         .groupBy("landing_page")
         .agg(F.count("*").alias("total_sessions"), F.count_if("bounced").alias("bounce_sessions"))
         .withColumn("bounce_rate", ratio("bounce_sessions", "total_sessions"))
@@ -299,11 +309,12 @@ FROM f
 """
 
 
-def billing_page_test(pageviews: DataFrame, orders: DataFrame, control: str = "/billing",
-                      variant: str = "/billing-2", end: str = "2012-11-10") -> DataFrame:
-    """Order rate per billing page seen, from the variant's first view (inclusive) to ``end``.
+def billing_test_sessions(pageviews: DataFrame, orders: DataFrame, control: str = "/billing",
+                          variant: str = "/billing-2", end: str = "2012-11-10") -> DataFrame:
+    """``billing_version_seen`` and the number of ``orders`` (NULL without any) of each session of a billing page test.
 
-    A session that saw both pages counts under both.
+    The test runs from the variant's first view (inclusive) to ``end``. A
+    session that saw both pages has a row for each.
     """
     start_id = first_view_id(pageviews, variant)
     seen = computed_once(
@@ -313,8 +324,17 @@ def billing_page_test(pageviews: DataFrame, orders: DataFrame, control: str = "/
         .distinct()
     )
     per_session = order_totals(prune_to_keys(orders, seen, [SESSION])).select(SESSION, "orders")
+    return seen.join(per_session, SESSION, "left").select("billing_version_seen", "orders")
+
+
+def billing_page_test(pageviews: DataFrame, orders: DataFrame, control: str = "/billing",
+                      variant: str = "/billing-2", end: str = "2012-11-10") -> DataFrame:
+    """Order rate per billing page seen, from the variant's first view (inclusive) to ``end``.
+
+    A session that saw both pages counts under both.
+    """
     return (
-        seen.join(per_session, SESSION, "left")
+        billing_test_sessions(pageviews, orders, control, variant, end)
         .groupBy("billing_version_seen")
         .agg(F.count("*").alias("sessions"), F.coalesce(F.sum("orders"), F.lit(0)).alias("orders"))
         .withColumn("billing_to_order_rate", ratio("orders", "sessions"))
@@ -339,3 +359,54 @@ SELECT v.billing_version_seen,
 FROM v LEFT JOIN o ON o.website_session_id = v.website_session_id
 GROUP BY v.billing_version_seen
 """
+
+
+Z_95 = 1.96  # standard errors on each side of a 95% confidence interval
+
+
+def difference_interval(outcomes: DataFrame, page: str, outcome: Column, control: str, variant: str) -> DataFrame:
+    """How a variant's mean outcome per session differs from the control's, with a 95% confidence interval (one row).
+
+    Sessions are independent, so the variances of both means add up.
+    """
+    aggs = []
+    for name, url in (("control", control), ("variant", variant)):
+        value = F.when(F.col(page) == url, outcome.cast("double"))
+        aggs += [F.count(value).alias(f"{name}_sessions"), F.avg(value).alias(f"{name}_rate"),
+                 (F.var_pop(value) / F.nullif(F.count(value), F.lit(0))).alias(f"{name}_error")]
+    margin = Z_95 * F.sqrt(F.col("control_error") + F.col("variant_error"))
+    return (outcomes.agg(*aggs).withColumn("difference", F.col("variant_rate") - F.col("control_rate"))
+            .select("control_sessions", "variant_sessions", "control_rate", "variant_rate", "difference",
+                    (F.col("difference") - margin).alias("difference_low"),
+                    (F.col("difference") + margin).alias("difference_high")))
+
+
+def page_test_intervals(sessions: DataFrame, pageviews: DataFrame, orders: DataFrame) -> DataFrame:
+    """Whether the landing test's bounces and the billing test's orders differ by more than chance; one row for each."""
+    landing = difference_interval(landing_test_sessions(sessions, pageviews), "landing_page", F.col("bounced"),
+                                  "/home", "/lander-1")
+    billing = difference_interval(billing_test_sessions(pageviews, orders), "billing_version_seen",
+                                  F.coalesce("orders", F.lit(0)), "/billing", "/billing-2")
+    return landing.select(F.lit("landing").alias("test"), "*").union(billing.select(F.lit("billing"), "*"))
+
+
+_INTERVAL_SQL = """
+SELECT '{test}' AS test, nc, nv, rc, rv, rv - rc AS difference,
+       rv - rc - 1.96 * SQRT(vc / nc + vv / nv) AS difference_low,
+       rv - rc + 1.96 * SQRT(vc / nc + vv / nv) AS difference_high
+FROM (SELECT COUNT(*) FILTER (page = '{control}') AS nc, COUNT(*) FILTER (page = '{variant}') AS nv,
+             AVG(x) FILTER (page = '{control}') AS rc, AVG(x) FILTER (page = '{variant}') AS rv,
+             VAR_POP(x) FILTER (page = '{control}') AS vc, VAR_POP(x) FILTER (page = '{variant}') AS vv
+      FROM {outcomes})
+"""
+
+PAGE_TEST_INTERVALS_SQL = (
+    "WITH a AS (" + LANDING_PAGE_TEST_SQL[:LANDING_PAGE_TEST_SQL.rindex("SELECT l.landing_page")] + """
+  SELECT l.landing_page AS page, CAST(n.pages = 1 AS DOUBLE) AS x
+  FROM l JOIN n ON n.website_session_id = l.website_session_id
+), b AS (""" + BILLING_PAGE_TEST_SQL[:BILLING_PAGE_TEST_SQL.rindex("SELECT v.billing_version_seen")] + """
+  SELECT v.billing_version_seen AS page, CAST(COUNT(o.order_id) AS DOUBLE) AS x
+  FROM v LEFT JOIN o ON o.website_session_id = v.website_session_id
+  GROUP BY v.billing_version_seen, v.website_session_id
+)""" + _INTERVAL_SQL.format(test="landing", control="/home", variant="/lander-1", outcomes="a")
+    + "UNION ALL" + _INTERVAL_SQL.format(test="billing", control="/billing", variant="/billing-2", outcomes="b"))

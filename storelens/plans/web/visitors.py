@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from storelens.functions.dates import between_days
 from storelens.functions.metrics import ratio
-from storelens.operators.running import running_totals
+from storelens.operators.running import following_values, running_totals
 from storelens.operators.web import SESSION, distinct_sessions, order_totals, session_orders
 
 
@@ -198,3 +198,46 @@ SELECT cohort_month, months_since, cohort_visitors, active_visitors, orders, rev
        SUM(revenue) OVER (PARTITION BY cohort_month ORDER BY months_since)::DOUBLE / cohort_visitors AS value_to_date
 FROM m JOIN c USING (cohort_month)
 """
+
+
+def return_survival(sessions: DataFrame) -> DataFrame:
+    """The share of new visitors who have not come back after so many days (Kaplan-Meier).
+
+    Visitors who haven't returned yet count as long as they were observed, up
+    to the last session of the table. One row for each number of days after
+    which someone returned. Visitors whose first known session is flagged as a
+    repeat are left out: their real first visit is unknown.
+    """
+    visits = sessions.where(F.col("user_id").isNotNull()).select(
+        "user_id", SESSION, F.to_date("created_at").alias("day"), "is_repeat_session")
+    visits = following_values(visits, ["user_id"], SESSION, "day", "next_day")
+    first = visits.groupBy("user_id").agg(F.min_by(F.struct("is_repeat_session", "day", "next_day"), SESSION).alias("first"))
+    until = F.coalesce("first.next_day", sessions.select(F.to_date(F.max("created_at"))).scalar())
+    by_days = (first.where("first.is_repeat_session = 0")
+               .groupBy(F.date_diff(until, "first.day").alias("days"))
+               .agg(F.count("*").alias("visitors"), F.count("first.next_day").alias("returned")))
+    # One row for each number of days, so the windows below don't grow with the visitors.
+    at_risk = by_days.withColumn("at_risk", F.sum("visitors").over(Window.orderBy(F.desc("days"))))
+    share = F.product(1 - F.col("returned") / F.col("at_risk")).over(Window.orderBy("days"))
+    return at_risk.where("returned > 0").select("days", "at_risk", "returned", share.alias("not_back"))
+
+
+RETURN_SURVIVAL_SQL = """
+WITH s AS (
+  SELECT DISTINCT website_session_id, user_id, is_repeat_session, CAST(created_at AS DATE) AS day
+  FROM website_sessions WHERE user_id IS NOT NULL
+),
+n AS (
+  SELECT *, LEAD(day) OVER w AS next_day, ROW_NUMBER() OVER w AS visit
+  FROM s WINDOW w AS (PARTITION BY user_id ORDER BY website_session_id)
+),
+v AS (
+  SELECT COALESCE(next_day, (SELECT CAST(MAX(created_at) AS DATE) FROM website_sessions)) - day AS days, next_day
+  FROM n WHERE visit = 1 AND is_repeat_session = 0
+),
+d AS (SELECT days, COUNT(*) AS visitors, COUNT(next_day) AS returned FROM v GROUP BY days),
+r AS (SELECT *, SUM(visitors) OVER (ORDER BY days DESC) AS at_risk FROM d)
+SELECT CAST(days AS INTEGER) AS days, at_risk, returned,
+       PRODUCT(1 - returned / at_risk) OVER (ORDER BY days) AS not_back
+FROM r WHERE returned > 0
+"""
