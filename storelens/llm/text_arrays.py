@@ -49,8 +49,8 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[ord("A"):ord("Z") + 1] += 32
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[ord("A"):ord("Z") + 1] += 32
 _powers = [np.ones(1, dtype=np.uint64), np.ones(1, dtype=np.uint64)]
 
 
@@ -92,7 +92,7 @@ def find_words(data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray) -> Wo
     starts, ends = np.flatnonzero(opens), np.flatnonzero(closes) + 1
     powers, inverses = _power_tables(len(data) + 1)
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum((_LOWER[data].astype(np.uint64) + np.uint64(1)) * powers[:len(data)], out=sums[1:])
+    np.cumsum((LOWER[data].astype(np.uint64) + np.uint64(1)) * powers[:len(data)], out=sums[1:])
     hashes = mix((sums[ends] - sums[starts]) * inverses[starts])
     return Words(hashes, starts, ends, np.searchsorted(starts, offsets))
 

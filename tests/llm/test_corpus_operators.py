@@ -161,7 +161,8 @@ def test_language_model_is_normalised_and_learns():
     rng = np.random.default_rng(0)
     counts = rng.integers(0, 3, (20, 20)).astype(float)
     counts[np.arange(20), (np.arange(20) + 1) % 20] += 200
-    chances = language_model.train(counts, width=16)
+    context, target, bias = language_model.train(counts, width=16)
+    chances = language_model.log_chances(context @ target.T + bias)
     assert np.allclose(np.exp(chances).sum(axis=1), 1)
     alone = np.log(counts.sum(axis=0) / counts.sum())
     assert (counts * chances).sum() > (counts * alone).sum() / 2
@@ -178,6 +179,61 @@ def test_scores_of_all_texts(docs, texts):
         assert row.base_score == pytest.approx(base) and row.score < 0
 
 
+def test_model_scores_equal_a_plain_version(spark, docs, texts):
+    lm, training = language_model, docs.where(F.col("doc_id") % 5 != 0).select("text")
+    corpus = lm.learn_counts(training)
+    model = lm.train_model(training, corpus)
+    hashed = lambda word: lm.find_words(np.frombuffer(word.encode(), np.uint8), np.array([0, len(word.encode())]), lm.IN_WORD)
+    token = lambda word: int(hashed(word).hashes.view(np.int64)[0]) if word != "\n" else lm.END
+    ending = lambda word: int.from_bytes(word.lower().encode()[-3:][::-1], "little") if word != "\n" else 0
+    vocabulary = {int(w): i for i, w in enumerate(corpus.words)}
+
+    def class_of(word):
+        own, endings = corpus.classes
+        if token(word) in own:
+            return own.tolist().index(token(word))
+        if ending(word) in endings:
+            return lm.OWN_CLASSES + endings.tolist().index(ending(word))
+        return lm.OWN_CLASSES + lm.ENDINGS + ending(word) % 256 % lm.LAST_BYTES
+
+    def vector(word):
+        at = vocabulary.get(token(word))
+        return model.other[class_of(word)] if at is None else model.vectors[at]
+
+    def chances(before):
+        hidden = sum(w * vector(word) for w, word in zip(model.weights, reversed(before)))
+        scores = (model.target @ hidden + model.bias).astype(float)
+        scores = np.exp(scores - scores.max())
+        return scores / scores.sum()
+
+    def share(word):
+        at, c = vocabulary.get(token(word)), class_of(word)
+        return 1 if c < lm.OWN_CLASSES else ((0 if at is None else corpus.counts[at]) + 0.1) / 10 ** corpus.shares[c]
+
+    got = {r.doc_id: r.score for r in lm.score_documents(docs, F.col("doc_id") % 5 != 0).collect()}
+    for i, text in texts[:25]:
+        words = ["\n", *WORD.findall((text or "").translate(str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"))), "\n"]
+        plain = sum(np.log10(chances(words[max(0, j - lm.BEFORE):j])[class_of(words[j])] * share(words[j]))
+                    for j in range(1, len(words)))
+        assert got[i] == pytest.approx(plain, rel=1e-4)
+    # All known words and one unknown word of each class share all of the probability.
+    seen = {w for i, t in texts if i % 5 for w in [*WORD.findall((t or "").lower()), "\n"]}
+    of_class = chances(["\n", "w1"])
+    known = sum(of_class[class_of(w)] * share(w) for w in seen)
+    unknown = sum(of_class[c] * 0.1 / 10 ** corpus.shares[c] for c in range(lm.OWN_CLASSES, lm.CLASSES))
+    unused = of_class[len(corpus.classes.own):lm.OWN_CLASSES].sum()
+    assert known + unknown + unused == pytest.approx(1, rel=1e-4)
+
+
+def test_word_vectors_tell_topics_apart(spark):
+    # Made-up texts in two vocabularies: once a few words are known, the model expects those of their own kind.
+    rng = random.Random(4)
+    rows = [(i, " ".join(rng.choices([f"{j}x{j}{'ab'[i % 2]}" for j in range(300)], k=60))) for i in range(300)]
+    scores = language_model.score_documents(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") < 250)
+    held_out = scores.where("doc_id >= 250").agg(F.sum("score"), F.sum("base_score"), F.sum("n_tokens")).first()
+    assert (held_out[0] - held_out[1]) / held_out[2] > 0.2  # two equal halves allow log10(2) = 0.3
+
+
 def test_globs_match_like_a_plain_matcher():
     globs = ["*", "a*b", "*.example.org/es/*", "?b*", "x" * 70 + "*y", "[*]lit*"]
     urls = ["", "a", "ab", "azzb", "éb", "www.example.org/es/1", "example.org/es/", "x" * 71 + "zy", "*literal", "b" * 300]
