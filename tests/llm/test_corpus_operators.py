@@ -32,6 +32,10 @@ from storelens.llm import (
 WORD = re.compile(r"[^ \t-\r]+")
 
 
+def ascii_lower(text: str | None) -> str:
+    return re.sub("[A-Z]", lambda found: found[0].lower(), text or "")
+
+
 def made_up_texts(n: int = 60) -> list[tuple[int, str | None]]:
     """Random texts with copies, near copies, repeated lines, and null, empty and one-word texts."""
     rng = random.Random(5)
@@ -185,7 +189,7 @@ def test_model_scores_equal_a_plain_version(spark, docs, texts):
     model = lm.train_model(training, corpus)
     hashed = lambda word: lm.find_words(np.frombuffer(word.encode(), np.uint8), np.array([0, len(word.encode())]), lm.IN_WORD)
     token = lambda word: int(hashed(word).hashes.view(np.int64)[0]) if word != "\n" else lm.END
-    ending = lambda word: int.from_bytes(word.lower().encode()[-3:][::-1], "little") if word != "\n" else 0
+    ending = lambda word: int.from_bytes(word.encode()[-3:], "big") if word != "\n" else 0
     vocabulary = {int(w): i for i, w in enumerate(corpus.words)}
 
     def class_of(word):
@@ -212,12 +216,12 @@ def test_model_scores_equal_a_plain_version(spark, docs, texts):
 
     got = {r.doc_id: r.score for r in lm.score_documents(docs, F.col("doc_id") % 5 != 0).collect()}
     for i, text in texts[:25]:
-        words = ["\n", *WORD.findall((text or "").translate(str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"))), "\n"]
+        words = ["\n", *WORD.findall(ascii_lower(text)), "\n"]
         plain = sum(np.log10(chances(words[max(0, j - lm.BEFORE):j])[class_of(words[j])] * share(words[j]))
                     for j in range(1, len(words)))
         assert got[i] == pytest.approx(plain, rel=1e-4)
     # All known words and one unknown word of each class share all of the probability.
-    seen = {w for i, t in texts if i % 5 for w in [*WORD.findall((t or "").lower()), "\n"]}
+    seen = {w for i, t in texts if i % 5 for w in [*WORD.findall(ascii_lower(t)), "\n"]}
     of_class = chances(["\n", "w1"])
     known = sum(of_class[class_of(w)] * share(w) for w in seen)
     unknown = sum(of_class[c] * 0.1 / 10 ** corpus.shares[c] for c in range(lm.OWN_CLASSES, lm.CLASSES))
