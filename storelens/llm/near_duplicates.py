@@ -7,9 +7,15 @@ the threshold miss each other in all lists with a chance below one in a
 billion. Sets that are connected through the lists form a family, and only
 families are compared, by the sets' full contents:
 
-* A large family is dealt into blocks by set size and hash. Blocks whose sizes
-  are too far apart can't hold a similar pair and are skipped unread.
-* Within a block pair, the answers already computed for one set are used for
+* A small family is compared in one task. A large one is dealt into blocks by
+  set size and hash, and each block first meets the few sets in the family's
+  middle, those whose lists are longest. Most copies of a text are linked
+  there, each set read a fixed number of times.
+* Only lists that still hold unconnected sets are followed up, in further
+  rounds over ever smaller families. What resists is compared block by block,
+  but no two sets of the family's largest group again. Blocks whose sizes are
+  too far apart can't hold a similar pair and are skipped unread.
+* Within a block, the answers already computed for one set are used for
   those similar to it. Jaccard distance obeys the triangle inequality, so a
   set whose distance from the first set differs too much needs no comparison;
   and what is linked already isn't compared again, as only reachability counts.
@@ -22,10 +28,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storelens.llm.components import connected_components
+from storelens.llm.settled import settled
 from storelens.llm.text_arrays import WHITE_SPACE, Words, find_words, gram_hashes, mix, separators, text_slices
 from storelens.operators.joins import semi_join_checked
 from storelens.session import ensure_checkpoint_dir
@@ -34,6 +41,8 @@ IN_WORD = separators(WHITE_SPACE)
 KEY_ORDERS = 5          # hash orders combined into one index key
 MISS = 1e-9             # chance that a pair at the threshold shares no key
 BLOCK_SETS = 400        # expected sets in a block
+BLOCK_SHINGLES = 4_000_000  # and shingles, of 8 bytes each
+MIDDLES = 8             # sets of each size band that all blocks of a large family meet first
 
 
 def shingle_sets(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -147,8 +156,8 @@ def _sets(docs: DataFrame, length: int) -> DataFrame:
 
 
 def _compared(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """Links among the sets of each group; the rows of a group (``low``, ``high``) follow each other."""
-    group, docs, sets = None, [], []
+    """Links among the sets of each ``part``; the rows of a part follow each other."""
+    current, docs, sets = None, [], []
 
     def links() -> pa.RecordBatch:
         bounds = np.concatenate(([0], np.cumsum([len(s) // 8 for s in sets], dtype=np.int64)))
@@ -157,44 +166,104 @@ def _compared(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Re
                                            pa.array([docs[j] for _, j in pairs], pa.int64())], ["a", "b"])
 
     for batch in batches:
-        for low, high, doc, members in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            if (low, high) != group:
+        for part, doc, members in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            if part != current:
                 if len(docs) > 1:
                     yield links()
-                group, docs, sets = (low, high), [], []
+                current, docs, sets = part, [], []
             docs.append(doc)
             sets.append(members)
     if len(docs) > 1:
         yield links()
 
 
-def _dealt(families: DataFrame, percent: int) -> DataFrame:
-    """Groups (``low``, ``high``) in which each ``doc`` of a family must be compared.
+def _blocks(sets: Column, shingles: Column) -> Column:
+    """Blocks needed for so many sets and shingles."""
+    return F.ceil(F.greatest(sets / BLOCK_SETS, F.coalesce(shingles, F.lit(0)) / BLOCK_SHINGLES)).cast("long")
 
-    A family that fits a block is one group. Larger ones are cut into bands of
-    set sizes, so wide that similar sets lie in the same or the next band, and
-    bands into blocks by hash; each pair of blocks that may hold similar sets
-    is a group.
+
+def dealt(sets: DataFrame, percent: int) -> DataFrame:
+    """``doc`` and the ``parts`` in which each set of a large ``family`` must be compared.
+
+    Every set of similar size meets every ``loose`` one in some part; other
+    pairs may not meet. Bands of set sizes are so wide that similar sets lie in
+    the same or the next band. A part is one block of all sets and one of loose
+    sets, so a set is copied once for each block of loose sets near it.
     """
     width = math.log(100 / percent) + 1e-9
-    banded = families.withColumn("band", F.floor(F.log("n") / width).cast("long"))
-    blocks = banded.groupBy("component", "band").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("long").alias("own"))
-    totals = families.groupBy("component").agg((F.count("*") <= BLOCK_SETS).alias("small"))
-    lower = blocks.select("component", (F.col("band") + 1).alias("band"), F.col("own").alias("below"))
-    upper = blocks.select("component", (F.col("band") - 1).alias("band"), F.col("own").alias("above"))
-    plan = (blocks.join(lower, ["component", "band"], "left").join(upper, ["component", "band"], "left")
-            .join(totals, "component").fillna(0, ["below", "above"]))
-    number = F.pmod(F.xxhash64("doc"), F.col("own"))
-    name = lambda band, block: F.xxhash64("component", band, block)
+    banded = sets.select("doc", "family", "n", "loose", F.floor(F.log("n") / width).cast("long").alias("band"))
+    bands = banded.groupBy("family", "band").agg(
+        _blocks(F.count("*"), F.sum("n")).alias("all"),
+        _blocks(F.count_if("loose"), F.sum(F.when(F.col("loose"), F.col("n")))).alias("free"))
+    own = F.col("step") == 0
+    plan = bands.withColumn("step", F.explode(F.array(F.lit(-1), F.lit(0), F.lit(1)))).groupBy(
+        "family", (F.col("band") + F.col("step")).alias("band")).agg(
+        F.collect_list(F.struct("band", "all", "free")).alias("near"),
+        *[F.max(F.when(own, F.col(c))).alias(c) for c in ("all", "free")]).where("all > 0")
+
     upto = lambda n: F.when(n > 0, F.sequence(F.lit(0).cast("long"), n - 1)).otherwise(F.array().cast("array<long>"))
-    pair = lambda x, y: F.struct(F.least(x, y).alias("low"), F.greatest(x, y).alias("high"))
-    me = name(F.col("band"), number)
-    groups = F.when(F.col("small"), F.array(pair(F.col("component"), F.col("component")))).otherwise(F.concat(
-        F.transform(upto(F.col("own")), lambda i: pair(me, name(F.col("band"), i))),
-        F.transform(upto(F.col("below")), lambda i: pair(me, name(F.col("band") - 1, i))),
-        F.transform(upto(F.col("above")), lambda i: pair(me, name(F.col("band") + 1, i)))))
-    return (banded.join(plan, ["component", "band"])
-            .select("doc", groups.alias("groups")))
+    part = lambda *block_pair: F.xxhash64("family", *block_pair)
+    number = lambda blocks: F.pmod(F.xxhash64("doc"), F.col(blocks))
+    met = F.flatten(F.transform("near", lambda b: F.concat(
+        F.transform(upto(b["free"]), lambda i: part("band", number("all"), b["band"], i)),
+        F.when(F.col("loose"), F.transform(upto(b["all"]), lambda i: part(b["band"], i, "band", number("free"))))
+        .otherwise(F.array().cast("array<long>")))))
+    return banded.join(plan, ["family", "band"]).select(
+        "doc", F.array_distinct(met).alias("parts"))
+
+
+def _links(texts: DataFrame, parts: DataFrame, length: int, percent: int) -> DataFrame:
+    """Links ``a``, ``b`` that connect the similar sets of each part."""
+    sets = _sets(semi_join_checked(texts, parts, ["doc"]), length)
+    groups = (sets.join(parts, "doc").select(F.explode("parts").alias("part"), "doc", "members")
+              .repartition("part").sortWithinPartitions("part"))
+    return groups.mapInArrow(lambda batches: _compared(batches, percent), "a long, b long")
+
+
+def _connected(classes: DataFrame, texts: DataFrame, length: int, percent: int) -> DataFrame:
+    """``node`` and ``component`` of all sets that are similar to another; ``classes`` has each set once."""
+    sets = classes.withColumn("component", F.col("doc"))
+    found, before = None, math.inf
+    while True:
+        entries = sets.select("doc", "component", F.explode("keys").alias("entry"))
+        lists = entries.groupBy("entry").agg(
+            F.min("doc").alias("first"), F.count("*").alias("size"), F.min("component").alias("low"),
+            F.max("component").alias("high")).where("low < high").select("entry", "first", "size")
+        listed = entries.join(lists, "entry")
+        families = connected_components(listed.where("first < doc").select(
+            F.col("first").alias("a"), F.col("doc").alias("b"))).toDF("doc", "family")
+        families = families.join(sets.select("doc", "n", "component"), "doc").checkpoint()
+        sizes = families.groupBy("family").agg((_blocks(F.count("*"), F.sum("n")) <= 1).alias("small"))
+        families = families.join(sizes, "family")
+        parts = families.where("small").select("doc", F.array("family").alias("parts"))
+        large = families.where("not small").select("doc", "family", "n", "component")
+        left = large.count()
+        last = left > before / 2
+        if left and last:
+            groups = large.groupBy("family", "component").agg(F.count("*").alias("own"))
+            largest = groups.groupBy("family").agg(F.max_by("component", "own").alias("main"))
+            loose = large.join(largest, "family").withColumn(
+                "loose", F.col("component") != F.col("main"))
+            parts = parts.union(dealt(loose, percent))
+        elif left:
+            weights = listed.groupBy("doc").agg(F.sum("size").alias("weight"))
+            size = F.floor(F.log("n") / math.log(100 / percent)) if percent < 100 else F.col("n")
+            middles = large.join(weights, "doc").groupBy("family", size, F.pmod(F.xxhash64("doc"), F.lit(MIDDLES))).agg(
+                F.max_by("doc", "weight").alias("doc")).select("doc", F.lit(True).alias("middle")).distinct()
+            loose = large.join(middles, "doc", "left").withColumn("loose", F.col("middle").isNotNull())
+            parts = parts.union(dealt(loose, percent))
+        links = _links(texts, parts, length, percent)
+        if found is not None:
+            links = links.union(found.select("node", "component"))
+        found = connected_components(links)
+        if last or not left:
+            return found
+        before = left
+        sets = (classes.join(large.select("doc"), "doc", "left_semi")
+                .join(found.withColumnRenamed("node", "doc"), "doc", "left")
+                .withColumn("component", F.coalesce("component", "doc")))
+        # Fresh columns: Spark's planner would carry what it knows of the old ones through every round.
+        sets = settled(sets, ["doc", "n", "keys", "component"]).checkpoint()
 
 
 def near_duplicate_groups(docs: DataFrame, length: int = 5, percent: int = 80, key: str = "doc_id",
@@ -206,7 +275,8 @@ def near_duplicate_groups(docs: DataFrame, length: int = 5, percent: int = 80, k
     separated by white space and compared with A-Z lower-cased.
     ``component_id`` is the smallest key reachable by links. A document
     without words, or with a null text, is linked with nothing. ``key`` is an
-    integer without nulls.
+    integer without nulls. Each row gives a row, also where rows repeat a key;
+    texts under one key count as linked.
     """
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
@@ -215,21 +285,8 @@ def near_duplicate_groups(docs: DataFrame, length: int = 5, percent: int = 80, k
     described = _described(docs, key, text, length, keys).checkpoint()
     classes = described.where("n > 0").groupBy("content").agg(
         F.min("doc").alias("doc"), F.any_value("n").alias("n"), F.any_value("keys").alias("keys"))
-
-    entries = classes.select("doc", F.explode("keys").alias("entry"))
-    lists = entries.groupBy("entry").agg(F.min("doc").alias("a"), F.max("doc").alias("last")).where("a < last")
-    stars = entries.join(lists, "entry").where("a < doc").select("a", F.col("doc").alias("b"))
-    families = connected_components(stars).withColumnRenamed("node", "doc").join(
-        classes.select("doc", "n"), "doc").checkpoint()
-
-    texts = semi_join_checked(docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text")),
-                              families, ["doc"])
-    groups = (_sets(texts, length).join(_dealt(families, percent), "doc")
-              .select(F.explode("groups").alias("g"), "doc", "members")
-              .select("g.low", "g.high", "doc", "members")
-              .repartition("low", "high").sortWithinPartitions("low", "high"))
-    links = groups.mapInArrow(lambda batches: _compared(batches, percent), "a long, b long")
-    found = connected_components(links)
+    texts = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
+    found = _connected(classes.select("doc", "n", "keys"), texts, length, percent)
 
     grouped = classes.select("content", "doc").join(found.withColumnRenamed("node", "doc"), "doc", "left").select(
         "content", F.coalesce("component", "doc").alias("component"))

@@ -142,6 +142,39 @@ def test_links_of_a_large_family_are_whole():
     assert groups(near_duplicates.linked_pairs(np.concatenate(sets), bounds, 90)) == groups(every)
 
 
+def test_large_families_are_compared_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_SETS", 8)
+    monkeypatch.setattr(near_duplicates, "MIDDLES", 2)
+    rng = random.Random(4)
+    rows, shared = [], [f"s{i}" for i in range(70)]
+    for cluster in range(5):  # made-up copies of five texts that share a long passage
+        base = shared + [f"c{cluster}_{i}" for i in range(30)]
+        for copy in range(30):
+            words = list(base)
+            for _ in range(rng.randrange(4)):
+                words[rng.randrange(len(words))] = f"x{rng.random()}"
+            rows.append((len(rows), " ".join(words + [f"e{i}" for i in range(copy % 7)])))
+    sets = [{tuple(w[j:j + 3]) for j in range(len(w) - 2)} for w in (text.split() for _, text in rows)]
+    least = list(range(len(rows)))
+    pairs = [(a, b) for a in least for b in range(a) if 100 * len(sets[a] & sets[b]) >= 90 * len(sets[a] | sets[b])]
+    for _ in range(20):
+        for a, b in pairs:
+            least[a] = least[b] = min(least[a], least[b])
+    got = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), 3, 90)
+    assert {r.doc_id: r.component_id for r in got.collect()} == dict(enumerate(least))
+
+
+def test_copies_of_sets_grow_with_their_number(spark):
+    def copies(n):
+        sets = spark.range(n).select(F.col("id").alias("doc"), F.lit(1).alias("family"), (100 + F.col("id") % 9).alias("n"),
+                                     (F.col("id") < 8).alias("loose"))
+        parts = near_duplicates.dealt(sets, 90)
+        assert parts.count() == n
+        return parts.agg(F.sum(F.size("parts"))).first()[0]
+
+    assert copies(40_000) < 2.1 * copies(20_000) < 2.1 * 3 * 20_000
+
+
 def test_contamination(spark, docs, texts):
     word = re.compile(r"[0-9a-z\u0080-\U0010ffff]+")
     long_text = next(t for i, t in texts if i > 8 and len((t or "").split()) > 40)
