@@ -38,8 +38,6 @@ FREQUENT = 1 << 18      # words whose counts and vectors every task holds; count
 WIDTH = 16              # of a vector
 BEFORE = 6              # words that the next one is predicted from
 LEAST_SEEN = 5          # occurrences that give a word a vector of its own, not just its class's
-WEIGHED_TEXTS = 200     # texts that the weights of these places are fitted on
-WEIGHED_TOKENS = 2000   # and their tokens
 SMOOTHING = 0.1
 GATHERED = 1 << 22      # words that a task sums up at a time
 
@@ -306,21 +304,32 @@ class Model(NamedTuple):
     weights: np.ndarray  # of the words before, the nearest first
 
 
-def context_vectors(tokens: np.ndarray, own: np.ndarray, bounds: np.ndarray, model: Model) -> np.ndarray:
-    """Weighted sum of the vectors of the words before each token; a text begins after an end token."""
+def token_vectors(tokens: np.ndarray, own: np.ndarray, model: Model) -> np.ndarray:
+    """Vector of each token: its own, or that of its class ``own``."""
     at, known = found_in(tokens, model.words)
     vectors = model.vectors[at] if len(model.words) else model.other[own]
     vectors[~known] = model.other[own[~known]]
+    return vectors
+
+
+def context_vectors(tokens: np.ndarray, own: np.ndarray, bounds: np.ndarray, model: Model) -> np.ndarray:
+    """Weighted sum of the vectors of the words before each token; a text begins after an end token."""
+    vectors = token_vectors(tokens, own, model)
     place = np.arange(len(tokens)) - np.repeat(bounds[:-1], np.diff(bounds))
     total = np.zeros_like(vectors)
     for back, weight in enumerate(model.weights, start=1):
-        moved = weight * vectors[:-back]
-        moved[place[back:] < back] = 0
-        total[back:] += moved
-        total[place == back - 1] += weight * vectors[-1]  # every slice of texts ends with an end token
+        add_before(total, vectors, place, back, weight)
     return total
 
 
+def add_before(total: np.ndarray, vectors: np.ndarray, place: np.ndarray, back: int, weight: float) -> None:
+    """Add to each row the weighted vector of the token ``back`` places before; ``place`` is a token's in its text."""
+    moved = weight * vectors[:-back]
+    moved[place[back:] < back] = 0
+    total[back:] += moved
+    total[place == back - 1] += weight * vectors[-1]  # every slice of texts ends with an end token
+
+
 def class_chances(tokens: np.ndarray, own: np.ndarray, bounds: np.ndarray, model: Model) -> np.ndarray:
     """Natural log-probability of each token's class after the words before it."""
     hidden = context_vectors(tokens, own, bounds, model)
@@ -334,43 +343,56 @@ def class_chances(tokens: np.ndarray, own: np.ndarray, bounds: np.ndarray, model
     return out
 
 
-def fit_weights(texts: list[str], classes: Classes, model: Model) -> np.ndarray:
-    """How much each of the words before counts, fitted on some tokens of the texts by Newton's method."""
-    weights = np.full(BEFORE, 1 / BEFORE)
-    random = np.random.default_rng(0)
-    parts = []
-    for _, _, tokens, endings, bounds in _tokens(pa.array(texts, pa.string())):
-        own = token_classes(tokens, endings, classes)
-        some = random.permutation(len(own))[:WEIGHED_TOKENS]
-        before = [context_vectors(tokens, own, bounds, model._replace(weights=place))[some]
-                  for place in np.eye(BEFORE, dtype=np.float32)]
-        parts.append((own[some], np.stack(before, axis=1)))
-    if not parts:
-        return weights
-    own, before = (np.concatenate(part) for part in zip(*parts, strict=True))
-    some = random.permutation(len(own))[:WEIGHED_TOKENS]
-    own, scores = own[some], before[some] @ model.target.T  # by token, place and class
-    right = scores[np.arange(len(own)), :, own]
-    for _ in range(8):
-        chances = np.exp(log_chances(np.einsum("i,tik->tk", weights, scores) + model.bias))
-        mean = np.einsum("tk,tik->ti", chances, scores)
-        spread = -mean.T @ mean
-        for i in range(BEFORE):
-            spread[i] += np.einsum("tk,tjk->j", chances * scores[:, i], scores)
-        weights = weights + np.linalg.solve(spread + np.eye(BEFORE), (right - mean).sum(axis=0) - weights + 1 / BEFORE)
-    return weights
+def fit_weights(texts: DataFrame, classes: Classes, model: Model) -> np.ndarray:
+    """How much each of the words before counts, fitted on every token of the texts.
+
+    The target vector that a context lets expect is taken as a linear function
+    of the context's vector, the one that fits the contexts of single classes
+    best. The log-probability of all tokens is then a quadratic function of the
+    weights: its terms are sums over the tokens, which Spark adds up, and the
+    best weights solve a small system.
+    """
+    chances = np.exp(log_chances(model.bias[None].astype(np.float64)))[0]
+    centred = model.target - chances @ model.target
+    expected = np.exp(log_chances(model.other.astype(np.float64) @ model.target.T + model.bias)) @ centred
+    often = model.other.T * chances
+    slope = np.linalg.solve(often @ model.other + 1e-6 * np.eye(WIDTH), often @ expected)
+    # Turned by a root of that function, vectors have their quadratic terms as plain products.
+    values, axes = np.linalg.eigh((slope + slope.T) / 2)
+    root = axes * np.sqrt(np.maximum(values, 1e-6))
+    held = texts.sparkSession.sparkContext.broadcast(
+        (classes, model._replace(vectors=model.vectors @ root.astype(np.float32), other=model.other @ root.astype(np.float32)),
+         np.linalg.solve(root, centred.T).T.astype(np.float32)))
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        classes, turned, wanted = held.value
+        terms = np.zeros((BEFORE, BEFORE + 1))
+        for batch in batches:
+            for _, _, tokens, endings, bounds in _tokens(batch.column(0)):
+                own = token_classes(tokens, endings, classes)
+                vectors = token_vectors(tokens, own, turned)
+                place = np.arange(len(tokens)) - np.repeat(bounds[:-1], np.diff(bounds))
+                rows = np.zeros((BEFORE + 1, *vectors.shape), dtype=np.float32)
+                for back in range(1, BEFORE + 1):
+                    add_before(rows[back - 1], vectors, place, back, np.float32(1))
+                rows[BEFORE] = wanted[own]
+                rows = rows.reshape(BEFORE + 1, -1)
+                terms += rows[:BEFORE] @ rows.T
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(terms.size)), pa.array(terms.ravel())], ["at", "term"])
+
+    terms = np.zeros(BEFORE * (BEFORE + 1))
+    for at, term in texts.mapInArrow(summed, "at long, term double").groupBy("at").agg(F.sum("term")).collect():
+        terms[at] = term
+    terms = terms.reshape(BEFORE, BEFORE + 1)
+    return np.linalg.solve(terms[:, :BEFORE] + np.eye(BEFORE), terms[:, BEFORE] + 1 / BEFORE)
 
 
 def train_model(texts: DataFrame, corpus: Corpus) -> Model:
-    """Train the network on all texts; only the weights of the words before are fitted on a sample."""
+    """Train the network, with the weights of the words before, on all texts."""
     context, target, bias = train(class_pairs(texts, corpus.classes))
     vectors = word_vectors(texts, corpus, context, target, bias)
     model = Model(corpus.words, vectors, *(x.astype(np.float32) for x in (context, target, bias)), np.ones(BEFORE))
-    text = F.col(texts.columns[0])
-    share = WEIGHED_TEXTS / max(1, texts.count())
-    sample = texts.where(F.pmod(F.xxhash64(text), F.lit(1 << 20)) < share * (1 << 20)).select(F.left(text, F.lit(20_000)))
-    weights = fit_weights([row[0] for row in sample.limit(2 * WEIGHED_TEXTS).collect()], corpus.classes, model)
-    return model._replace(weights=weights.astype(np.float32))
+    return model._replace(weights=fit_weights(texts, corpus.classes, model).astype(np.float32))
 
 
 def score_documents(docs: DataFrame, training: Column, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -12,6 +12,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -262,6 +263,31 @@ def test_model_scores_equal_a_plain_version(spark, docs, texts):
     assert known + unknown + unused == pytest.approx(1, rel=1e-4)
 
 
+def test_weights_of_earlier_words_are_fitted_on_every_token(spark):
+    lm, rng = language_model, random.Random(3)
+    texts = [" ".join(rng.choices([f"v{i % 7}x{i}" for i in range(60)], k=k)) for k in (1, 3, 40, 900, 9000)]
+    training = spark.createDataFrame([(text,) for text in texts], "text string")
+    corpus = lm.learn_counts(training)
+    model = lm.train_model(training, corpus)
+    chances = np.exp(lm.log_chances(model.bias[None].astype(float)))[0]
+    centred = model.target - chances @ model.target
+    expected = np.exp(lm.log_chances(model.other.astype(float) @ model.target.T + model.bias)) @ centred
+    often = model.other.T * chances
+    slope = np.linalg.solve(often @ model.other + 1e-6 * np.eye(lm.WIDTH), often @ expected)
+    values, axes = np.linalg.eigh((slope + slope.T) / 2)
+    curve = axes * np.maximum(values, 1e-6) @ axes.T
+    squares, products = np.eye(lm.BEFORE), np.full(lm.BEFORE, 1 / lm.BEFORE)
+    for text in texts:
+        _, _, tokens, endings, _ = next(lm._tokens(pa.array([text])))
+        own = lm.token_classes(tokens, endings, corpus.classes)
+        vectors = lm.token_vectors(tokens, own, model)
+        vectors = np.concatenate((np.zeros((lm.BEFORE - 1, lm.WIDTH)), vectors[-1:], vectors))  # the end token comes first
+        before = np.stack([vectors[lm.BEFORE - back:][:len(tokens)] for back in range(1, lm.BEFORE + 1)])
+        squares += np.einsum("itw,wx,jtx->ij", before, curve, before, optimize=True)
+        products += np.einsum("itw,tw->i", before, centred[own])
+    assert model.weights == pytest.approx(np.linalg.solve(squares, products), rel=0.001, abs=0.0001)
+
+
 def test_word_vectors_tell_topics_apart(spark):
     # Made-up texts in two vocabularies: once a few words are known, the model expects those of their own kind.
     rng = random.Random(4)
