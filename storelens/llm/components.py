@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from storelens.session import ensure_checkpoint_dir
@@ -19,22 +19,24 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(links.sparkSession)
 
+    def distinct(pairs: DataFrame) -> DataFrame:
+        return pairs.where("u <> v").repartition("u").distinct()
+
     def with_least(pairs: DataFrame) -> DataFrame:
-        least = pairs.groupBy("u").agg(F.min("v").alias("least"))
-        return pairs.join(least, "u").withColumn("least", F.least("u", "least"))
-
-    edges = links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u > v").distinct()
-    edges = edges.checkpoint()
-    before = None
-    while True:
-        both = edges.union(edges.select("v", "u"))
-        large = with_least(both).where("v > u").select(F.col("v").alias("u"), F.col("least").alias("v")).where("u > v")
-        near = with_least(large.distinct())
-        small = near.select(F.col("v").alias("u"), F.col("least").alias("v")).union(near.select("u", "least"))
-        edges = small.where("u > v").distinct().checkpoint()
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if state == before:
-            break
-        before = state
+        # The rows lie together by u already, so that neither step shuffles them again.
+        return distinct(pairs).withColumn("least", F.least("u", F.min("v").over(Window.partitionBy("u"))))
+
+    def state(pairs: DataFrame) -> Row:
+        return pairs.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+
+    edges = distinct(links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))).checkpoint()
+    before, now = None, state(edges)
+    while now != before:
+        large = with_least(edges.union(edges.select("v", "u"))).where("v > u").select(
+            F.col("v").alias("u"), F.col("least").alias("v"))
+        near = with_least(large)
+        small = near.select(F.explode(F.array("u", "v")).alias("u"), F.col("least").alias("v"))
+        edges = distinct(small).checkpoint()
+        before, now = now, state(edges)
     return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).union(
         edges.select("v", "v").distinct())

@@ -12,7 +12,8 @@ families are compared, by the sets' full contents:
   middle, those whose lists are longest. Most copies of a text are linked
   there, each set read a fixed number of times.
 * Only lists that still hold unconnected sets are followed up, in further
-  rounds over ever smaller families. What resists is compared block by block,
+  rounds over ever smaller families. The whole index is read once: lists of a
+  single set are dropped there. What resists is compared block by block,
   but no two sets of the family's largest group again. Blocks whose sizes are
   too far apart can't hold a similar pair and are skipped unread.
 * Within a block, the answers already computed for one set are used for
@@ -28,13 +29,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.llm.components import connected_components
-from storelens.llm.settled import settled
 from storelens.llm.text_arrays import WHITE_SPACE, Words, find_words, gram_hashes, mix, separators, text_slices
-from storelens.operators.joins import semi_join_checked
+from storelens.operators.joins import MAX_BROADCAST_KEYS
 from storelens.session import ensure_checkpoint_dir
 
 IN_WORD = separators(WHITE_SPACE)
@@ -142,28 +142,34 @@ def _described(docs: DataFrame, key: str, text: str, length: int, keys: int) ->
 
 
 def _sets(docs: DataFrame, length: int) -> DataFrame:
-    """``doc`` and ``members``, its packed shingle set."""
+    """``parts``, ``doc`` and ``members``, its packed shingle set."""
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, last, data, offsets in text_slices(batch.column(1)):
+            for first, last, data, offsets in text_slices(batch.column(2)):
                 members, bounds = shingle_sets(find_words(data, offsets, IN_WORD), length)
                 sets = [members[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, last - first), pa.array(sets, pa.binary())], ["doc", "members"])
+                parts, doc = (batch.column(i).slice(first, last - first) for i in (0, 1))
+                yield pa.RecordBatch.from_arrays([parts, doc, pa.array(sets, pa.binary())], ["parts", "doc", "members"])
 
-    return docs.select("doc", "text").mapInArrow(packed, "doc long, members binary")
+    return docs.select("parts", "doc", "text").mapInArrow(packed, "parts array<long>, doc long, members binary")
 
 
 def _compared(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """Links among the sets of each ``part``; the rows of a part follow each other."""
+    """Links of the similar sets of each ``part`` to the smallest they reach there; a part's rows follow each other."""
     current, docs, sets = None, [], []
 
     def links() -> pa.RecordBatch:
         bounds = np.concatenate(([0], np.cumsum([len(s) // 8 for s in sets], dtype=np.int64)))
         pairs = linked_pairs(np.frombuffer(b"".join(sets), dtype=np.uint64), bounds, percent)
-        return pa.RecordBatch.from_arrays([pa.array([docs[i] for i, _ in pairs], pa.int64()),
-                                           pa.array([docs[j] for _, j in pairs], pa.int64())], ["a", "b"])
+        first: dict[int, int] = {}  # of each linked set's component; pairs go from a set that is reached to a new one
+        for i, j in pairs:
+            first[j] = first.setdefault(i, i)
+        least: dict[int, int] = {}
+        for i, root in first.items():
+            least[root] = min(docs[i], least.get(root, docs[i]))
+        return pa.RecordBatch.from_arrays([pa.array([least[root] for root in first.values()], pa.int64()),
+                                           pa.array([docs[i] for i in first], pa.int64())], ["a", "b"])
 
     for batch in batches:
         for part, doc, members in zip(*(c.to_pylist() for c in batch.columns), strict=True):
@@ -214,56 +220,65 @@ def dealt(sets: DataFrame, percent: int) -> DataFrame:
 
 def _links(texts: DataFrame, parts: DataFrame, length: int, percent: int) -> DataFrame:
     """Links ``a``, ``b`` that connect the similar sets of each part."""
-    sets = _sets(semi_join_checked(texts, parts, ["doc"]), length)
-    groups = (sets.join(parts, "doc").select(F.explode("parts").alias("part"), "doc", "members")
+    # A few documents are looked up where the texts lie, so that only the sets to be compared are shuffled.
+    few = parts.count() <= MAX_BROADCAST_KEYS // 2
+    groups = (_sets(texts.join(F.broadcast(parts) if few else parts, "doc"), length)
+              .select(F.explode("parts").alias("part"), "doc", "members")
               .repartition("part").sortWithinPartitions("part"))
     return groups.mapInArrow(lambda batches: _compared(batches, percent), "a long, b long")
 
 
+def open_lists(entries: DataFrame) -> DataFrame:
+    """Rows ``entry``, ``doc``, ``component`` of the lists that hold several components.
+
+    Each row also gets the ``first`` document of its list and the list's ``size``.
+    """
+    whole = Window.partitionBy("entry")
+    return entries.select(
+        "entry", "doc", "component", F.min("doc").over(whole).alias("first"), F.count("*").over(whole).alias("size"),
+        F.min("component").over(whole).alias("low"), F.max("component").over(whole).alias("high"),
+    ).where("low < high").drop("low", "high")
+
+
 def _connected(classes: DataFrame, texts: DataFrame, length: int, percent: int) -> DataFrame:
     """``node`` and ``component`` of all sets that are similar to another; ``classes`` has each set once."""
-    sets = classes.withColumn("component", F.col("doc"))
+    entries = classes.select(F.explode("keys").alias("entry"), "doc")
+    listed = open_lists(entries.withColumn("component", F.col("doc"))).checkpoint()
     found, before = None, math.inf
     while True:
-        entries = sets.select("doc", "component", F.explode("keys").alias("entry"))
-        lists = entries.groupBy("entry").agg(
-            F.min("doc").alias("first"), F.count("*").alias("size"), F.min("component").alias("low"),
-            F.max("component").alias("high")).where("low < high").select("entry", "first", "size")
-        listed = entries.join(lists, "entry")
-        families = connected_components(listed.where("first < doc").select(
-            F.col("first").alias("a"), F.col("doc").alias("b"))).toDF("doc", "family")
-        families = families.join(sets.select("doc", "n", "component"), "doc").checkpoint()
-        sizes = families.groupBy("family").agg((_blocks(F.count("*"), F.sum("n")) <= 1).alias("small"))
-        families = families.join(sizes, "family")
+        families = connected_components(listed.select(F.col("first").alias("a"), F.col("doc").alias("b")))
+        whole = Window.partitionBy("family")
+        families = families.toDF("doc", "family").join(classes.select("doc", "n"), "doc").withColumn(
+            "small", _blocks(F.count("*").over(whole), F.sum("n").over(whole)) <= 1).checkpoint()
         parts = families.where("small").select("doc", F.array("family").alias("parts"))
-        large = families.where("not small").select("doc", "family", "n", "component")
-        left = large.count()
+        left = families.where("not small").count()
         last = left > before / 2
-        if left and last:
-            groups = large.groupBy("family", "component").agg(F.count("*").alias("own"))
-            largest = groups.groupBy("family").agg(F.max_by("component", "own").alias("main"))
-            loose = large.join(largest, "family").withColumn(
-                "loose", F.col("component") != F.col("main"))
+        if left:
+            about = listed.groupBy("doc").agg(F.any_value("component").alias("component"), F.sum("size").alias("weight"))
+            large = families.where("not small").join(about, "doc")
+            if last:
+                groups = large.groupBy("family", "component").agg(F.count("*").alias("own"))
+                largest = groups.groupBy("family").agg(F.max_by("component", "own").alias("main"))
+                loose = large.join(largest, "family").withColumn("loose", F.col("component") != F.col("main"))
+            else:
+                size = F.floor(F.log("n") / math.log(100 / percent)) if percent < 100 else F.col("n")
+                middles = large.groupBy("family", size, F.pmod(F.xxhash64("doc"), F.lit(MIDDLES))).agg(
+                    F.max_by("doc", "weight").alias("doc")).select("doc", F.lit(True).alias("middle")).distinct()
+                loose = large.join(middles, "doc", "left").withColumn("loose", F.col("middle").isNotNull())
             parts = parts.union(dealt(loose, percent))
-        elif left:
-            weights = listed.groupBy("doc").agg(F.sum("size").alias("weight"))
-            size = F.floor(F.log("n") / math.log(100 / percent)) if percent < 100 else F.col("n")
-            middles = large.join(weights, "doc").groupBy("family", size, F.pmod(F.xxhash64("doc"), F.lit(MIDDLES))).agg(
-                F.max_by("doc", "weight").alias("doc")).select("doc", F.lit(True).alias("middle")).distinct()
-            loose = large.join(middles, "doc", "left").withColumn("loose", F.col("middle").isNotNull())
-            parts = parts.union(dealt(loose, percent))
-        links = _links(texts, parts, length, percent)
+        links = _links(texts, parts.checkpoint(), length, percent)
         if found is not None:
             links = links.union(found.select("node", "component"))
         found = connected_components(links)
         if last or not left:
             return found
         before = left
-        sets = (classes.join(large.select("doc"), "doc", "left_semi")
-                .join(found.withColumnRenamed("node", "doc"), "doc", "left")
-                .withColumn("component", F.coalesce("component", "doc")))
-        # Fresh columns: Spark's planner would carry what it knows of the old ones through every round.
-        sets = settled(sets, ["doc", "n", "keys", "component"]).checkpoint()
+        reached = (families.where("not small").select("doc").distinct()
+                   .join(found.withColumnRenamed("node", "doc"), "doc", "left")
+                   .withColumn("component", F.coalesce("component", "doc")))
+        listed = open_lists(listed.select("entry", "doc").join(reached, "doc")).checkpoint()
+        if listed.isEmpty():
+            return found
 
 
 def near_duplicate_groups(docs: DataFrame, length: int = 5, percent: int = 80, key: str = "doc_id",

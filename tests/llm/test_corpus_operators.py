@@ -165,6 +165,12 @@ def test_large_families_are_compared_in_parts(spark, monkeypatch):
     assert {r.doc_id: r.component_id for r in got.collect()} == dict(enumerate(least))
 
 
+def test_only_lists_of_several_components_are_followed_up(spark):
+    rows = [(1, 5, 5), (2, 5, 5), (2, 6, 5), (3, 7, 7), (3, 6, 5), (3, 9, 7)]
+    got = near_duplicates.open_lists(spark.createDataFrame(rows, "entry long, doc long, component long"))
+    assert sorted(map(tuple, got.collect())) == [(3, 6, 5, 6, 3), (3, 7, 7, 6, 3), (3, 9, 7, 6, 3)]
+
+
 def test_copies_of_sets_grow_with_their_number(spark):
     def copies(n):
         sets = spark.range(n).select(F.col("id").alias("doc"), F.lit(1).alias("family"), (100 + F.col("id") % 9).alias("n"),
