Pseudonymous documents: number formats are tried only where a number can begin

Symptom: Replacing personal data used 568 task seconds (483 JVM CPU, 4 GC) per GB of documents.
Evidence: Nearly all of it went into finding values: at every letter of a text, the pattern tried five number formats in turn.
Fix: The five formats now stand behind one look at the next character, which must be a digit, a plus sign or a bracket. The matches are the same.
Effect: at 0.6 GB of input CPU 606 -> 187 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 51 -> 14 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4577 -> 1027 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 113 -> 23 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 225 -> 113 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 17 -> 7 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -25,8 +25,10 @@ ADDRESS = rf"(?<![\d.])(?:{_BYTE}\.){{3}}{_BYTE}(?!\.?\d)"
 SOCIAL = r"(?<![\d-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\d-])"
 PHONE = r"(?<![\d+])(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"
 CARD = r"(?<!\d)(?:\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{4})(?!\d)"
+# All numbers begin with one of these, so at any other character the search tries none of their formats.
+NUMBER_START = r"(?=[\d+(])"
 # The group in CARD is the only one, so its number holds in the alternation too.
-ANY = "|".join([MAIL, DATE, ADDRESS, SOCIAL, PHONE, CARD])
+ANY = rf"{MAIL}|{NUMBER_START}(?:{'|'.join([DATE, ADDRESS, SOCIAL, PHONE, CARD])})"
 
 
 def luhn_sum(digits: Column) -> Column:

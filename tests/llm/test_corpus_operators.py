@@ -335,6 +335,20 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert [out[9 + i].text for i in range(3)] == plain
 
 
+def test_numbers_are_searched_only_where_one_can_begin(spark):
+    assert pseudonyms.ANY.startswith(f"{pseudonyms.MAIL}|{pseudonyms.NUMBER_START}(?:")
+    # Made-up personal data, at the ends of a text and next to letters, signs and each other.
+    values = ["+1 (212) 555-0147", "(212) 555-0147", "212.555.0147", "4539 5787 6362 1486", "4539578763621486",
+              "10.20.30.40", "1987-02-28", "078-05-1120", "9jo@mail.example.com"]
+    texts = [*values, *[f"é{v}x" for v in values[:8]], " ".join(values), "+(+(1", "no numbers", "", None]
+    formats = [pseudonyms.MAIL, pseudonyms.DATE, pseudonyms.ADDRESS, pseudonyms.SOCIAL, pseudonyms.PHONE, pseudonyms.CARD]
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    found = [F.regexp_extract_all("text", F.lit(p), F.lit(0)) for p in (pseudonyms.ANY, "|".join(formats))]
+    rows = df.select("text", found[0].alias("a"), found[1].alias("b")).collect()
+    assert [r.a for r in rows] == [r.b for r in rows]
+    assert {r.text: r.a for r in rows}[" ".join(values)] == values
+
+
 def test_token_blocks_round_trip():
     rng = np.random.default_rng(1)
     ids = np.concatenate([rng.integers(0, 300, 1000), rng.integers(0, 70_000, 503), [2 ** 24 + 5]])
