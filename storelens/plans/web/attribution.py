Channel removal effect: journeys' beginnings follow from the moves, in one pass over the visits

Symptom: channel_removal_effect shuffled 112 MB (159 MB read) for a session table and orders of 0.02 GB.
Evidence: The visits were freed of repeated rows twice, once only to find each visitor's first session, and carried campaign, source and referrer texts through the shuffle.
Fix: Sessions are reduced to their channel group first. A journey begins at every session that no move leads to, so beginnings are counted from the small table of moves, which is computed once.
Effect: at 1 GB of input CPU 526 -> 323 s, shuffle 1.13 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.11 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 369 -> 239 MB; at 6 GB of input CPU 1508 -> 932 s, shuffle 6.81 -> 3.23 GB, spill 0.00 -> 0.00 GB, read 1.27 -> 0.65 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 805 -> 696 MB; with hot keys, at 1 GB of input CPU 542 -> 367 s, shuffle 1.13 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.11 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 369 -> 239 MB.

@@ -20,6 +20,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storelens.operators.joins import computed_once
 from storelens.operators.running import following_values, running_totals
 from storelens.operators.web import SESSION, distinct_sessions
 from storelens.plans.web.visitors import channel_group
@@ -98,14 +99,17 @@ def channel_moves(sessions: DataFrame, orders: DataFrame) -> DataFrame:
     The group before a journey's first session is null.
     """
     placed = orders.select(SESSION).distinct().withColumn("placed", F.lit(True))
-    visits = distinct_sessions(sessions.where(F.col("user_id").isNotNull())).join(placed, SESSION, "left").select(
-        "user_id", SESSION, channel_group().alias("channel_group"), "placed")
+    visits = distinct_sessions(sessions.where(F.col("user_id").isNotNull()).select(
+        "user_id", SESSION, channel_group().alias("channel_group"))).join(placed, SESSION, "left")
     steps = following_values(visits, ["user_id"], SESSION, "channel_group", "following")
-    moves = steps.groupBy("channel_group", F.when(F.col("placed"), ORDER).otherwise(
-        F.coalesce("following", F.lit(LOST))).alias("next")).agg(F.count("*").alias("moves"))
-    first = visits.groupBy("user_id").agg(F.min_by("channel_group", SESSION).alias("next")).select("next")
-    begun = first.union(steps.where(F.col("placed") & F.col("following").isNotNull()).select("following"))
-    return moves.union(begun.groupBy("next").agg(F.count("*").alias("moves")).select(F.lit(None), "next", "moves"))
+    moves = computed_once(steps.groupBy("channel_group", F.when(F.col("placed"), ORDER).otherwise(
+        F.coalesce("following", F.lit(LOST))).alias("next")).agg(
+        F.count("*").alias("moves"), F.count(SESSION).alias("_with_id")))
+    # Journeys begin at the sessions that no move leads to. One without an id begins none; the next session does.
+    begun = (moves.select(F.col("channel_group").alias("next"), "_with_id")
+             .union(moves.where(~F.col("next").isin(ORDER, LOST)).select("next", -F.col("_with_id")))
+             .groupBy("next").agg(F.sum("_with_id").alias("moves")).where(F.col("moves") > 0))
+    return moves.drop("_with_id").union(begun.select(F.lit(None), "next", "moves"))
 
 
 def order_chance(begin: np.ndarray, moves: np.ndarray, ordered: np.ndarray) -> float:

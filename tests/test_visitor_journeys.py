@@ -49,6 +49,20 @@ def test_removal_effect_worked_by_hand(spark):
     assert attribution.channel_removal_effect(spark.createDataFrame([], SESSIONS), orders).count() == 0
 
 
+def test_moves_are_counted_in_one_pass_over_the_sessions(spark):
+    # Visitor 1 has a session without an id, which sorts first, and a repeated row.
+    rows = [visit(None, 1, 1, campaign="brand"), visit(2, 2, 1, campaign="nonbrand"), visit(2, 2, 1, campaign="nonbrand"),
+            visit(3, 3, 1, campaign="brand"), visit(4, 4, 1, campaign="brand"), visit(5, 1, None, campaign="brand"),
+            visit(6, 1, 2)]
+    orders = spark.createDataFrame([(1, 2), (2, None), (3, 6)], "order_id long, website_session_id long")
+    moves = attribution.channel_moves(spark.createDataFrame(rows, SESSIONS), orders)
+    assert sorted(map(tuple, moves.collect()), key=str) == sorted([
+        ("paid_brand", "paid_nonbrand", 1), ("paid_nonbrand", "order", 1), ("paid_brand", "paid_brand", 1),
+        ("paid_brand", "lost", 1), ("direct_type_in", "order", 1),
+        (None, "paid_nonbrand", 1), (None, "paid_brand", 1), (None, "direct_type_in", 1)], key=str)
+    assert "http_referer" not in moves._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_removal_effect_equals_walks_step_by_step(spark, odd):
     con = duck_for(odd)
     rows = con.execute("""
