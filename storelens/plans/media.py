@@ -23,9 +23,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storelens.operators.joins import join_split_hot_keys
+from storelens.operators.joins import computed_once, join_split_hot_keys
 from storelens.operators.ranking import top_per_group
-from storelens.session import ensure_checkpoint_dir
 
 SUPPORT_AGENT = "Sales Support Agent"
 DB = Mapping[str, DataFrame]
@@ -128,28 +127,25 @@ def media_top_fans(db: DB) -> DataFrame:
 def media_complete_albums(db: DB) -> DataFrame:
     """Customers who bought every track of an album, across all their invoices.
 
-    Relational division as two aggregates joined on the album: distinct
-    tracks per album, and distinct tracks bought per (customer, album).
-    Repeat purchases of a track count once. The per-customer counts are
-    checkpointed to the shared checkpoint folder, then joined to the album
-    sizes with albums bought by a large share of customers split off and
+    Relational division: every track carries the size of its album, so the
+    distinct tracks bought per (customer, album) are compared with it where
+    they are counted. Repeat purchases of a track count once. Only complete
+    albums are checkpointed to the shared checkpoint folder and joined to
+    their titles, with albums that many customers completed split off and
     joined by broadcast.
     """
     tracks = db["tracks"].select("track_id", "album_id").distinct()
     album_size = tracks.groupBy("album_id").agg(F.count("*").alias("_size"))
     inv = db["invoices"].select("invoice_id", "customer_id")
-    ensure_checkpoint_dir(inv.sparkSession)
-    bought = (db["invoice_items"].select("invoice_id", "track_id").join(inv, "invoice_id")
-              .select("customer_id", "track_id").distinct()
-              .join(tracks, "track_id")
-              .groupBy("customer_id", "album_id").agg(F.count("*").alias("track_count_per_order"))
-              .checkpoint(eager=True))
-    per_album = album_size.join(bought.groupBy("album_id").agg(F.count("*").alias("_rows")), "album_id")
-    complete = (join_split_hot_keys(bought, per_album, "album_id", "_rows")
-                .where(F.col("track_count_per_order") == F.col("_size")))
-    customers = db["customers"].select("customer_id", "first_name", "last_name")
+    complete = computed_once(
+        db["invoice_items"].select("invoice_id", "track_id").join(inv, "invoice_id")
+        .select("customer_id", "track_id").distinct()
+        .join(tracks.join(album_size, "album_id"), "track_id")
+        .groupBy("customer_id", "album_id", "_size").agg(F.count("*").alias("track_count_per_order"))
+        .where(F.col("track_count_per_order") == F.col("_size")).drop("_size"))
     albums = db["albums"].select("album_id", F.col("title").alias("album_title"))
-    return (complete
-            .join(customers, "customer_id").join(albums, "album_id")
+    titles = computed_once(albums.join(complete.groupBy("album_id").agg(F.count("*").alias("_rows")), "album_id"))
+    customers = db["customers"].select("customer_id", "first_name", "last_name")
+    return (join_split_hot_keys(complete, titles, "album_id", "_rows").join(customers, "customer_id")
             .select("customer_id", "first_name", "last_name", "album_id", "album_title",
                     "track_count_per_order"))

@@ -69,3 +69,18 @@ def test_top_fans_keep_ties_and_the_unnamed_artist(db):
 def test_complete_albums_span_invoices(db):
     assert found(media.media_complete_albums(db)) == {
         (1, "Ann", "Lee", 1, "First", 2), (1, "Ann", "Lee", 2, None, 1), (2, "Bo", None, 2, None, 1)}
+
+
+def test_only_complete_albums_are_joined_to_their_titles(db, spark):
+    # Track 1 comes twice, track 4 has no album, the second track of album 3 has no id, and album 2 has two titles.
+    odd = db | {
+        "tracks": db["tracks"].union(spark.createDataFrame(
+            [(1, "One", 1), (4, "Four", None), (5, "Five", 3), (None, "Six", 3)], db["tracks"].schema)),
+        "albums": db["albums"].union(spark.createDataFrame([(2, "Second", 2), (3, "Third", 1)], db["albums"].schema)),
+        "invoice_items": db["invoice_items"].union(spark.createDataFrame(
+            [(7, 13, 4), (8, 13, 5), (9, 13, None), (10, None, 3)], db["invoice_items"].schema))}
+    complete = media.media_complete_albums(odd)
+    assert found(complete) == {
+        (1, "Ann", "Lee", 1, "First", 2), (1, "Ann", "Lee", 2, None, 1), (1, "Ann", "Lee", 2, "Second", 1),
+        (2, "Bo", None, 2, None, 1), (2, "Bo", None, 2, "Second", 1)}
+    assert "track_id" not in complete._jdf.queryExecution().optimizedPlan().toString()
